@@ -25,11 +25,11 @@ from skewlearn.sources import headers, tables
 class SubmissionInputs:
     """The tables every submission metric needs, built lazily from one input folder."""
 
-    def __init__(self, spark: SparkSession, sf_dir: str):
+    def __init__(self, spark: SparkSession, sf_dir: str, preds: DataFrame | None = None):
         self.spark = spark
         self.catalog = scan.catalog(spark, sf_dir)
         self.submissions = tables.submissions(spark, sf_dir)
-        self.preds = tables.submitted_preds(spark, sf_dir)
+        self.preds = preds if preds is not None else tables.submitted_preds(spark, sf_dir)
         self.decoded = scan.decoded(spark, sf_dir)
         self.class_values = headers.class_values(self.catalog)
 
@@ -97,6 +97,11 @@ def _tpr_tnr(si: SubmissionInputs) -> DataFrame:
     return metrics.binary_recalls(rec, KEY)
 
 
+def tpr_tnr_of(si: SubmissionInputs) -> DataFrame:
+    """Recall product per two-class submission from prepared inputs."""
+    return _tpr_tnr(si)
+
+
 def tpr_tnr(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per two-class submission: recall_0, recall_1 and their product."""
     return _tpr_tnr(SubmissionInputs(spark, sf_dir))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from skewlearn.operators import discretize, metrics, models, sampling, selection
 from skewlearn.plans import scan
-from skewlearn.plans.store import write_read
+from skewlearn.plans.store import run_folder, write_read
 
 KEYS = ["dataset"]
 CONTACT = "contact"
@@ -133,19 +133,17 @@ def _contact_reduced(spark: SparkSession, sf_dir: str, job: str, k: int) -> Data
 
 def discretize_select(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whole job: contact examples discretized and cut to the ten best mRMR features; stored by split."""
-    from skewlearn.plans.store import run_folder
-
     red = _contact_reduced(spark, sf_dir, "discretize_select", 10).select("line_id", "split", "label", "bins")
-    return write_read(red, f"{run_folder(spark, 'discretize_select')}/reduced", ["split"])
+    stored = write_read(red, f"{run_folder(spark, 'discretize_select')}/reduced", ["split"])
+    return stored.select("line_id", "split", "label", "bins")
 
 
 def discretize_select_rus(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whole job: as discretize_select, then undersample each split on its own; stored by split."""
-    from skewlearn.plans.store import run_folder
-
     red = _contact_reduced(spark, sf_dir, "discretize_select_rus", 10).filter(F.col("label") >= 0)
     rus = sampling.undersample(red, "line_id", ["split"]).select("line_id", "split", "label", "bins")
-    return write_read(rus, f"{run_folder(spark, 'discretize_select_rus')}/undersampled", ["split"])
+    stored = write_read(rus, f"{run_folder(spark, 'discretize_select_rus')}/undersampled", ["split"])
+    return stored.select("line_id", "split", "label", "bins")
 
 
 def stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
