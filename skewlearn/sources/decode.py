@@ -158,8 +158,8 @@ def _finish(df: DataFrame) -> DataFrame:
         "header_id",
         "reason",
         "position",
-        "label",
-        F.col("inputs.d.v").alias("features"),
+        F.when(F.col("reason").isNull(), F.col("label")).alias("label"),
+        F.when(F.col("reason").isNull(), F.col("inputs.d.v")).alias("features"),
         F.col("inputs.d.miss").alias("feature_missing"),
         F.col("dec.miss").alias("missing"),
         F.col("dec.x").alias("raw"),
