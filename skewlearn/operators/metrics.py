@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skewlearn.session import cut_lineage
+
 
 def confusion_counts(pairs: DataFrame, keys: list[str], class_grid: DataFrame) -> DataFrame:
     """Zero-filled counts per (keys..., label, prediction).
@@ -22,7 +24,8 @@ def confusion_counts(pairs: DataFrame, keys: list[str], class_grid: DataFrame) -
     ``class_grid`` holds (keys..., label, prediction) for every cell that must
     appear; observed pairs outside it are still counted.
     """
-    counts = pairs.groupBy(*keys, "label", "prediction").agg(F.count("*").alias("n"))
+    # Counts are one row per cell: materialize them once, they are read twice below.
+    counts = cut_lineage(pairs.groupBy(*keys, "label", "prediction").agg(F.count("*").alias("n")))
     cells = class_grid.select(*keys, "label", "prediction").unionByName(
         counts.select(*keys, "label", "prediction")
     ).distinct()

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skewlearn.session import cut_lineage
+
 
 def _long_features(examples: DataFrame, *keys: str) -> DataFrame:
     return examples.select(*keys, F.posexplode("features").alias("feature", "value"))
@@ -137,11 +139,13 @@ def late_files(data_lines: DataFrame, max_lag_hours: float = 24.0) -> DataFrame:
 
 def file_class_balance(decoded_ok: DataFrame) -> DataFrame:
     """Per (dataset, file): examples, label-1 and label -1 counts, and the file's share of its dataset."""
-    per_file = decoded_ok.groupBy("dataset", "file_name").agg(
-        F.first("split").alias("split"),
-        F.count("*").alias("n"),
-        F.count_if(F.col("label") == 1.0).alias("n_minority"),
-        F.count_if(F.col("label") == -1.0).alias("n_unknown"),
+    per_file = cut_lineage(
+        decoded_ok.groupBy("dataset", "file_name").agg(
+            F.first("split").alias("split"),
+            F.count("*").alias("n"),
+            F.count_if(F.col("label") == 1.0).alias("n_minority"),
+            F.count_if(F.col("label") == -1.0).alias("n_unknown"),
+        )
     )
     totals = per_file.groupBy("dataset").agg(F.sum("n").alias("dataset_n"))
     return per_file.join(totals, "dataset").select(
@@ -156,7 +160,8 @@ def class_distribution(examples: DataFrame, class_values: DataFrame) -> DataFram
     Declared classes with no examples get n = 0; label -1 (missing class) gets
     a row with class NULL when present. ``class_values`` is (dataset, class, class_index).
     """
-    counts = examples.groupBy("dataset", "split", "label").agg(F.count("*").alias("n"))
+    # The per-class counts are tiny and used three times: materialize them once.
+    counts = cut_lineage(examples.groupBy("dataset", "split", "label").agg(F.count("*").alias("n")))
     groups = counts.select("dataset", "split").distinct()
     grid = groups.join(class_values, "dataset")
     declared = grid.join(
@@ -201,9 +206,11 @@ def train_test_drift(decoded_ok: DataFrame) -> DataFrame:
         "dataset", "split",
         F.posexplode(F.arrays_zip(F.col("features").alias("v"), F.col("feature_missing").alias("m"))).alias("feature", "z"),
     )
-    per_split = long.groupBy("dataset", "feature", "split").agg(
-        F.avg(F.when(~F.col("z.m"), F.col("z.v"))).alias("mean"),
-        F.avg(F.col("z.m").cast("double")).alias("missing"),
+    per_split = cut_lineage(
+        long.groupBy("dataset", "feature", "split").agg(
+            F.avg(F.when(~F.col("z.m"), F.col("z.v"))).alias("mean"),
+            F.avg(F.col("z.m").cast("double")).alias("missing"),
+        )
     )
     tra = per_split.filter(F.col("split") == "tra").select(
         "dataset", "feature", F.col("mean").alias("mean_tra"), F.col("missing").alias("missing_tra")

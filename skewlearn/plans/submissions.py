@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from skewlearn.functions.text import strip_ws
 from skewlearn.operators import metrics
 from skewlearn.plans import scan
+from skewlearn.session import cut_lineage
 from skewlearn.sources import headers, tables
 
 
@@ -32,12 +33,18 @@ class SubmissionInputs:
         self.preds = preds if preds is not None else tables.submitted_preds(spark, sf_dir)
         self.decoded = scan.decoded(spark, sf_dir)
         self.class_values = headers.class_values(self.catalog)
+        self._test = None
 
     @property
     def test_examples(self) -> DataFrame:
-        return self.decoded.filter(
-            F.col("reason").isNull() & (F.col("split") == "tst") & (F.col("label") >= 0)
-        ).select("line_id", "dataset", "label", "file_name")
+        """Decoded test examples (line_id, dataset, label, file_name), materialized once per job."""
+        if self._test is None:
+            self._test = cut_lineage(
+                self.decoded.filter(
+                    F.col("reason").isNull() & (F.col("split") == "tst") & (F.col("label") >= 0)
+                ).select("line_id", "dataset", "label", "file_name")
+            )
+        return self._test
 
     def pairs(self) -> DataFrame:
         """(submission_id, line_id, token, n_rows) after exact repeats are counted once."""

@@ -51,4 +51,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{shared_dir(spark)}/skewlearn/rdd-checkpoints")
-    return df.checkpoint(eager=True)
+    # Persist first so the checkpoint writes the computed rows instead of
+    # running the plan a second time.
+    df = df.persist()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out

@@ -20,9 +20,10 @@ Plan shape: the data lines are de-duplicated by ``line_id`` (one shuffle on a
 uniform key), then joined with the per-dataset decoding spec and decoded by a
 single projection of array higher-order functions. The spec is one row per
 dataset, bounded by the header width, and is broadcast after a size check.
-Tokens are split once per line and paired with the specs by ``zip_with``; a
-first lambda pass parses each token once (domain lookup, number check) and a
-second encodes it. A catalog above the limit switches to a long-form decode
+Tokens are split once per line and paired with the specs by ``zip_with``; one
+lambda pass computes the encoded values (NULL marks a failing token), and
+cheap separate passes give the missing marks, raw numbers and unknown tokens
+that only some jobs read (Catalyst prunes the others). A catalog above the limit switches to a long-form decode
 (tokens joined to attributes on (dataset, position), then regrouped by line),
 which ships no spec to executors at all.
 """
@@ -50,62 +51,6 @@ LINE_COLUMNS = [
 ]
 
 
-def _parse_token(tok: Column, role: Column, kind: Column, lo: Column, hi: Column, domain: Column) -> Column:
-    """First pass per token: evaluate the costly parts once (domain lookup, number parse)."""
-    missing = tok == F.lit("?")
-    idx = F.when((kind == "nominal") & ~missing, F.array_position(domain, tok))
-    x = F.when(
-        (kind != "nominal") & ~missing & tok.rlike(PLAIN_NUMBER), tok.try_cast("double")
-    )
-    return F.struct(
-        tok.alias("t"),
-        missing.alias("miss"),
-        role.alias("role"),
-        kind.alias("kind"),
-        lo.alias("lo"),
-        hi.alias("hi"),
-        F.size(domain).alias("k"),
-        idx.alias("idx"),
-        x.alias("x"),
-    )
-
-
-def _encode_token(p: Column) -> Column:
-    """Second pass per token: struct(v, x, miss, err) from the parsed token."""
-    kind, idx, k, x = p["kind"], p["idx"], p["k"], p["x"]
-    lo, hi = p["lo"], p["hi"]
-    nominal_code = (
-        F.when(idx == 0, F.lit(None).cast("double"))
-        .when(p["role"] == "output", (idx - 1).cast("double"))
-        .when(k == 1, F.lit(0.0))
-        .otherwise((idx - 1).cast("double") * (F.lit(1.0) / (k - 1).cast("double")))
-    )
-    value = (
-        F.when(p["miss"], F.lit(-1.0))
-        .when(kind == "nominal", nominal_code)
-        .when(kind == "bounded", F.when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo)))
-        .otherwise(x)
-    )
-    err = (
-        F.when(p["t"].isNull(), F.lit("too_few_fields"))
-        .when(p["miss"], F.lit(None).cast("string"))
-        .when(kind == "nominal", F.when(idx == 0, F.lit("unknown_value")))
-        .when(x.isNull(), F.lit("bad_number"))
-    )
-    return F.struct(
-        F.when(err.isNull(), value).alias("v"),
-        x.alias("x"),
-        F.coalesce(p["miss"], F.lit(False)).alias("miss"),
-        err.alias("err"),
-        F.when(err == "unknown_value", p["t"]).alias("bad"),
-    )
-
-
-def _decode_token(tok: Column, role: Column, kind: Column, lo: Column, hi: Column, domain: Column) -> Column:
-    """struct(v, x, miss, err) for one token under one attribute spec."""
-    return _encode_token(_parse_token(tok, role, kind, lo, hi, domain))
-
-
 def _tokens(line: Column) -> Column:
     """Comma-separated tokens with surrounding white space removed (one regex split per line)."""
     return F.split(F.regexp_replace(line, EDGE_SPACE, ""), r"\s*,\s*")
@@ -122,48 +67,83 @@ def distinct_lines(data_lines: DataFrame) -> DataFrame:
     return data_lines.filter(~skip_line(F.col("line"))).dropDuplicates(["line_id"])
 
 
-def _finish(df: DataFrame) -> DataFrame:
-    """From per-position decoded structs ``dec`` to label, features and failure columns."""
-    first_err = F.get(
-        F.filter(
-            F.transform("dec", lambda d, i: F.struct(i.alias("pos"), d["err"].alias("err"))),
-            lambda e: e["err"].isNotNull(),
-        ),
-        0,
+def _token_value(tok: Column, role: Column, kind: Column, lo: Column, hi: Column, domain: Column) -> Column:
+    """Encoded value of one token; NULL when the token fails (or is absent)."""
+    missing = tok == F.lit("?")
+    idx = F.array_position(domain, tok)
+    k = F.size(domain)
+    nominal_code = (
+        F.when(idx == 0, F.lit(None).cast("double"))
+        .when(role == "output", (idx - 1).cast("double"))
+        .when(k == 1, F.lit(0.0))
+        .otherwise((idx - 1).cast("double") * (F.lit(1.0) / (k - 1).cast("double")))
+    )
+    x = F.when(tok.rlike(PLAIN_NUMBER), tok.try_cast("double"))
+    bounded = F.when(x.isNull(), F.lit(None).cast("double")).when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo))
+    return (
+        F.when(missing, F.lit(-1.0))
+        .when(kind == "nominal", nominal_code)
+        .when(kind == "bounded", bounded)
+        .otherwise(x)
+    )
+
+
+def _token_raw(tok: Column, kind: Column) -> Column:
+    """The token's number for numeric attributes (NULL for '?', nominal or unparseable)."""
+    return F.when((kind != "nominal") & tok.rlike(PLAIN_NUMBER), tok.try_cast("double"))
+
+
+def _token_unknown(tok: Column, kind: Column, domain: Column) -> Column:
+    """The token when it is a nominal value outside the declared domain, else NULL."""
+    return F.when(
+        (kind == "nominal") & (tok != F.lit("?")) & (F.array_position(domain, tok) == 0), tok
     )
+
+
+def _finish(df: DataFrame) -> DataFrame:
+    """From per-position ``vals``/``miss``/``raw``/``bad`` arrays to label, features and failures.
+
+    A value is NULL exactly when its token fails, so the first failure is the
+    first NULL; its attribute kind tells a bad number from an unknown value.
+    Each output is a separate array pass, and Catalyst drops the passes a job
+    does not read.
+    """
     out_pos = F.col("out_pos")
+    n_attr = F.col("n_attr")
+    enough = F.col("n_tokens") >= n_attr
+    first_null = (F.array_position(F.transform("vals", lambda v: v.isNull()), True) - 1).cast("int")
+    fail_kind = F.get(F.col("kinds"), first_null)
     reason = (
-        F.when(F.col("n_attr").isNull(), F.lit("no_header"))
-        .when(F.col("n_tokens") < F.col("n_attr"), F.lit("too_few_fields"))
-        .otherwise(first_err["err"])
-    )
-    position = F.when(
-        F.col("n_attr").isNotNull() & (F.col("n_tokens") >= F.col("n_attr")), first_err["pos"]
-    ).cast("int")
-    inputs = F.filter(
-        F.transform("dec", lambda d, i: F.struct(i.alias("i"), d.alias("d"))),
-        lambda e: e["i"] != out_pos,
+        F.when(n_attr.isNull(), F.lit("no_header"))
+        .when(~enough, F.lit("too_few_fields"))
+        .when(first_null >= 0, F.when(fail_kind == "nominal", F.lit("unknown_value")).otherwise(F.lit("bad_number")))
     )
-    label = F.when(out_pos >= 0, F.get(F.col("dec"), out_pos)["v"])
+    position = F.when(n_attr.isNotNull() & enough & (first_null >= 0), first_null)
+    ok = reason.isNull()
+
+    def inputs(arr: str) -> Column:
+        # Drop the class position: slices before and after it (no lambda needed).
+        before = F.slice(F.col(arr), 1, F.greatest(out_pos, F.lit(0)))
+        after = F.slice(F.col(arr), out_pos + 2, F.greatest(n_attr - out_pos - 1, F.lit(0)))
+        return F.when(out_pos >= 0, F.concat(before, after)).otherwise(F.col(arr))
+
     staged = df.select(
-        *LINE_COLUMNS, "header_id", "out_pos",
+        *LINE_COLUMNS, "header_id", "out_pos", "n_attr", "vals", "miss", "raw", "bad",
         reason.alias("reason"),
-        position.alias("position"),
-        label.alias("label"),
-        "dec",
-        inputs.alias("inputs"),
+        position.cast("int").alias("position"),
     )
+    ok = F.col("reason").isNull()
     return staged.select(
         *LINE_COLUMNS,
         "header_id",
         "reason",
         "position",
-        F.when(F.col("reason").isNull(), F.col("label")).alias("label"),
-        F.when(F.col("reason").isNull(), F.col("inputs.d.v")).alias("features"),
-        F.col("inputs.d.miss").alias("feature_missing"),
-        F.col("dec.miss").alias("missing"),
-        F.col("dec.x").alias("raw"),
-        F.col("dec.bad").alias("unknown_tokens"),
+        F.when(ok & (out_pos >= 0), F.get(F.col("vals"), out_pos)).alias("label"),
+        F.when(ok, inputs("vals")).alias("features"),
+        inputs("miss").alias("feature_missing"),
+        F.col("miss").alias("missing"),
+        F.col("raw").alias("raw"),
+        F.col("bad").alias("unknown_tokens"),
         "out_pos",
     )
 
@@ -173,26 +153,21 @@ def _decode_broadcast(lines: DataFrame, spec: DataFrame) -> DataFrame:
     # Tokens are computed once per line and paired with the attribute specs by
     # position (zip_with pads the shorter side with NULL; extra tokens are cut).
     tokenized = lines.select(*LINE_COLUMNS, _tokens(F.col("line")).alias("toks"))
-    joined = tokenized.join(F.broadcast(spec), "dataset", "left")
-    parsed = joined.select(
-        *LINE_COLUMNS,
-        "header_id",
-        "n_attr",
-        "out_pos",
+    joined = tokenized.join(F.broadcast(spec), "dataset", "left").select(
+        *LINE_COLUMNS, "header_id", "n_attr", "out_pos", "attrs",
         F.size("toks").alias("n_tokens"),
-        F.slice(
-            F.zip_with(
-                "toks",
-                "attrs",
-                lambda t, a: _parse_token(t, a["role"], a["kind"], a["lo"], a["hi"], a["domain"]),
-            ),
-            1,
-            F.coalesce(F.col("n_attr"), F.lit(0)),
-        ).alias("parsed"),
+        F.slice("toks", 1, F.coalesce(F.col("n_attr"), F.lit(0))).alias("toks"),
     )
-    decoded = parsed.select(
+    decoded = joined.select(
         *LINE_COLUMNS, "header_id", "n_attr", "out_pos", "n_tokens",
-        F.transform("parsed", _encode_token).alias("dec"),
+        F.col("attrs.kind").alias("kinds"),
+        F.zip_with(
+            "toks", "attrs",
+            lambda t, a: _token_value(t, a["role"], a["kind"], a["lo"], a["hi"], a["domain"]),
+        ).alias("vals"),
+        F.transform("toks", lambda t: t == F.lit("?")).alias("miss"),
+        F.zip_with("toks", "attrs", lambda t, a: _token_raw(t, a["kind"])).alias("raw"),
+        F.zip_with("toks", "attrs", lambda t, a: _token_unknown(t, a["kind"], a["domain"])).alias("bad"),
     )
     return _finish(decoded)
 
@@ -219,17 +194,28 @@ def _decode_long(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         "line_id", "dataset", F.posexplode(F.slice(_tokens(F.col("line")), 1, F.col("n_attr"))).alias("position", "tok")
     )
     attrs = catalog.select("dataset", "position", "role", "kind", "lo", "hi", "domain")
+    tok, a = F.col("tok"), F.col
     per_token = toks.join(attrs, ["dataset", "position"]).select(
         "line_id",
         "position",
-        _decode_token(F.col("tok"), F.col("role"), F.col("kind"), F.col("lo"), F.col("hi"), F.col("domain")).alias("d"),
+        F.struct(
+            F.col("kind").alias("kind"),
+            _token_value(tok, a("role"), a("kind"), a("lo"), a("hi"), a("domain")).alias("v"),
+            (tok == F.lit("?")).alias("m"),
+            _token_raw(tok, a("kind")).alias("x"),
+            _token_unknown(tok, a("kind"), a("domain")).alias("b"),
+        ).alias("d"),
     )
     regrouped = per_token.groupBy("line_id").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("position", "d"))), lambda e: e["d"]).alias("dec")
     )
     out = base.drop("line").join(regrouped, "line_id", "left").select(
         *LINE_COLUMNS, "header_id", "n_attr", "out_pos", "n_tokens",
-        F.coalesce(F.col("dec"), F.array().cast(regrouped.schema["dec"].dataType)).alias("dec"),
+        F.coalesce(F.col("dec.kind"), F.array().cast("array<string>")).alias("kinds"),
+        F.coalesce(F.col("dec.v"), F.array().cast("array<double>")).alias("vals"),
+        F.coalesce(F.col("dec.m"), F.array().cast("array<boolean>")).alias("miss"),
+        F.coalesce(F.col("dec.x"), F.array().cast("array<double>")).alias("raw"),
+        F.coalesce(F.col("dec.b"), F.array().cast("array<string>")).alias("bad"),
     )
     return _finish(out)
 
