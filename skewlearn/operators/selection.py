@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,60 +60,67 @@ def mutual_information(binned: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _pair_cells_fn(key_names: list[str]):
-    def count_pairs(batches):
-        acc: dict[tuple, dict] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            groups = pdf.groupby(key_names, sort=False, dropna=False) if key_names else [((), pdf)]
-            for gkey, part in groups:
-                gkey = gkey if isinstance(gkey, tuple) else (gkey,)
-                mat = np.vstack(part["bins"].to_numpy()).astype(np.int64)
-                state = acc.setdefault(gkey, {"mat": [], "rows": 0})
-                state["mat"].append(mat)
-                state["rows"] += len(mat)
-                if state["rows"] >= 50_000:
-                    _flush(gkey, state)
-        out = []
-        for gkey, state in acc.items():
-            _flush(gkey, state)
-            out.extend(state.get("cells", []))
-        if out:
-            yield pd.concat(out, ignore_index=True)
-
-    def _flush(gkey, state):
-        if not state["mat"]:
-            return
-        mat = np.vstack(state["mat"])
-        state["mat"], state["rows"] = [], 0
+    """Per-partition joint bin counts of every feature pair, from Arrow batches.
+
+    Rows of a group are buffered as a dense (rows x width) bin matrix taken
+    straight from the Arrow list column; every ``FLUSH_ROWS`` rows the matrix
+    is folded into per-pair histograms with one ``bincount`` per feature.
+    Only non-empty cells are emitted.
+    """
+
+    def emit(gkey, mat, out):
         n, d = mat.shape
-        if d < 2:
+        if d < 2 or n == 0:
             return
         b = int(mat.max()) + 1
-        hist = state.setdefault("hist", {})
         for f in range(d - 1):
             others = mat[:, f + 1 :]
             width = others.shape[1]
             codes = mat[:, f : f + 1] * b + others + (np.arange(width) * b * b)[None, :]
             counts = np.bincount(codes.ravel(), minlength=width * b * b).reshape(width, b, b)
             gi, bf, bg = np.nonzero(counts)
-            frame = pd.DataFrame(
-                {
-                    "f": np.full(len(gi), f, dtype=np.int32),
-                    "g": (gi + f + 1).astype(np.int32),
-                    "bf": bf.astype(np.int32),
-                    "bg": bg.astype(np.int32),
-                    "n": counts[gi, bf, bg].astype(np.int64),
-                }
+            cols = {k: pa.array([gkey[i]] * len(gi)) for i, k in enumerate(key_names)}
+            cols.update(
+                f=pa.array(np.full(len(gi), f, dtype=np.int32)),
+                g=pa.array((gi + f + 1).astype(np.int32)),
+                bf=pa.array(bf.astype(np.int32)),
+                bg=pa.array(bg.astype(np.int32)),
+                n=pa.array(counts[gi, bf, bg].astype(np.int64)),
             )
-            for i, k in enumerate(key_names):
-                frame.insert(i, k, gkey[i])
-            hist.setdefault("frames", []).append(frame)
-        state["cells"] = hist.get("frames", [])
+            out.append(pa.RecordBatch.from_pydict(cols))
+
+    def count_pairs(batches):
+        buffers: dict[tuple, list] = {}
+        sizes: dict[tuple, int] = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            lists = batch.column(batch.schema.get_field_index("bins"))
+            keys = [batch.column(batch.schema.get_field_index(k)).to_pylist() for k in key_names]
+            tags = list(zip(*keys)) if key_names else [()] * batch.num_rows
+            for gkey in set(tags):
+                idx = [i for i, t in enumerate(tags) if t == gkey]
+                part = lists.take(pa.array(idx))
+                width = len(part[0]) if len(part) else 0
+                mat = part.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(len(idx), width)
+                buffers.setdefault(gkey, []).append(mat)
+                sizes[gkey] = sizes.get(gkey, 0) + len(idx)
+                if sizes[gkey] >= FLUSH_ROWS:
+                    out: list = []
+                    emit(gkey, np.vstack(buffers.pop(gkey)), out)
+                    sizes[gkey] = 0
+                    yield from out
+        for gkey, mats in buffers.items():
+            out = []
+            emit(gkey, np.vstack(mats), out)
+            yield from out
 
     return count_pairs
 
 
+FLUSH_ROWS = 200_000
+
+
 def pair_cell_counts(binned: DataFrame, keys: list[str]) -> DataFrame:
     """Joint bin counts (keys..., f, g, bf, bg, n) for every feature pair f < g with n > 0."""
     key_fields = [binned.schema[k] for k in keys]
@@ -127,7 +134,7 @@ def pair_cell_counts(binned: DataFrame, keys: list[str]) -> DataFrame:
             T.StructField("n", T.LongType()),
         ]
     )
-    partial = binned.select(*keys, "bins").mapInPandas(_pair_cells_fn(keys), schema)
+    partial = binned.select(*keys, "bins").mapInArrow(_pair_cells_fn(keys), schema)
     return partial.groupBy(*keys, "f", "g", "bf", "bg").agg(F.sum("n").alias("n"))
 
 

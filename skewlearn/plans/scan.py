@@ -14,17 +14,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skewlearn.plans.store import run_folder, write_read
+from skewlearn.session import cut_lineage
 from skewlearn.sources import decode, headers, tables
 
 
 def catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Current attribute catalog of the header files in ``sf_dir``."""
-    return headers.current_catalog(tables.header_files(spark, sf_dir))
+    """Current attribute catalog of the header files in ``sf_dir``.
+
+    The catalog is a few hundred rows; it is parsed once and checkpointed, so
+    the decoder's size check, spec and joins read it instead of re-parsing
+    header text.
+    """
+    return cut_lineage(headers.current_catalog(tables.header_files(spark, sf_dir)))
 
 
-def decoded(spark: SparkSession, sf_dir: str) -> DataFrame:
+def decoded(spark: SparkSession, sf_dir: str, current: DataFrame | None = None) -> DataFrame:
     """Every distinct, non-skipped line decoded under its dataset's current header (lazy)."""
-    return decode.decode_lines(tables.data_lines(spark, sf_dir), catalog(spark, sf_dir))
+    current = catalog(spark, sf_dir) if current is None else current
+    return decode.decode_lines(tables.data_lines(spark, sf_dir), current)
+
+
+STORED_COLUMNS = [
+    "line_id", "dataset", "split", "file_name", "line_no", "produced_at", "ingested_at",
+    "header_id", "reason", "position", "label", "features",
+]
 
 
 @dataclass
@@ -50,7 +63,9 @@ def decode_and_store(spark: SparkSession, sf_dir: str, job: str = "scan") -> Sca
     quarantined lines), so the decode runs once for both tables.
     """
     folder = run_folder(spark, job)
-    dec = decoded(spark, sf_dir).withColumn(
+    # Only the example and quarantine columns are stored; the per-position
+    # diagnostics (missing marks, raw numbers, unknown tokens) stay lazy.
+    dec = decoded(spark, sf_dir).select(*STORED_COLUMNS).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("failed"))
     )
     stored = write_read(dec, f"{folder}/decoded", partition_by=["status"])
