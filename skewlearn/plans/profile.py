@@ -76,3 +76,70 @@ def approx_distinct_values(spark: SparkSession, sf_dir: str) -> DataFrame:
 def train_test_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Training vs test mean and missing rate per feature."""
     return stats.train_test_drift(_ok(spark, sf_dir))
+
+
+# DuckDB statements over the input tables (registered as views by name) that
+# state what the plain-SQL reports return; tests compare the jobs with them.
+
+DUPLICATE_DELIVERIES_SQL = """
+select file_name,
+       count(*) as n_rows,
+       count(distinct line_id) as n_distinct,
+       count(*) - count(distinct line_id) as n_extra
+from data_lines
+group by file_name
+having count(*) > count(distinct line_id)
+"""
+
+LATE_FILES_SQL = """
+select file_name,
+       min(dataset) as dataset,
+       min(produced_at) as produced_at,
+       min(ingested_at) as first_ingested,
+       max(ingested_at) as last_ingested,
+       (epoch_us(min(ingested_at)) - epoch_us(min(produced_at))) / 3600000000.0 as lag_hours,
+       count(distinct line_id) as n_lines
+from data_lines
+group by file_name
+having (epoch_us(min(ingested_at)) - epoch_us(min(produced_at))) / 3600000000.0 > 24
+"""
+
+_EXAMPLES_CTE = f"ex as ({scan.KEEL_SCAN_SQL}), cur as ({scan.CURRENT_CATALOG_SQL})"
+
+CLASS_DISTRIBUTION_SQL = f"""
+with {_EXAMPLES_CTE},
+cls as (
+  select dataset, unnest(domain) as class, cast(generate_subscripts(domain, 1) - 1 as double) as idx
+  from cur where role = 'output'
+),
+counts as (select dataset, split, label, count(*) as n from ex group by dataset, split, label),
+groups as (select distinct dataset, split from counts),
+declared as (
+  select g.dataset, g.split, c.class, coalesce(k.n, 0) as n
+  from groups g join cls c on c.dataset = g.dataset
+  left join counts k on k.dataset = g.dataset and k.split = g.split and k.label = c.idx
+),
+all_rows as (
+  select * from declared
+  union all
+  select dataset, split, null as class, n from counts where label = -1
+),
+per as (
+  select dataset, split, sum(n) as total,
+         max(n) filter (where class is not null) as mx, min(n) filter (where class is not null) as mn
+  from all_rows group by dataset, split
+)
+select r.dataset, r.split, r.class, r.n, r.n / p.total as share,
+       case when p.mn > 0 then p.mx / p.mn end as imbalance
+from all_rows r join per p using (dataset, split)
+"""
+
+COLUMN_STATS_SQL = f"""
+with {_EXAMPLES_CTE},
+long as (
+  select dataset, split, unnest(features) as v, generate_subscripts(features, 1) - 1 as feature from ex
+)
+select dataset, split, cast(feature as integer) as feature, count(v) as n, avg(v) as mean,
+       coalesce(var_samp(v), 0.0) as variance, min(v) as min, max(v) as max
+from long group by dataset, split, feature
+"""

@@ -95,3 +95,143 @@ def keel_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quarantine_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quarantine table: lines that fail to decode, with the first reason."""
     return decode_and_store(spark, sf_dir, "quarantine_lines").quarantine
+
+
+# DuckDB statements over the input tables (registered as views by name) that
+# state the header catalog and its derived tables; tests compare the jobs with them.
+
+ATTRIBUTE_CATALOG_SQL = r"""
+with raw as (
+  select header_id, dataset,
+         unnest(string_split(text, chr(10))) as raw_line,
+         generate_subscripts(string_split(text, chr(10)), 1) as ln
+  from header_files
+), lines as (
+  select header_id, dataset, ln,
+         regexp_replace(raw_line, '^\s+|\s+$', '', 'g') as line
+  from raw
+), kw as (
+  select *, lower(regexp_extract(line, '^(\S+)', 1)) as keyword from lines where line <> ''
+), outs as (
+  select header_id,
+         lower(regexp_extract(arg_min(line, ln), '^\S+\s+([^\s,]+)', 1)) as out_name
+  from kw where keyword = '@outputs' group by header_id
+), attrs as (
+  select k.header_id, k.dataset, k.line,
+         cast(row_number() over (partition by k.header_id order by k.ln) - 1 as integer) as position,
+         regexp_extract(k.line, '^\S+\s+([^\s{\[]+)', 1) as name,
+         regexp_replace(k.line, '^\S+\s+[^\s{\[]+', '') as body,
+         coalesce(nullif(o.out_name, ''), 'class') as target
+  from kw k left join outs o using (header_id)
+  where k.keyword = '@attribute'
+)
+select header_id, dataset, position, name,
+       case when lower(name) = target then 'output' else 'input' end as role,
+       case when regexp_matches(body, '\{.*\}') then 'nominal'
+            when regexp_matches(body, '\[\s*([^,\]]*?)\s*,\s*([^\]]*?)\s*\]') then 'bounded'
+            else 'unbounded' end as kind,
+       case when not regexp_matches(body, '\{.*\}')
+            then try_cast(regexp_extract(body, '\[\s*([^,\]]*?)\s*,\s*([^\]]*?)\s*\]', 1) as double) end as lo,
+       case when not regexp_matches(body, '\{.*\}')
+            then try_cast(regexp_extract(body, '\[\s*([^,\]]*?)\s*,\s*([^\]]*?)\s*\]', 2) as double) end as hi,
+       case when regexp_matches(body, '\{.*\}')
+            then string_split(regexp_replace(regexp_extract(body, '\{(.*)\}', 1), '\s', '', 'g'), ',') end as domain
+from attrs
+"""
+
+CURRENT_CATALOG_SQL = f"""
+with cat as ({ATTRIBUTE_CATALOG_SQL}),
+cur as (
+  select dataset, arg_max(header_id, (modified_at, header_id)) as header_id
+  from header_files group by dataset
+)
+select cat.* from cat join cur using (dataset, header_id)
+"""
+
+ENCODING_TABLE_SQL = f"""
+with cat as ({CURRENT_CATALOG_SQL}),
+vals as (
+  select dataset, position, role, len(domain) as k,
+         unnest(domain) as value, generate_subscripts(domain, 1) - 1 as i
+  from cat where kind = 'nominal'
+)
+select dataset, position, value,
+       case when role = 'output' then cast(i as double)
+            when k = 1 then 0.0
+            else cast(i as double) * (1.0 / cast(k - 1 as double)) end as code
+from vals
+"""
+
+DATASET_SHAPE_SQL = f"""
+with cat as ({CURRENT_CATALOG_SQL})
+select dataset, max(header_id) as header_id,
+       cast(count(*) filter (where role = 'input') as integer) as n_features,
+       cast(coalesce(max(len(domain)) filter (where role = 'output'), 0) as integer) as n_classes
+from cat group by dataset
+"""
+
+# The decoder written as one DuckDB statement: distinct non-skipped lines,
+# tokens paired with the current header's attributes, NULL marking a failing
+# token. ``DECODED_LINES_SQL`` keeps failures; the two statements below split it.
+DECODED_LINES_SQL = rf"""
+with cur as ({CURRENT_CATALOG_SQL}),
+spec as (
+  select dataset, max(header_id) as header_id,
+         list(struct_pack(role := role, kind := kind, lo := lo, hi := hi, domain := domain) order by position) as attrs,
+         count(*) as n_attr,
+         coalesce(max(position) filter (where role = 'output'), -1) as out_pos
+  from cur group by dataset
+),
+lines as (
+  select * from data_lines qualify row_number() over (partition by line_id order by ingested_at) = 1
+),
+kept as (
+  select *, regexp_replace(line, '^\s+|\s+$', '', 'g') as t from lines
+),
+tok as (
+  select k.line_id, k.dataset, k.split, k.file_name, k.line_no, s.attrs, s.n_attr, s.out_pos,
+         regexp_split_to_array(k.t, '\s*,\s*') as toks
+  from kept k left join spec s using (dataset)
+  where k.t <> '' and not starts_with(k.t, '@')
+),
+dec as (
+  select *,
+    list_transform(range(1, coalesce(n_attr, 0) + 1), lambda i:
+      case when toks[i] = '?' then -1.0
+           when attrs[i].kind = 'nominal' then
+             case when coalesce(list_position(attrs[i].domain, toks[i]), 0) = 0 then null
+                  when attrs[i].role = 'output' then cast(list_position(attrs[i].domain, toks[i]) - 1 as double)
+                  when len(attrs[i].domain) = 1 then 0.0
+                  else cast(list_position(attrs[i].domain, toks[i]) - 1 as double)
+                       * (1.0 / cast(len(attrs[i].domain) - 1 as double)) end
+           when not regexp_full_match(toks[i], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') then null
+           when attrs[i].kind = 'bounded' then
+             case when attrs[i].hi = attrs[i].lo then 0.0
+                  else (cast(toks[i] as double) - attrs[i].lo) / (attrs[i].hi - attrs[i].lo) end
+           else cast(toks[i] as double) end) as vals
+  from tok
+),
+judged as (
+  select *,
+    coalesce(list_position(list_transform(vals, lambda v: v is null), true), 0) - 1 as first_null
+  from dec
+)
+select line_id, dataset, split, file_name, line_no,
+       case when n_attr is null then 'no_header'
+            when len(toks) < n_attr then 'too_few_fields'
+            when first_null >= 0 then case when attrs[first_null + 1].kind = 'nominal'
+                                           then 'unknown_value' else 'bad_number' end end as reason,
+       case when n_attr is not null and len(toks) >= n_attr and first_null >= 0
+            then cast(first_null as integer) end as position,
+       case when out_pos >= 0 then vals[out_pos + 1] end as label,
+       list_transform(list_filter(range(1, coalesce(n_attr, 0) + 1), lambda i: i <> out_pos + 1), lambda i: vals[i]) as features
+from judged
+"""
+
+KEEL_SCAN_SQL = f"""
+select line_id, dataset, split, label, features from ({DECODED_LINES_SQL}) where reason is null
+"""
+
+QUARANTINE_LINES_SQL = f"""
+select line_id, dataset, file_name, line_no, reason, position from ({DECODED_LINES_SQL}) where reason is not null
+"""

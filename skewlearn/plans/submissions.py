@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from skewlearn.functions.text import strip_ws
 from skewlearn.operators import metrics
 from skewlearn.plans import scan
+from skewlearn.plans.scan import CURRENT_CATALOG_SQL, KEEL_SCAN_SQL
 from skewlearn.session import cut_lineage
 from skewlearn.sources import headers, tables
 
@@ -194,3 +195,131 @@ def recall_by_file(spark: SparkSession, sf_dir: str, dataset: str = "contact") -
     return per_file.filter(F.col("n_pos") > 0).select(
         "submission_id", "file_name", "n_pos", "n_hit", (F.col("n_hit") / F.col("n_pos")).alias("recall_1")
     )
+
+
+# DuckDB statements over the input tables (registered as views by name) stating
+# each submission report; tests compare the jobs with them.
+
+
+_KEPT_PAIRS_CTE = rf"""
+ex as ({KEEL_SCAN_SQL}),
+cur as ({CURRENT_CATALOG_SQL}),
+cls as (
+  select dataset, unnest(domain) as class, cast(generate_subscripts(domain, 1) - 1 as double) as idx
+  from cur where role = 'output'
+),
+rows_once as (select distinct submission_id, line_id, predicted from submitted_preds),
+pairs as (
+  select submission_id, line_id, count(*) as n_rows, min(predicted) as token
+  from rows_once group by submission_id, line_id
+),
+test as (select line_id, dataset, label from ex where split = 'tst' and label >= 0),
+kept as (
+  select p.submission_id, p.line_id, s.dataset, t.label, c.idx as prediction
+  from pairs p
+  join submissions s using (submission_id)
+  join test t on t.line_id = p.line_id and t.dataset = s.dataset
+  join cls c on c.dataset = s.dataset and c.class = regexp_replace(p.token, '^\s+|\s+$', '', 'g')
+  where p.n_rows = 1
+),
+grid as (
+  select s.submission_id, a.idx as label, b.idx as prediction
+  from submissions s join cls a on a.dataset = s.dataset join cls b on b.dataset = s.dataset
+),
+cm as (
+  select g.submission_id, g.label, g.prediction, count(k.line_id) as n
+  from grid g left join kept k
+    on k.submission_id = g.submission_id and k.label = g.label and k.prediction = g.prediction
+  group by g.submission_id, g.label, g.prediction
+),
+recall as (
+  select submission_id, label,
+         case when sum(n) > 0 then sum(n) filter (where label = prediction) / sum(n) end as recall
+  from cm group by submission_id, label
+),
+two as (
+  select submission_id from submissions join (select dataset, count(*) as k from cls group by dataset) using (dataset)
+  where k = 2
+),
+bin_recall as (
+  select r.submission_id,
+         max(recall) filter (where label = 0) as recall_0,
+         max(recall) filter (where label = 1) as recall_1
+  from recall r join two using (submission_id) group by r.submission_id
+)
+"""
+
+CONFUSION_MATRIX_SQL = f"with {_KEPT_PAIRS_CTE} select submission_id, label, prediction, n from cm"
+
+CLASS_RECALL_SQL = f"with {_KEPT_PAIRS_CTE} select submission_id, label, recall from recall"
+
+TPR_TNR_SQL = f"""
+with {_KEPT_PAIRS_CTE}
+select submission_id, recall_0, recall_1, recall_0 * recall_1 as tpr_tnr from bin_recall
+"""
+
+ACCURACY_SQL = f"""
+with {_KEPT_PAIRS_CTE}
+select submission_id, sum(n) as n,
+       case when sum(n) > 0 then sum(n) filter (where label = prediction) / sum(n) end as accuracy
+from cm group by submission_id
+"""
+
+ROC_AUC_SQL = f"""
+with {_KEPT_PAIRS_CTE}
+select submission_id, (recall_0 + recall_1) / 2 as roc_auc from bin_recall
+"""
+
+LEADERBOARD_SQL = f"""
+with {_KEPT_PAIRS_CTE},
+scored as (
+  select b.submission_id, s.team, s.submitted_at, b.recall_0 * b.recall_1 as tpr_tnr
+  from bin_recall b join submissions s using (submission_id)
+  where s.dataset = 'contact' and b.recall_0 is not null and b.recall_1 is not null
+),
+best as (
+  select team, arg_max(submission_id, (tpr_tnr, -epoch_us(submitted_at), -submission_id)) as submission_id,
+         max(tpr_tnr) as tpr_tnr
+  from scored group by team
+)
+select team, submission_id, tpr_tnr, cast(rank() over (order by tpr_tnr desc) as integer) as rank from best
+"""
+
+RECALL_BY_FILE_SQL = f"""
+with {_KEPT_PAIRS_CTE},
+files as (select distinct line_id, file_name from data_lines)
+select k.submission_id, f.file_name,
+       count(*) filter (where k.label = 1) as n_pos,
+       count(*) filter (where k.label = 1 and k.prediction = 1) as n_hit,
+       (count(*) filter (where k.label = 1 and k.prediction = 1)) / (count(*) filter (where k.label = 1)) as recall_1
+from kept k join files f using (line_id)
+where k.dataset = 'contact'
+group by k.submission_id, f.file_name
+having count(*) filter (where k.label = 1) > 0
+"""
+
+SUBMISSION_COVERAGE_SQL = f"""
+with {_KEPT_PAIRS_CTE},
+n_test as (select dataset, count(*) as n_test from test group by dataset),
+judged as (
+  select p.submission_id, p.n_rows,
+         t.line_id is not null as is_test,
+         c.class is not null as is_class
+  from pairs p join submissions s using (submission_id)
+  left join test t on t.line_id = p.line_id and t.dataset = s.dataset
+  left join cls c on c.dataset = s.dataset and c.class = regexp_replace(p.token, '^\s+|\s+$', '', 'g')
+),
+per as (
+  select submission_id,
+         count(*) filter (where n_rows > 1) as n_conflicts,
+         count(*) filter (where n_rows = 1 and not is_class) as n_bad_token,
+         count(*) filter (where n_rows = 1 and not is_test) as n_unknown_line,
+         count(*) filter (where n_rows = 1 and is_test and is_class) as n_valid
+  from judged group by submission_id
+)
+select s.submission_id, coalesce(n.n_test, 0) as n_test, coalesce(p.n_valid, 0) as n_valid,
+       coalesce(n.n_test, 0) - coalesce(p.n_valid, 0) as n_missing,
+       coalesce(p.n_conflicts, 0) as n_conflicts, coalesce(p.n_bad_token, 0) as n_bad_token,
+       coalesce(p.n_unknown_line, 0) as n_unknown_line
+from submissions s left join n_test n using (dataset) left join per p using (submission_id)
+"""

@@ -312,3 +312,44 @@ def resampled_tree_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = est.fit(models.with_vector(_split(ex, "tra")))
     scored = model.transform(models.with_vector(_split(ex, "tst")))
     return scored.select("line_id", "label", F.col("prediction").cast("double"))
+
+
+# DuckDB statements over the input tables (registered as views by name) for the
+# two samplers; tests compare the jobs with them.
+
+_TRAIN_TWO_CLASS_CTE = f"""
+ex as ({scan.KEEL_SCAN_SQL}),
+cur as ({scan.CURRENT_CATALOG_SQL}),
+two as (select dataset from cur where role = 'output' and len(domain) = 2),
+rows as (select line_id, dataset, label from ex join two using (dataset) where split = 'tra' and label >= 0),
+counts as (
+  select dataset, count(*) filter (where label = 1) as n1, count(*) filter (where label = 0) as n0
+  from rows group by dataset
+)
+"""
+
+
+def _unit_hash_sql(salt: str, expr: str) -> str:
+    return f"(cast('0x' || substr(md5('{salt}:' || {expr}), 1, 8) as bigint) / 4294967296.0)"
+
+
+UNDERSAMPLE_SQL = f"""
+with {_TRAIN_TWO_CLASS_CTE}
+select r.line_id, r.dataset, r.label
+from rows r join counts c using (dataset)
+where c.n1 > 0 and c.n0 > 0
+  and (r.label = 1 or {_unit_hash_sql('rus', 'cast(r.line_id as varchar)')} < c.n1 / c.n0)
+"""
+
+OVERSAMPLE_SQL = f"""
+with {_TRAIN_TWO_CLASS_CTE},
+f as (select dataset, n1, n0, 115 / 100.0 * n0 / n1 as f from counts where n1 > 0 and n0 > 0),
+reps as (
+  select r.line_id, r.dataset, r.label,
+         case when r.label = 1 then cast(floor(f.f) as integer)
+              + case when {_unit_hash_sql('ros', 'cast(r.line_id as varchar)')} < f.f - floor(f.f) then 1 else 0 end
+         else 1 end as copies
+  from rows r join f using (dataset)
+)
+select line_id, cast(copy as integer) as copy, dataset, label from reps, range(copies) as t(copy)
+"""
