@@ -16,7 +16,7 @@ not a plain decimal in a numeric position ('bad_number') or a value outside a
 nominal domain ('unknown_value'); the first failing position is reported.
 Lines of a dataset without a header fail as 'no_header'.
 
-Plan shape: the data lines are de-duplicated by ``line_id`` (one shuffle on a
+Plan shape: repeated deliveries are removed by ``line_id`` (one shuffle on a
 uniform key), then joined with the per-dataset decoding spec and decoded by a
 single projection of array higher-order functions. The spec is one row per
 dataset, bounded by the header width, and is broadcast after a size check.
@@ -63,7 +63,11 @@ def skip_line(line: Column) -> Column:
 
 
 def distinct_lines(data_lines: DataFrame) -> DataFrame:
-    """Non-skipped lines, one row per line_id (copies of a line_id are identical)."""
+    """Non-skipped lines, one row per line_id.
+
+    De-duplicating by ``line_id`` (not by whole rows) also collapses a line
+    delivered again later, whose load time differs from the first delivery.
+    """
     return data_lines.filter(~skip_line(F.col("line"))).dropDuplicates(["line_id"])
 
 
@@ -236,9 +240,7 @@ def decode_lines(
     parsed number) and ``unknown_tokens`` (the token when it is outside a
     nominal domain).
     """
-    lines = data_lines.filter(~skip_line(F.col("line")))
-    if deduplicate:
-        lines = lines.dropDuplicates(["line_id"])
+    lines = distinct_lines(data_lines) if deduplicate else data_lines.filter(~skip_line(F.col("line")))
     if catalog_entry_count(catalog) <= broadcast_limit:
         return _decode_broadcast(lines, decoding_spec(catalog))
     return _decode_long(lines, catalog)

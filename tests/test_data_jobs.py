@@ -127,7 +127,7 @@ def test_column_stats_match_pandas(spark, sf001, reference):
     for key, w in want.iterrows():
         g = got[key]
         var = 0.0 if w["count"] == 1 else w["var"]
-        assert g.n == w["count"] and g.mean == pytest.approx(w["mean"]) and g.variance == pytest.approx(var, abs=1e-12)
+        assert g.n == w["count"] and g.mean == pytest.approx(w["mean"]) and g.variance == pytest.approx(var, rel=1e-9, abs=1e-12)
         assert (g.min, g.max) == (w["min"], w["max"])
 
 

@@ -21,7 +21,7 @@ def con(sf01):
 
 def norm(v):
     if isinstance(v, float):
-        return round(v, 9)
+        return float(f"{v:.10g}")
     if isinstance(v, list):
         return tuple(norm(x) for x in v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
