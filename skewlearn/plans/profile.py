@@ -143,3 +143,67 @@ select dataset, split, cast(feature as integer) as feature, count(v) as n, avg(v
        coalesce(var_samp(v), 0.0) as variance, min(v) as min, max(v) as max
 from long group by dataset, split, feature
 """
+
+_TOKENS_CTE = f"""
+dec as ({scan.DECODED_LINES_SQL}),
+tok as (
+  select d.dataset, d.split, d.line_id, d.reason, i - 1 as position, d.toks[i] as tok,
+         d.attrs[i].kind as kind, d.attrs[i].role as role, d.attrs[i].lo as lo, d.attrs[i].hi as hi,
+         d.attrs[i].domain as domain
+  from dec d, range(1, coalesce(d.n_attr, 0) + 1) as r(i)
+  where d.n_attr is not null and len(d.toks) >= d.n_attr
+),
+cur as ({scan.CURRENT_CATALOG_SQL})
+"""
+
+MISSING_VALUE_PROFILE_SQL = f"""
+with {_TOKENS_CTE}
+select t.dataset, t.split, cast(t.position as integer) as position, c.name,
+       count(*) filter (where t.tok = '?') as n_missing, count(*) as n_rows,
+       (count(*) filter (where t.tok = '?')) / count(*) as rate
+from tok t join cur c on c.dataset = t.dataset and c.position = t.position
+where t.reason is null
+group by t.dataset, t.split, t.position, c.name
+"""
+
+UNKNOWN_NOMINAL_VALUES_SQL = f"""
+with {_TOKENS_CTE}
+select dataset, cast(position as integer) as position, tok as token, count(distinct line_id) as n_lines
+from tok
+where kind = 'nominal' and tok <> '?' and coalesce(list_position(domain, tok), 0) = 0
+group by dataset, position, tok
+"""
+
+OUT_OF_RANGE_VALUES_SQL = rf"""
+with {_TOKENS_CTE},
+vals as (
+  select t.dataset, t.position, c.name, t.lo, t.hi, cast(t.tok as double) as x
+  from tok t join cur c on c.dataset = t.dataset and c.position = t.position
+  where t.reason is null and t.kind = 'bounded' and t.role = 'input' and t.tok <> '?'
+)
+select dataset, cast(position as integer) as position, name,
+       count(*) filter (where x < lo) as n_below, count(*) filter (where x > hi) as n_above,
+       min(x) as min_value, max(x) as max_value
+from vals group by dataset, position, name
+having count(*) filter (where x < lo or x > hi) > 0
+"""
+
+FILE_CLASS_BALANCE_SQL = f"""
+with dec as ({scan.DECODED_LINES_SQL}),
+ok as (select * from dec where reason is null),
+per as (
+  select dataset, file_name, min(split) as split, count(*) as n,
+         count(*) filter (where label = 1) as n_minority, count(*) filter (where label = -1) as n_unknown
+  from ok group by dataset, file_name
+)
+select dataset, file_name, split, n, n_minority, n_unknown, n / sum(n) over (partition by dataset) as share_of_dataset
+from per
+"""
+
+LABEL_CONFLICTS_SQL = f"""
+with ex as ({scan.KEEL_SCAN_SQL})
+select dataset, features, count(*) as n_rows, cast(count(distinct label) as integer) as n_labels,
+       min(line_id) as min_line_id
+from ex where split = 'tra' and label >= 0
+group by dataset, features having count(distinct label) > 1
+"""

@@ -224,7 +224,8 @@ select line_id, dataset, split, file_name, line_no,
        case when n_attr is not null and len(toks) >= n_attr and first_null >= 0
             then cast(first_null as integer) end as position,
        case when out_pos >= 0 then vals[out_pos + 1] end as label,
-       list_transform(list_filter(range(1, coalesce(n_attr, 0) + 1), lambda i: i <> out_pos + 1), lambda i: vals[i]) as features
+       list_transform(list_filter(range(1, coalesce(n_attr, 0) + 1), lambda i: i <> out_pos + 1), lambda i: vals[i]) as features,
+       toks, attrs, n_attr, out_pos
 from judged
 """
 

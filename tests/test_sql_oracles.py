@@ -71,6 +71,11 @@ def test_scan_matches_sql(spark, sf01, con, job, sql):
     [
         (profile.class_distribution, profile.CLASS_DISTRIBUTION_SQL),
         (profile.column_stats, profile.COLUMN_STATS_SQL),
+        (profile.missing_value_profile, profile.MISSING_VALUE_PROFILE_SQL),
+        (profile.unknown_nominal_values, profile.UNKNOWN_NOMINAL_VALUES_SQL),
+        (profile.out_of_range_values, profile.OUT_OF_RANGE_VALUES_SQL),
+        (profile.file_class_balance, profile.FILE_CLASS_BALANCE_SQL),
+        (profile.label_conflicts, profile.LABEL_CONFLICTS_SQL),
         (submissions.confusion_matrix, submissions.CONFUSION_MATRIX_SQL),
         (submissions.class_recall, submissions.CLASS_RECALL_SQL),
         (submissions.tpr_tnr, submissions.TPR_TNR_SQL),
