@@ -82,7 +82,7 @@ def decode_line(line, attrs):
 
 
 @pytest.fixture(scope="module")
-def reference(sf001):
+def plain(sf001):
     hf = pd.read_parquet(f"{sf001}/header_files.parquet")
     dl = pd.read_parquet(f"{sf001}/data_lines.parquet").drop_duplicates("line_id")
     heads = current_headers(hf)
@@ -104,22 +104,22 @@ def reference(sf001):
     return {"ok": ok, "bad": bad, "lines": dl}
 
 
-def test_keel_scan_matches_plain_decoder(spark, sf001, reference):
+def test_keel_scan_matches_plain_decoder(spark, sf001, plain):
     got = {r.line_id: r for r in scan.keel_scan(spark, sf001).collect()}
-    assert set(got) == set(reference["ok"])
-    for lid, (ds, split, label, feats) in reference["ok"].items():
+    assert set(got) == set(plain["ok"])
+    for lid, (ds, split, label, feats) in plain["ok"].items():
         r = got[lid]
         assert (r.dataset, r.split, r.label) == (ds, split, label)
         assert r.features == pytest.approx(feats, rel=1e-12, abs=1e-12)
 
 
-def test_quarantine_matches_plain_decoder(spark, sf001, reference):
+def test_quarantine_matches_plain_decoder(spark, sf001, plain):
     got = {r.line_id: (r.reason, r.position) for r in scan.quarantine_lines(spark, sf001).collect()}
-    assert got == reference["bad"]
+    assert got == plain["bad"]
 
 
-def test_column_stats_match_pandas(spark, sf001, reference):
-    rows = [(ds, split, i, v) for ds, split, _, feats in reference["ok"].values() for i, v in enumerate(feats)]
+def test_column_stats_match_pandas(spark, sf001, plain):
+    rows = [(ds, split, i, v) for ds, split, _, feats in plain["ok"].values() for i, v in enumerate(feats)]
     pdf = pd.DataFrame(rows, columns=["dataset", "split", "feature", "v"])
     want = pdf.groupby(["dataset", "split", "feature"])["v"].agg(["count", "mean", "var", "min", "max"])
     got = {(r.dataset, r.split, r.feature): r for r in profile.column_stats(spark, sf001).collect()}
@@ -131,7 +131,7 @@ def test_column_stats_match_pandas(spark, sf001, reference):
         assert (g.min, g.max) == (w["min"], w["max"])
 
 
-def test_submission_metrics_match_plain_scoring(spark, sf001, reference):
+def test_submission_metrics_match_plain_scoring(spark, sf001, plain):
     subs = pd.read_parquet(f"{sf001}/submissions.parquet")
     preds = pd.read_parquet(f"{sf001}/submitted_preds.parquet").drop_duplicates()
     hf = pd.read_parquet(f"{sf001}/header_files.parquet")
@@ -143,7 +143,7 @@ def test_submission_metrics_match_plain_scoring(spark, sf001, reference):
     cells = {}
     for r in single.itertuples():
         ds = ds_of[r.submission_id]
-        ex = reference["ok"].get(r.line_id)
+        ex = plain["ok"].get(r.line_id)
         if ex is None or ex[0] != ds or ex[1] != "tst" or ex[2] < 0 or r.predicted is None:
             continue
         tok = r.predicted.strip()
@@ -170,12 +170,12 @@ def test_current_headers_merge_is_stable(spark, sf001):
     assert {r.dataset for r in a} == {"contact", "ss3", "cereal"}
 
 
-def test_undersample_job_is_subset(spark, sf001, reference):
+def test_undersample_job_is_subset(spark, sf001, plain):
     got = workflows.undersample(spark, sf001).collect()
     for r in got:
-        ds, split, label, _ = reference["ok"][r.line_id]
+        ds, split, label, _ = plain["ok"][r.line_id]
         assert (ds, split, label) == (r.dataset, "tra", r.label)
     assert {r.line_id for r in got if r.label == 1.0} == {
-        lid for lid, (ds, split, label, _) in reference["ok"].items()
+        lid for lid, (ds, split, label, _) in plain["ok"].items()
         if split == "tra" and label == 1.0 and ds in ("contact", "cereal")
     }
