@@ -42,6 +42,10 @@ from skewlearn.functions.info import classes_present, entropy_of_counts
 
 GAIN_DECIMALS = 12
 
+# Distinct values of one feature above which running class counts are built
+# per value bucket instead of in one window task per feature.
+WINDOW_LIMIT = 1_000_000
+
 
 def _zeros(k: int) -> list[int]:
     return [0] * k
@@ -54,32 +58,100 @@ def value_class_counts(long: DataFrame, keys: list[str], n_classes: int) -> Data
     ).select(*keys, "feature", F.col("value").alias("vmin"), F.col("value").alias("vmax"), "counts")
 
 
-def candidate_cuts(grouped: DataFrame, keys: list[str], n_classes: int, prune: bool = True) -> DataFrame:
+def _pure(counts: F.Column) -> F.Column:
+    """1-based index of the only class present, NULL when several are."""
+    return F.when(classes_present(counts) == 1, F.array_position(F.transform(counts, lambda c: c > 0), True))
+
+
+def _sum_arrays(a: F.Column, b: F.Column) -> F.Column:
+    return F.zip_with(a, b, lambda x, y: x + y)
+
+
+def candidate_cuts(
+    grouped: DataFrame,
+    keys: list[str],
+    n_classes: int,
+    prune: bool = True,
+    n_buckets: int | None = None,
+) -> DataFrame:
     """Rank-ordered groups of a feature with running class counts and the cut after each group.
 
     ``grouped`` has (keys, feature, vmin, vmax, counts): one row per distinct
     value (vmin = vmax) or per pre-binned bucket of values. The cut after rank
     r lies midway between its largest value and the next group's smallest.
+
+    With ``n_buckets`` the running sums are two-level: values are split into
+    approximate-quantile buckets, running sums are taken inside each bucket
+    (one window task per bucket, not per feature), and every bucket adds the
+    totals of the buckets before it from a small per-bucket table. This keeps
+    a feature with very many distinct values from landing in one task.
     """
-    w = Window.partitionBy(*keys, "feature").orderBy("vmin")
-    running = Window.partitionBy(*keys, "feature").orderBy("vmin").rowsBetween(Window.unboundedPreceding, 0)
-    pure = F.when(classes_present(F.col("counts")) == 1, F.array_position(F.transform("counts", lambda c: c > 0), True))
-    ranked = grouped.select(
-        *keys,
-        "feature",
-        (F.row_number().over(w) - 1).alias("r"),
-        "vmax",
-        F.lead("vmin").over(w).alias("next_min"),
-        F.array(*[F.sum(F.col("counts")[c]).over(running) for c in range(n_classes)]).alias("cum"),
-        pure.alias("pure"),
-        F.lead(pure).over(w).alias("next_pure"),
-    )
+    fk = [*keys, "feature"]
+    if n_buckets is None:
+        w = Window.partitionBy(*fk).orderBy("vmin")
+        running = w.rowsBetween(Window.unboundedPreceding, 0)
+        ranked = grouped.select(
+            *fk,
+            (F.row_number().over(w) - 1).alias("r"),
+            "vmax",
+            F.lead("vmin").over(w).alias("next_min"),
+            F.array(*[F.sum(F.col("counts")[c]).over(running) for c in range(n_classes)]).alias("cum"),
+            _pure(F.col("counts")).alias("pure"),
+            F.lead(_pure(F.col("counts"))).over(w).alias("next_pure"),
+        )
+    else:
+        probs = [i / n_buckets for i in range(1, n_buckets)]
+        edges = grouped.groupBy(*fk).agg(
+            F.array_distinct(F.percentile_approx("vmin", probs, 10000)).alias("edges")
+        )
+        # Edges are at most width x n_buckets doubles: a bounded broadcast.
+        b = grouped.join(F.broadcast(edges), fk).select(
+            *fk, "vmin", "vmax", "counts", F.size(F.filter("edges", lambda e: e < F.col("vmin"))).alias("bucket")
+        )
+        w = Window.partitionBy(*fk, "bucket").orderBy("vmin")
+        running = w.rowsBetween(Window.unboundedPreceding, 0)
+        local = b.select(
+            *fk, "bucket", "vmax",
+            F.row_number().over(w).alias("lr"),
+            F.array(*[F.sum(F.col("counts")[c]).over(running) for c in range(n_classes)]).alias("lcum"),
+            F.lead("vmin").over(w).alias("local_next"),
+            _pure(F.col("counts")).alias("pure"),
+            F.lead(_pure(F.col("counts"))).over(w).alias("local_next_pure"),
+        )
+        per_bucket = b.groupBy(*fk, "bucket").agg(
+            F.count("*").alias("bn"),
+            F.array(*[F.sum(F.col("counts")[c]) for c in range(n_classes)]).alias("btot"),
+            F.min_by(F.struct(F.col("vmin").alias("v"), _pure(F.col("counts")).alias("p")), F.col("vmin")).alias("first"),
+        )
+        wb = Window.partitionBy(*fk).orderBy("bucket")
+        before = wb.rowsBetween(Window.unboundedPreceding, -1)
+        offsets = per_bucket.select(
+            *fk, "bucket",
+            F.coalesce(F.sum("bn").over(before), F.lit(0)).alias("r_off"),
+            F.array(
+                *[F.coalesce(F.sum(F.col("btot")[c]).over(before), F.lit(0)) for c in range(n_classes)]
+            ).alias("cum_off"),
+            F.lead("first").over(wb).alias("next_first"),
+        )
+        # One row per (feature, bucket): bounded by width x n_buckets.
+        j = local.join(F.broadcast(offsets), [*fk, "bucket"])
+        ranked = j.select(
+            *fk,
+            (F.col("lr") - 1 + F.col("r_off")).alias("r"),
+            "vmax",
+            F.coalesce("local_next", F.col("next_first.v")).alias("next_min"),
+            _sum_arrays(F.col("lcum"), F.col("cum_off")).alias("cum"),
+            "pure",
+            F.when(F.col("local_next").isNotNull(), F.col("local_next_pure"))
+            .otherwise(F.col("next_first.p"))
+            .alias("next_pure"),
+        )
     cands = ranked.filter(F.col("next_min").isNotNull())
     if prune:
         cands = cands.filter(
             F.col("pure").isNull() | F.col("next_pure").isNull() | (F.col("pure") != F.col("next_pure"))
         )
-    return cands.select(*keys, "feature", "r", ((F.col("vmax") + F.col("next_min")) / 2.0).alias("cut"), "cum")
+    return cands.select(*fk, "r", ((F.col("vmax") + F.col("next_min")) / 2.0).alias("cut"), "cum")
 
 
 def _feature_extents(grouped: DataFrame, keys: list[str], n_classes: int) -> DataFrame:
@@ -150,13 +222,22 @@ def fit_cuts(
     n_classes: int,
     max_bins: int = 15,
     prune: bool = True,
+    window_limit: int = WINDOW_LIMIT,
 ) -> DataFrame:
-    """Learn cuts from per-value (or per-bucket) class counts; returns (keys, feature, cut_index, cut)."""
+    """Learn cuts from per-value (or per-bucket) class counts; returns (keys, feature, cut_index, cut).
+
+    Features with more than ``window_limit`` distinct values get two-level
+    running sums (see :func:`candidate_cuts`).
+    """
     spark = grouped.sparkSession
     grouped = grouped.withColumn("feature", F.col("feature").cast("int"))
     key_fields = [grouped.schema[k] for k in keys]
-    cands = candidate_cuts(grouped, keys, n_classes, prune).persist()
     extents = _feature_extents(grouped, keys, n_classes).collect()
+    widest = max((row["last_r"] + 1 for row in extents), default=0)
+    n_buckets = None
+    if widest > window_limit:
+        n_buckets = min(4096, max(2, widest // window_limit * 4))
+    cands = candidate_cuts(grouped, keys, n_classes, prune, n_buckets).persist()
     max_cuts = max_bins - 1
     cuts: dict[tuple, list[tuple[float, float]]] = defaultdict(list)
     intervals = [
@@ -211,6 +292,7 @@ def mdlp_cuts(
     max_bins: int = 15,
     n_classes: int | None = None,
     prune: bool = True,
+    window_limit: int = WINDOW_LIMIT,
 ) -> DataFrame:
     """Exact MDLP cuts of every feature of ``examples`` (columns keys..., label, features).
 
@@ -222,7 +304,7 @@ def mdlp_cuts(
         top = fit.agg(F.max("label")).first()[0]
         n_classes = int(top) + 1 if top is not None else 1
     long = fit.select(*keys, "label", F.posexplode("features").alias("feature", "value"))
-    return fit_cuts(value_class_counts(long, keys, n_classes), keys, n_classes, max_bins, prune)
+    return fit_cuts(value_class_counts(long, keys, n_classes), keys, n_classes, max_bins, prune, window_limit)
 
 
 def approx_mdlp_cuts(

@@ -193,3 +193,15 @@ def test_confusion_zero_filled(spark):
     assert cm == {(0.0, 0.0): 3, (0.0, 1.0): 0, (1.0, 0.0): 0, (1.0, 1.0): 0}
     rec = {r.label: r.recall for r in metrics.class_recall(metrics.confusion_counts(pairs, ["s"], grid), ["s"]).collect()}
     assert rec == {0.0: 1.0, 1.0: None}
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_mdlp_bucketed_running_sums_match(spark, seed):
+    rng = random.Random(seed)
+    xs = [rng.randint(0, 400) / 8 for _ in range(1500)]
+    ys = [(1 if (x > 20 and rng.random() < 0.7) or rng.random() < 0.05 else 0) + (1 if x > 40 else 0) for x in xs]
+    df = examples(spark, xs, ys).repartition(4)
+    plain = cut_list(discretize.mdlp_cuts(df))
+    bucketed = cut_list(discretize.mdlp_cuts(df, window_limit=50))
+    assert plain and bucketed == plain
+    assert plain == pytest.approx(brute_mdlp(xs, ys))
