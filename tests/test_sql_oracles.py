@@ -92,3 +92,20 @@ def test_report_matches_sql(spark, sf01, con, job, sql):
     got = rows(job(spark, sf01).collect())
     want = rows(con.execute(sql).fetchall())
     assert got == want
+
+
+def test_approx_distinct_within_bounds(spark, sf01, con):
+    exact_sql = f"""
+    with ex as ({scan.KEEL_SCAN_SQL}),
+    long as (select dataset, unnest(features) as v, generate_subscripts(features, 1) - 1 as feature
+             from ex where split = 'tra' and label >= 0)
+    select dataset, feature, count(distinct v) from long group by dataset, feature
+    """
+    exact = {(d, f): n for d, f, n in con.execute(exact_sql).fetchall()}
+    got = {(r.dataset, r.feature): r.n_distinct for r in profile.approx_distinct_values(spark, sf01).collect()}
+    assert set(got) == set(exact)
+    for key, n in exact.items():
+        if n < 100:
+            assert got[key] == n
+        else:
+            assert abs(got[key] - n) <= 0.05 * n
