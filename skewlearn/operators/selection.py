@@ -171,20 +171,41 @@ def greedy_mrmr(relevance: dict[int, float], pair_mi: dict[tuple[int, int], floa
 
 
 def mrmr_rank(binned: DataFrame, keys: list[str], k: int = 10) -> DataFrame:
-    """Greedy mRMR ranking per group: (keys..., rank, feature, relevance, redundancy, score)."""
+    """Greedy mRMR ranking per group: (keys..., rank, feature, relevance, redundancy, score).
+
+    A feature whose bin is the same on every fit row has mutual information
+    exactly 0 with the label and with every other feature, so pair counts are
+    taken only over the varying features (re-indexed per group through a
+    small broadcast index table); all other pairs are exact zeros.
+    """
     spark = binned.sparkSession
     binned = binned.persist()
     try:
-        rel_rows = mutual_information(binned, keys).collect()
-        pair_rows = pairwise_redundancy(binned, keys).collect()
+        cells = bin_class_counts(binned, keys).persist()
+        rel_rows = _mi_from_cells(cells, [*keys, "feature"], "bin", "label").collect()
+        spread = cells.groupBy(*keys, "feature").agg(F.count_distinct("bin").alias("nb")).collect()
+        cells.unpersist()
+        varying: dict[tuple, list[int]] = defaultdict(list)
+        for r in spread:
+            if r["nb"] > 1:
+                varying[tuple(r[c] for c in keys)].append(int(r["feature"]))
+        pairs: dict[tuple, dict] = defaultdict(dict)
+        if any(len(v) > 1 for v in varying.values()):
+            idx_schema = T.StructType([binned.schema[c] for c in keys] + [T.StructField("idx", T.ArrayType(T.IntegerType()))])
+            idx_rows = [(*g, sorted(v)) for g, v in varying.items() if len(v) > 1]
+            index = spark.createDataFrame(idx_rows, idx_schema)
+            joined = binned.join(F.broadcast(index), keys) if keys else binned.crossJoin(F.broadcast(index))
+            narrow = joined.select(*keys, F.transform("idx", lambda i: F.get(F.col("bins"), i)).alias("bins"))
+            local = {tuple(r[:-1]): r[-1] for r in idx_rows}
+            for r in pairwise_redundancy(narrow, keys).collect():
+                gkey = tuple(r[c] for c in keys)
+                idx = local[gkey]
+                pairs[gkey][(idx[int(r["f"])], idx[int(r["g"])])] = float(r["mi"])
     finally:
         binned.unpersist()
     rel: dict[tuple, dict[int, float]] = defaultdict(dict)
     for r in rel_rows:
-        rel[tuple(r[c] for c in keys)][int(r["feature"])] = float(r["relevance"])
-    pairs: dict[tuple, dict] = defaultdict(dict)
-    for r in pair_rows:
-        pairs[tuple(r[c] for c in keys)][(int(r["f"]), int(r["g"]))] = float(r["mi"])
+        rel[tuple(r[c] for c in keys)][int(r["feature"])] = float(r["mi"])
     rows = []
     for gkey in sorted(rel, key=lambda t: tuple("" if v is None else str(v) for v in t)):
         for rank, f, relevance, red, score in greedy_mrmr(rel[gkey], pairs.get(gkey, {}), k):

@@ -205,3 +205,19 @@ def test_mdlp_bucketed_running_sums_match(spark, seed):
     bucketed = cut_list(discretize.mdlp_cuts(df, window_limit=50))
     assert plain and bucketed == plain
     assert plain == pytest.approx(brute_mdlp(xs, ys))
+
+
+def test_mrmr_with_constant_features_matches_full_pairs(spark):
+    rng = np.random.default_rng(11)
+    n = 300
+    label = rng.integers(0, 2, size=n)
+    cols = [np.zeros(n, dtype=int), (label + (rng.random(n) < 0.2)) % 2, np.zeros(n, dtype=int),
+            rng.integers(0, 3, size=n), (label * 2 + rng.integers(0, 2, size=n)), np.zeros(n, dtype=int)]
+    bins = np.stack(cols, axis=1)
+    rows = [("d", float(label[i]), [int(v) for v in bins[i]]) for i in range(n)]
+    df = spark.createDataFrame(rows, "ds string, label double, bins array<int>")
+    got = [(r.rank, r.feature, round(r.score, 9)) for r in selection.mrmr_rank(df, ["ds"], 6).orderBy("rank").collect()]
+    rel = {f: _mi(bins[:, f], label) for f in range(6)}
+    pair = {(f, g): _mi(bins[:, f], bins[:, g]) for f in range(6) for g in range(f + 1, 6)}
+    want = [(rk, f, round(sc, 9)) for rk, f, _, _, sc in selection.greedy_mrmr(rel, pair, 6)]
+    assert got == want
