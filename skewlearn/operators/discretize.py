@@ -230,7 +230,8 @@ def fit_cuts(
     running sums (see :func:`candidate_cuts`).
     """
     spark = grouped.sparkSession
-    grouped = grouped.withColumn("feature", F.col("feature").cast("int"))
+    # Per-value class counts feed both the extents and the candidates: persist once.
+    grouped = grouped.withColumn("feature", F.col("feature").cast("int")).persist()
     key_fields = [grouped.schema[k] for k in keys]
     extents = _feature_extents(grouped, keys, n_classes).collect()
     widest = max((row["last_r"] + 1 for row in extents), default=0)
@@ -271,6 +272,7 @@ def fit_cuts(
                     intervals = [iv for iv in intervals if tuple(iv[: len(fkey)]) != fkey]
     finally:
         cands.unpersist()
+        grouped.unpersist()
     rows = []
     for fkey, cs in cuts.items():
         for i, c in enumerate(sorted(c for c, _ in cs)):

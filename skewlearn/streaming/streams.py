@@ -134,12 +134,16 @@ def _aggregate_stream(spark: SparkSession, sf_dir: str, job: str, agg) -> DataFr
 def stream_daily_class_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per-day decoded example counts by dataset and label, late files counted in their own day."""
     snap = _aggregate_stream(spark, sf_dir, "stream_daily_class_counts", daily_class_counts)
+    if snap is None:
+        return spark.createDataFrame([], "day date, dataset string, label double, n bigint")
     return snap.select("day", "dataset", "label", "n")
 
 
 def stream_quarantine_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per loading hour and dataset: lines, failed lines and the failure rate."""
     snap = _aggregate_stream(spark, sf_dir, "stream_quarantine_rate", hourly_quarantine_rate)
+    if snap is None:
+        return spark.createDataFrame([], "hour timestamp, dataset string, n_lines bigint, n_failed bigint, fail_rate double")
     return snap.select("hour", "dataset", "n_lines", "n_failed", (F.col("n_failed") / F.col("n_lines")).alias("fail_rate"))
 
 
@@ -174,7 +178,10 @@ def stream_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(latest_entry(board_log)).select("team", "submission_id", "tpr_tnr", "rank")
+    latest = latest_entry(board_log)
+    if latest is None:
+        return spark.createDataFrame([], "team string, submission_id bigint, tpr_tnr double, rank int")
+    return spark.read.parquet(latest).select("team", "submission_id", "tpr_tnr", "rank")
 
 
 def stream_score_lines(spark: SparkSession, sf_dir: str, dataset: str = "contact") -> DataFrame:
@@ -241,4 +248,7 @@ def stream_mdlp_refresh(spark: SparkSession, sf_dir: str, min_new_rows: int = 10
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(latest_entry(cuts_log)).select("dataset", "feature", "cut_index", "cut")
+    latest = latest_entry(cuts_log)
+    if latest is None:
+        return spark.createDataFrame([], "dataset string, feature int, cut_index int, cut double")
+    return spark.read.parquet(latest).select("dataset", "feature", "cut_index", "cut")
