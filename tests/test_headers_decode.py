@@ -140,3 +140,15 @@ def test_decode_plan_has_no_python_and_one_shuffle(spark):
     plan = dec._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_column_encoders_match_decoder(spark):
+    from skewlearn.operators import encoding
+
+    hf = header_frame(spark, [(1, "toy", TOY)])
+    cat = headers.current_catalog(hf).collect()
+    rows = [("2.5", "0", "H", "only", "7.25", "negative"), ("?", "4", "?", "only", "?", "negative"),
+            ("12.5", "2", "E", "only", "0", "positive")]
+    df = spark.createDataFrame(rows, "length string, offset string, shape string, flag string, score string, class string")
+    got = [(r.label, r.features) for r in encoding.encode_with_catalog(df, cat).collect()]
+    assert got == [(0.0, [0.25, 0.5, 0.0, 0.0, 7.25]), (0.0, [-1.0, 1.0, -1.0, 0.0, -1.0]), (1.0, [1.25, 0.75, 0.5, 0.0, 0.0])]
