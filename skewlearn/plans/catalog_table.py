@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skewlearn.plans.scan import CURRENT_CATALOG_SQL
 from skewlearn.session import job_dir
 from skewlearn.sources import headers, tables
 
@@ -62,3 +63,10 @@ def current_headers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attributes of each dataset's newest header, kept as a table merged by dataset."""
     current = headers.current_catalog(tables.header_files(spark, sf_dir))
     return merge_current_catalog(current, job_dir(spark, "current_headers", sf_dir))
+
+
+# DuckDB statement over the header table stating the current catalog; tests compare the job with it.
+CURRENT_HEADERS_SQL = f"""
+select dataset, position, header_id, name, role, kind, lo, hi, domain
+from ({CURRENT_CATALOG_SQL})
+"""

@@ -207,3 +207,22 @@ select dataset, features, count(*) as n_rows, cast(count(distinct label) as inte
 from ex where split = 'tra' and label >= 0
 group by dataset, features having count(distinct label) > 1
 """
+
+TRAIN_TEST_DRIFT_SQL = f"""
+with dec as ({scan.DECODED_LINES_SQL}),
+ok as (select * from dec where reason is null),
+long as (
+  select o.dataset, o.split, i - 1 as feature, o.features[i] as v,
+         o.toks[case when o.out_pos >= 0 and i - 1 >= o.out_pos then i + 1 else i end] = '?' as m
+  from ok o, range(1, len(o.features) + 1) as r(i)
+),
+per as (
+  select dataset, feature, split, avg(v) filter (where not m) as mean,
+         avg(case when m then 1.0 else 0.0 end) as missing
+  from long group by dataset, feature, split
+)
+select t.dataset, cast(t.feature as integer) as feature, t.mean as mean_tra, s.mean as mean_tst,
+       t.missing as missing_tra, s.missing as missing_tst, s.mean - t.mean as mean_diff
+from per t join per s on s.dataset = t.dataset and s.feature = t.feature
+where t.split = 'tra' and s.split = 'tst'
+"""

@@ -353,3 +353,36 @@ reps as (
 )
 select line_id, cast(copy as integer) as copy, dataset, label from reps, range(copies) as t(copy)
 """
+
+_CONTACT_SPLITS_CTE = f"""
+ex as ({scan.KEEL_SCAN_SQL}),
+rows as (select line_id, split, label from ex where dataset = 'contact' and label >= 0),
+counts as (
+  select split, count(*) as n, count(*) filter (where label = 1) as n1, count(*) filter (where label = 0) as n0
+  from rows group by split
+)
+"""
+
+
+def _oversampled_count_sql(percent: int) -> str:
+    f = f"({percent} / 100.0 * c.n0 / c.n1)"
+    return f"""
+  select r.split, sum(case when r.label = 1 then cast(floor({f}) as bigint)
+             + case when {_unit_hash_sql('ros', 'cast(r.line_id as varchar)')} < {f} - floor({f}) then 1 else 0 end
+             else 1 end) as n
+  from rows r join counts c using (split) where c.n1 > 0 and c.n0 > 0 group by r.split
+"""
+
+
+STAGE_COUNTS_SQL = f"""
+with {_CONTACT_SPLITS_CTE}
+select 'discretized' as stage, split, n from counts
+union all select 'selected', split, n from counts
+union all
+select 'undersampled', r.split, count(*) from rows r join counts c using (split)
+where c.n1 > 0 and c.n0 > 0
+  and (r.label = 1 or {_unit_hash_sql('rus', 'cast(r.line_id as varchar)')} < c.n1 / c.n0)
+group by r.split
+union all select 'oversampled_100', split, n from ({_oversampled_count_sql(100)})
+union all select 'oversampled_115', split, n from ({_oversampled_count_sql(115)})
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from skewlearn.plans import profile, scan, submissions, workflows
+from skewlearn.plans import catalog_table, profile, scan, submissions, workflows
 
 TABLES = ["header_files", "data_lines", "submissions", "submitted_preds"]
 
@@ -86,6 +86,9 @@ def test_scan_matches_sql(spark, sf01, con, job, sql):
         (submissions.submission_coverage, submissions.SUBMISSION_COVERAGE_SQL),
         (workflows.undersample, workflows.UNDERSAMPLE_SQL),
         (workflows.oversample, workflows.OVERSAMPLE_SQL),
+        (workflows.stage_counts, workflows.STAGE_COUNTS_SQL),
+        (profile.train_test_drift, profile.TRAIN_TEST_DRIFT_SQL),
+        (catalog_table.current_headers, catalog_table.CURRENT_HEADERS_SQL),
     ],
 )
 def test_report_matches_sql(spark, sf01, con, job, sql):
