@@ -298,7 +298,7 @@ group by k.submission_id, f.file_name
 having count(*) filter (where k.label = 1) > 0
 """
 
-SUBMISSION_COVERAGE_SQL = f"""
+SUBMISSION_COVERAGE_SQL = rf"""
 with {_KEPT_PAIRS_CTE},
 n_test as (select dataset, count(*) as n_test from test group by dataset),
 judged as (
