@@ -152,3 +152,23 @@ def test_column_encoders_match_decoder(spark):
     df = spark.createDataFrame(rows, "length string, offset string, shape string, flag string, score string, class string")
     got = [(r.label, r.features) for r in encoding.encode_with_catalog(df, cat).collect()]
     assert got == [(0.0, [0.25, 0.5, 0.0, 0.0, 7.25]), (0.0, [-1.0, 1.0, -1.0, 0.0, -1.0]), (1.0, [1.25, 0.75, 0.5, 0.0, 0.0])]
+
+
+def test_current_catalog_merge_replaces_changed_dataset_only(spark, tmp_path):
+    from skewlearn.plans import catalog_table
+
+    root = str(tmp_path / "catalog")
+    first = header_frame(spark, [(1, "toy", TOY), (2, "cereal", ODD)])
+    a = catalog_table.merge_current_catalog(headers.current_catalog(first), root)
+    assert {(r.dataset, r.header_id) for r in a.collect()} == {("toy", 1), ("cereal", 2)}
+    version, _ = catalog_table.latest_snapshot(spark, root)
+    same = catalog_table.merge_current_catalog(headers.current_catalog(first), root)
+    assert catalog_table.latest_snapshot(spark, root)[0] == version
+    assert sorted(same.collect()) == sorted(a.collect())
+    newer = TOY.replace("[0.0, 10.0]", "[0.0, 20.0]")
+    second = header_frame(spark, [(1, "toy", TOY), (2, "cereal", ODD), (9, "toy", newer)])
+    b = catalog_table.merge_current_catalog(headers.current_catalog(second), root)
+    rows = {(r.dataset, r.position): r for r in b.collect()}
+    assert rows[("toy", 0)].header_id == 9 and rows[("toy", 0)].hi == 20.0
+    assert {r.header_id for r in b.collect() if r.dataset == "cereal"} == {2}
+    assert catalog_table.latest_snapshot(spark, root)[0] == version + 1
