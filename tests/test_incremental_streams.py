@@ -132,3 +132,23 @@ def test_stream_scan_exactly_once_across_restarts(spark):
     got_q = sorted(decode.quarantine(stored.filter(F.col("status") == "failed")).select("line_id", "reason").collect())
     want_ex, want_q = one_shot(spark, folder)
     assert got_ex == want_ex and got_q == want_q
+
+
+def test_stream_results_equal_batch_results(spark, sf001):
+    from skewlearn.plans import scan as scan_jobs
+    from skewlearn.plans import submissions
+
+    def rows(df):
+        return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr)
+
+    assert rows(streams.stream_leaderboard(spark, sf001)) == rows(submissions.leaderboard(spark, sf001))
+    dec = scan_jobs.decoded(spark, sf001)
+    daily = dec.filter(F.col("reason").isNull()).groupBy(
+        F.to_date("produced_at").alias("day"), "dataset", "label"
+    ).agg(F.count("*").alias("n"))
+    assert rows(streams.stream_daily_class_counts(spark, sf001)) == rows(daily)
+    hourly = dec.groupBy(F.date_trunc("hour", "ingested_at").alias("hour"), "dataset").agg(
+        F.count("*").alias("n_lines"), F.count_if(F.col("reason").isNotNull()).alias("n_failed")
+    ).select("hour", "dataset", "n_lines", "n_failed", (F.col("n_failed") / F.col("n_lines")).alias("fail_rate"))
+    assert rows(streams.stream_quarantine_rate(spark, sf001)) == rows(hourly)
+    assert rows(streams.stream_scan_lines(spark, sf001)) == rows(scan_jobs.keel_scan(spark, sf001))
