@@ -54,17 +54,28 @@ def decoded_stream(lines: DataFrame, catalog: DataFrame, delay: str = DEDUP_DELA
     return dec.withColumn("status", status_column())
 
 
-def scan_stream(spark: SparkSession, folder: str, catalog: DataFrame, out: str, checkpoint: str):
-    """Start the decoding stream over ``folder`` into the file sink ``out``; returns the running query."""
+def scan_stream(
+    spark: SparkSession,
+    folder: str,
+    catalog: DataFrame,
+    out: str,
+    checkpoint: str,
+    every: str | None = None,
+):
+    """Start the decoding stream over ``folder`` into the file sink ``out``; returns the running query.
+
+    By default the query processes what has arrived and stops (``availableNow``);
+    with ``every`` (e.g. "5 minutes") it keeps running on that processing-time trigger.
+    """
     dec = decoded_stream(line_stream(spark, folder), catalog)
-    return (
+    writer = (
         dec.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("status")
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start(out)
     )
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start(out)
 
 
 def _source(sf_dir: str) -> str:
