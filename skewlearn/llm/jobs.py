@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skewlearn.llm import packing, sharding, tokens
+from skewlearn.llm import near, packing, sharding, tokens
 from skewlearn.session import fresh_dir
 
 
@@ -46,3 +46,8 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens at the corpus's own mixture of sources."""
     packed = packing.pack(read(spark, folder, "documents"), tokens.definition(tokens.WORD_LEVEL), fresh_dir(spark, "packing"), end=2)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source")
+
+
+def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate components of all documents on four-word shingles at a similarity of 0.8."""
+    return near.near_duplicates(read(spark, folder, "documents"), fresh_dir(spark, "near-duplicates"), words=4)

@@ -51,7 +51,7 @@ def encode_column(
         pairs = encoder(shared.value)
         for batch in batches:
             texts = batch.column(len(keep))
-            for lo, hi in textarrays.batches(texts):
+            for lo, hi in textarrays.batches(texts, 4 << 20):
                 ids, offsets = pairs.encode(texts.slice(lo, hi - lo).fill_null("").to_pylist())
                 back = [pa.array(pairs.decode(ids, offsets), pa.binary()).cast(pa.string())] if decode else []
                 if end is not None:
