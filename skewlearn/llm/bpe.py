@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from functools import cached_property
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -27,7 +27,7 @@ from skewlearn.llm import textarrays
 #: No pair here, or none that merges.
 _NEVER = np.int32(np.iinfo(np.int32).max)
 _SLOT_BITS = 18
-_LETTER, _NUMBER, _SPACE, _OTHER = range(4)
+LETTER, NUMBER, SPACE, OTHER = range(4)
 #: Pre-tokens encoded at once.
 _TREES = 1 << 14
 
@@ -39,11 +39,12 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in plain else next(rest)) for b in range(256)]
 
 
-def _classes() -> np.ndarray:
+@lru_cache(maxsize=1)
+def character_kinds() -> np.ndarray:
     """Letter, number, white space or other for every code point."""
     text = "".join(map(chr, [*range(0xD800), *[0] * 0x800, *range(0xE000, 0x110000)]))
-    out = np.full(0x110000, _OTHER, np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\p{White_Space}+")):
+    out = np.full(0x110000, OTHER, np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
         for m in regex.finditer(pattern, text):
             out[m.start() : m.end()] = kind
     return out
@@ -84,22 +85,18 @@ class PairEncoder:
         self._bytes = np.frombuffer(b"".join(pieces), np.uint8)
         self._byte_offsets = np.concatenate(([0], np.cumsum([len(p) for p in pieces])))
 
-    @cached_property
-    def _kinds(self) -> np.ndarray:
-        return _classes()
-
     # Pre-tokens
 
     def _starts(self, chars: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where pre-tokens start, and which characters belong to one."""
         n = len(chars)
-        kind = self._kinds[chars]
+        kind = character_kinds()[chars]
         head = np.zeros(n + 1, bool)
         head[heads] = True
         changes = np.concatenate(([True], kind[1:] != kind[:-1])) | head[:-1]
-        space = kind == _SPACE
+        space = kind == SPACE
         if self.word_ends:
-            start = changes | (kind == _NUMBER)
+            start = changes | (kind == NUMBER)
             glued = np.zeros(n, bool)
         else:
             # The last white space of a run before other text stands alone, and a blank joins that text.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skewlearn.llm import near, packing, sharding, tokens
+from skewlearn.llm import language, near, packing, sharding, tokens, toxicity
 from skewlearn.session import fresh_dir
 
 
@@ -51,3 +51,25 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of all documents on four-word shingles at a similarity of 0.8."""
     return near.near_duplicates(read(spark, folder, "documents"), fresh_dir(spark, "near-duplicates"), words=4)
+
+
+def _fold(count: int) -> F.Column:
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(count))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; documents of one fold in four are held out from learning."""
+    documents = read(spark, folder, "documents")
+    held_out = _fold(4) == 2
+    model = toxicity.train(documents, read(spark, folder, "labels").where(~held_out))
+    return toxicity.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), F.size("spans").alias("toxic_tokens")
+    )
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; documents of one fold in five are held out from learning."""
+    documents = read(spark, folder, "documents")
+    held_out = _fold(5) == 0
+    model = language.train(documents.where(~held_out))
+    return language.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

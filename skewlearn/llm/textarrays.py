@@ -101,7 +101,7 @@ def words(
 
     Returns one array of hashes for whole words and one for each length in
     ``prefixes`` (a word's first so many bytes), the offsets of each document
-    in them, and the byte at which each word starts.
+    in them, and the bytes at which each word starts and ends.
     """
     is_space = np.zeros(256, bool)
     is_space[list(separators)] = True
@@ -109,7 +109,7 @@ def words(
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
     found: list[list[np.ndarray]] = [[] for _ in range(1 + len(prefixes))]
-    places = [np.zeros(0, np.int64)]
+    places = [np.zeros((2, 0), np.int64)]
     for lo, hi in _blocks(space):
         gap, head = space[lo:hi], first[lo : hi + 1]
         inside = ~gap
@@ -122,9 +122,9 @@ def words(
         for k, length in enumerate((None, *prefixes)):
             stop = ends if length is None else np.minimum(ends, starts + length)
             found[k].append(mix((sums[stop] - sums[starts]) * down[starts]))
-        places.append(starts + lo)
-    at = np.concatenate(places)
-    return [np.concatenate([np.zeros(0, np.uint64), *x]) for x in found], np.searchsorted(at, offsets), at
+        places.append(np.stack((starts, ends)) + lo)
+    at = np.concatenate(places, axis=1)
+    return [np.concatenate([np.zeros(0, np.uint64), *x]) for x in found], np.searchsorted(at[0], offsets), at
 
 
 def shingles(hashes: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
