@@ -1,2 +1,56 @@
-"""x"""
-STAGES = []
+"""From raw documents to packed training sequences, in four stages.
+
+Each stage takes (spark, documents, folder of the input tables) and returns
+what the next one works on. ``run`` stores every stage's result under
+``spark.checkpoint.dir`` and reads it back for the next, so a stage that fails
+never repeats an earlier one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skewlearn.llm import language, near, packing, tokens, toxicity
+from skewlearn.session import fresh_dir
+
+
+def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """Removes documents whose toxicity score is 0.3 or more, by a model learned from the labelled ones."""
+    model = toxicity.train(documents, spark.read.parquet(f"{folder}/labels.parquet"))
+    toxic = toxicity.score(documents, model).where("score >= 0.3").select("doc_id")
+    return documents.join(toxic, "doc_id", "left_anti").select(documents.columns)
+
+
+def drop_unknown_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """Removes documents without any identifiable language: null texts and those without a letter."""
+    unknown = language.identify(documents, language.train(documents)).where(F.col("lang_pred") == language.UNKNOWN)
+    return documents.join(unknown.select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """Keeps the document of the smallest id in each group of near duplicates, and one of repeated rows."""
+    kept = near.near_duplicates(documents, fresh_dir(spark, "near-duplicates")).where("kept").select("doc_id")
+    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(documents.columns)
+
+
+def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """Packs all documents into sequences of 4096 tokens at the mixture of sources that is left."""
+    return packing.pack(documents, tokens.definition(tokens.WORD_LEVEL), fresh_dir(spark, "packing"), end=2)
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("language", drop_unknown_language),
+    ("near duplicates", drop_near_duplicates),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs all stages over the table ``documents`` and returns the packed sequences."""
+    documents, out = spark.read.parquet(f"{folder}/documents.parquet"), fresh_dir(spark, "corpus")
+    for i, (_, stage) in enumerate(STAGES):
+        stage(spark, documents, folder).write.parquet(f"{out}/{i}")
+        documents = spark.read.parquet(f"{out}/{i}")
+    return documents

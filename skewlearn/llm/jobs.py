@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skewlearn.llm import language, near, packing, sharding, tokens, toxicity
+from skewlearn.llm import hashing, language, mtree, near, packing, sharding, tokens, toxicity, vectors
 from skewlearn.session import fresh_dir
 
 
@@ -73,3 +73,16 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _fold(5) == 0
     model = language.train(documents.where(~held_out))
     return language.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def search_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products, in whole 64ths, for one embedding in 20 against all others."""
+    points = vectors.clean(read(spark, folder, "embeddings"), "vec_id", "embedding")
+    points = points.withColumn("v", F.transform("v", lambda x: F.floor(x * 64).cast("double")))
+    return mtree.top_inner_products(points, points.where("id % 20 = 0"), fresh_dir(spark, "trees"), 20)
+
+
+def search_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest neighbours by cosine for one embedding in 50 against all others."""
+    points = vectors.clean(read(spark, folder, "embeddings"), "vec_id", "embedding")
+    return hashing.nearest(points, points.where("id % 50 = 0"), 5)
