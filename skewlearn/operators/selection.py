@@ -46,7 +46,7 @@ def _mi_from_cells(cells: DataFrame, group: list[str], x: str, y: str) -> DataFr
     tot = cells.groupBy(*group).agg(F.sum("n").alias("total"))
     j = cells.join(px, [*group, x]).join(py, [*group, y]).join(tot, group)
     term = (F.col("n") / F.col("total")) * F.log2(
-        (F.col("n") * F.col("total")) / (F.col("nx") * F.col("ny"))
+        (F.col("n") / F.col("nx")) * (F.col("total") / F.col("ny"))
     )
     return j.groupBy(*group).agg(F.sum(term).alias("mi"))
 

@@ -28,10 +28,14 @@ def catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cut_lineage(headers.current_catalog(tables.header_files(spark, sf_dir)))
 
 
-def decoded(spark: SparkSession, sf_dir: str, current: DataFrame | None = None) -> DataFrame:
-    """Every distinct, non-skipped line decoded under its dataset's current header (lazy)."""
+def decoded(spark: SparkSession, sf_dir: str, current: DataFrame | None = None, where: str = "true") -> DataFrame:
+    """Every distinct, non-skipped line decoded under its dataset's current header (lazy).
+
+    ``where`` picks lines by ``dataset`` or ``split``. Copies of a line agree in
+    both, so the filter reaches the scan and other lines are never shuffled.
+    """
     current = catalog(spark, sf_dir) if current is None else current
-    return decode.decode_lines(tables.data_lines(spark, sf_dir), current)
+    return decode.decode_lines(tables.data_lines(spark, sf_dir).where(where), current)
 
 
 STORED_COLUMNS = [
@@ -56,7 +60,7 @@ class ScanResult:
         return decode.quarantine(self.lines)
 
 
-def decode_and_store(spark: SparkSession, sf_dir: str, job: str = "scan") -> ScanResult:
+def decode_and_store(spark: SparkSession, sf_dir: str, job: str = "scan", where: str = "true") -> ScanResult:
     """Decode the lines of ``sf_dir`` and store examples and quarantine under a new run folder.
 
     One write, partitioned by ``status`` ('ok' for examples, 'failed' for
@@ -65,7 +69,7 @@ def decode_and_store(spark: SparkSession, sf_dir: str, job: str = "scan") -> Sca
     folder = run_folder(spark, job)
     # Only the example and quarantine columns are stored; the per-position
     # diagnostics (missing marks, raw numbers, unknown tokens) stay lazy.
-    dec = decoded(spark, sf_dir).select(*STORED_COLUMNS).withColumn(
+    dec = decoded(spark, sf_dir, where=where).select(*STORED_COLUMNS).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("failed"))
     )
     stored = write_read(dec, f"{folder}/decoded", partition_by=["status"])

@@ -32,7 +32,7 @@ class SubmissionInputs:
         self.catalog = scan.catalog(spark, sf_dir)
         self.submissions = tables.submissions(spark, sf_dir)
         self.preds = preds if preds is not None else tables.submitted_preds(spark, sf_dir)
-        self.decoded = scan.decoded(spark, sf_dir, self.catalog)
+        self.decoded = scan.decoded(spark, sf_dir, self.catalog, "split = 'tst'")
         self.class_values = headers.class_values(self.catalog)
         self._test = None
 

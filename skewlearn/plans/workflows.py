@@ -50,8 +50,7 @@ def discretize_and_select(examples: DataFrame, k: int, keys: list[str] | None =
 
 
 def _contact(spark: SparkSession, sf_dir: str, job: str) -> DataFrame:
-    stored = scan.decode_and_store(spark, sf_dir, job)
-    return stored.examples.filter(F.col("dataset") == CONTACT)
+    return scan.decode_and_store(spark, sf_dir, job, f"dataset = '{CONTACT}'").examples
 
 
 def _examples(spark: SparkSession, sf_dir: str, job: str) -> DataFrame:
@@ -131,19 +130,25 @@ def _contact_reduced(spark: SparkSession, sf_dir: str, job: str, k: int) -> Data
     return discretize_and_select(_contact(spark, sf_dir, job), k).reduced
 
 
+def _store_with_report(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store ``rows`` by split, and beside them a ``report``: row count and first example of each split."""
+    stored = write_read(rows, f"{folder}/{name}", ["split"]).select("line_id", "split", "label", "bins")
+    first = F.min_by(F.struct("line_id", "label", "bins"), "line_id").alias("first_example")
+    stored.groupBy("split").agg(F.count("*").alias("n"), first).write.parquet(f"{folder}/report")
+    return stored
+
+
 def discretize_select(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whole job: contact examples discretized and cut to the ten best mRMR features; stored by split."""
     red = _contact_reduced(spark, sf_dir, "discretize_select", 10).select("line_id", "split", "label", "bins")
-    stored = write_read(red, f"{run_folder(spark, 'discretize_select')}/reduced", ["split"])
-    return stored.select("line_id", "split", "label", "bins")
+    return _store_with_report(red, run_folder(spark, "discretize_select"), "reduced")
 
 
 def discretize_select_rus(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whole job: as discretize_select, then undersample each split on its own; stored by split."""
     red = _contact_reduced(spark, sf_dir, "discretize_select_rus", 10).filter(F.col("label") >= 0)
-    rus = sampling.undersample(red, "line_id", ["split"]).select("line_id", "split", "label", "bins")
-    stored = write_read(rus, f"{run_folder(spark, 'discretize_select_rus')}/undersampled", ["split"])
-    return stored.select("line_id", "split", "label", "bins")
+    rus = sampling.undersample(red, "line_id", ["split"], one_class=True).select("line_id", "split", "label", "bins")
+    return _store_with_report(rus, run_folder(spark, "discretize_select_rus"), "undersampled")
 
 
 def stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -161,7 +166,8 @@ def stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("stage", "split", "n")
+    grid = spark.createDataFrame([(name, split) for name, _ in stages for split in ("tra", "tst")], "stage string, split string")
+    return grid.join(out, ["stage", "split"], "left").select("stage", "split", F.coalesce("n", F.lit(0)).alias("n"))
 
 
 # ---- models ----------------------------------------------------------------------------

@@ -59,16 +59,15 @@ class CommitLog:
 
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
         """All committed attempts as one table (one listing; uncommitted attempts pruned)."""
-        entries = self.entries()
-        if not entries:
+        if not path_exists(self.spark, self.log):
             return None
-        keys = [p.split("/data/", 1)[1] for p in entries.values()]
+        committed = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log).groupBy("batch").agg(F.min("attempt").alias("attempt"))
+        committed = committed.select(F.concat(F.lit("b"), "batch").alias("batch"), F.concat(F.lit("a"), "attempt").alias("attempt"))
         reader = self.spark.read.option("basePath", f"{self.root}/data")
         if schema is not None:
             reader = reader.schema(schema)
         data = reader.parquet(f"{self.root}/data")
-        tag = F.concat(F.lit("batch="), F.col("batch"), F.lit("/attempt="), F.col("attempt"))
-        return data.filter(tag.isin(keys)).drop("batch", "attempt")
+        return data.join(committed, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
 def latest_entry(log: CommitLog) -> str | None:

@@ -1,12 +1,12 @@
 """Incremental decoding: keep the example and quarantine tables current as lines arrive.
 
-``IncrementalScan`` processes the line table in batches of one loading day
-(``ingested_at``), oldest first. Each batch decodes its distinct lines once,
-drops line ids already stored by committed batches (a repeated delivery
-changes nothing), writes examples and quarantined lines into a new attempt
-folder and commits it. A run stopped at any point resumes after the last
-committed batch; the stored tables then equal a one-shot decode of all lines
-loaded so far.
+``IncrementalScan`` processes the lines that no committed batch has stored, in
+batches of one UTC loading day (``ingested_at``), oldest first. Each batch
+decodes its distinct lines once (a repeated delivery changes nothing), writes
+examples and quarantined lines into a new attempt folder and commits it. A run
+stopped at any point resumes after the last committed batch, and lines loaded
+later on a day already processed are picked up by the next run. The stored
+tables then equal a one-shot decode of all lines loaded so far.
 
 ``reencode_changed`` keeps examples following the current headers: the table
 is a manifest of per-dataset folders, and when a dataset's header gets a newer
@@ -16,6 +16,8 @@ keep their files untouched.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,7 @@ from skewlearn.session import job_dir
 from skewlearn.sources import decode, headers, tables
 from skewlearn.streaming.commits import CommitLog, path_exists, status_column
 
+EPOCH = dt.datetime(1970, 1, 1)
 EXAMPLE_COLUMNS = ["line_id", "dataset", "split", "label", "features"]
 
 
@@ -38,24 +41,27 @@ class IncrementalScan:
         self.catalog = catalog
 
     def pending_batches(self, lines: DataFrame) -> list[str]:
-        days = lines.select(F.date_format(F.to_date("ingested_at"), "yyyy-MM-dd").alias("d")).distinct().collect()
-        done = set(self.log.entries())
-        return sorted(r["d"] for r in days if r["d"] not in done)
+        """UTC loading days that still have lines to decode, as yyyy-MM-dd."""
+        new = self._new(lines.filter(~decode.skip_line(F.col("line"))).select("line_id", "ingested_at"))
+        days = new.select(F.expr("unix_micros(ingested_at) div 86400000000").alias("d")).distinct().collect()
+        return [(EPOCH + dt.timedelta(days=d)).strftime("%Y-%m-%d") for d in sorted(r["d"] for r in days)]
 
-    def _stored_ids(self) -> DataFrame | None:
+    def _new(self, lines: DataFrame) -> DataFrame:
+        """Lines whose ids no committed batch has stored."""
         stored = self.log.read()
-        return None if stored is None else stored.select("line_id")
+        return lines if stored is None else lines.join(stored.select("line_id"), "line_id", "left_anti")
 
     def run_batch(self, lines: DataFrame, day: str, commit: bool = True) -> str:
-        batch = lines.filter(F.date_format(F.to_date("ingested_at"), "yyyy-MM-dd") == day)
-        dec = decode.decode_lines(batch, self.catalog)
-        prior = self._stored_ids()
-        if prior is not None:
-            dec = dec.join(prior, "line_id", "left_anti")
-        path = self.log.new_attempt(day)
+        # Plain timestamp bounds reach the scan, where they skip files and row groups.
+        start = dt.datetime.strptime(day, "%Y-%m-%d").replace(tzinfo=dt.timezone.utc)
+        batch = lines.filter((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(start + dt.timedelta(days=1))))
+        dec = self._new(decode.decode_lines(batch, self.catalog))
+        # A day can have several batches, each of new lines only.
+        key = f"{day}.{uuid.uuid4().hex[:12]}"
+        path = self.log.new_attempt(key)
         dec.withColumn("status", status_column()).write.partitionBy("status").parquet(path)
         if commit:
-            self.log.commit(day, path)
+            self.log.commit(key, path)
         return path
 
     def run(self, lines: DataFrame, max_batches: int | None = None) -> int:
@@ -83,9 +89,14 @@ class IncrementalScan:
 
 
 def incremental_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Example table kept current batch by batch (resumes after the last committed batch)."""
+    """Example table kept current batch by batch (resumes after the last committed batch).
+
+    The stored tables belong to one set of header versions; a newer header starts new ones.
+    """
     catalog = headers.current_catalog(tables.header_files(spark, sf_dir))
-    scanner = IncrementalScan(spark, job_dir(spark, "incremental_scan", sf_dir), catalog)
+    versions = sorted(r[0] for r in catalog.select("header_id").distinct().collect())
+    tag = hashlib.sha1(repr(versions).encode()).hexdigest()[:12]
+    scanner = IncrementalScan(spark, f"{job_dir(spark, 'incremental_scan', sf_dir)}/{tag}", catalog)
     scanner.run(tables.data_lines(spark, sf_dir))
     return scanner.examples().select(*EXAMPLE_COLUMNS)
 

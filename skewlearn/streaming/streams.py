@@ -1,57 +1,45 @@
 """Structured Streaming jobs over arriving data lines and predictions.
 
-Sources are Parquet folders read as streams (``maxFilesPerTrigger`` bounds a
-micro-batch); every query keeps a checkpoint, so a restart resumes exactly
+Sources are Parquet tables or landing folders read as streams (one file per
+micro-batch by default); every query keeps a checkpoint, so a restart resumes
 where the last committed micro-batch ended.
 
-* ``scan_stream`` decodes lines as they arrive: exact copies of a line are
-  dropped by ``dropDuplicatesWithinWatermark`` on ``line_id`` (copies share
-  their ``ingested_at``), each line is decoded by the same stream-static
-  broadcast join as the batch decoder, and examples and quarantined lines go
-  to one exactly-once Parquet file sink partitioned by ``status``.
-* Running aggregates (daily class counts, hourly failure rates) use complete
-  output mode; each micro-batch publishes a full snapshot into a new folder
-  through ``foreachBatch``, and readers take the newest committed snapshot.
+* ``scan_stream`` decodes lines as they arrive. Each micro-batch skips line ids
+  that are already stored, so a line delivered again after any delay changes
+  nothing, and lines that arrive out of order are never dropped. It writes a new
+  attempt folder and commits it; a replayed micro-batch finds its commit.
+* Running aggregates add up the sums of each micro-batch's new lines.
 * The leaderboard keeps every distinct prediction row received so far (the
   conflict rule needs them all) and recomputes the ranking per micro-batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skewlearn.operators import discretize, models
+from skewlearn.plans import scan
 from skewlearn.plans import submissions as subs
 from skewlearn.session import fresh_dir
 from skewlearn.sources import decode, headers, tables
 from skewlearn.streaming.commits import CommitLog, latest_entry, status_column
 
-DEDUP_DELAY = "7 days"
 EXAMPLE_COLUMNS = ["line_id", "dataset", "split", "label", "features"]
 
 
-def line_stream(
-    spark: SparkSession, folder: str, pattern: str = "data_lines*.parquet", files_per_batch: int = 1
-) -> DataFrame:
-    """Data lines arriving as Parquet files named like ``pattern`` in ``folder``, declared schema."""
-    return (
-        spark.readStream.schema(tables.DATA_LINES)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
-
-
-def decoded_stream(lines: DataFrame, catalog: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Distinct, non-skipped lines of a stream decoded under ``catalog`` (with a ``status`` column)."""
-    distinct = (
-        lines.filter(~decode.skip_line(F.col("line")))
-        .withWatermark("ingested_at", delay)
-        .dropDuplicatesWithinWatermark(["line_id"])
-    )
-    dec = decode.decode_lines(distinct, catalog, deduplicate=False)
-    return dec.withColumn("status", status_column())
+def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+    """Rows of a table as they arrive: part files of ``{folder}/{name}.parquet``, or files in ``folder`` named like it."""
+    folder = folder.rstrip("/")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return reader.parquet(f"{folder}/{name}.parquet")
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def scan_stream(
@@ -61,205 +49,174 @@ def scan_stream(
     out: str,
     checkpoint: str,
     every: str | None = None,
+    then: Callable[[DataFrame, str], None] | None = None,
 ):
-    """Start the decoding stream over ``folder`` into the file sink ``out``; returns the running query.
+    """Start the decoding stream over ``folder`` into the table ``out``; returns the running query.
 
     By default the query processes what has arrived and stops (``availableNow``);
     with ``every`` (e.g. "5 minutes") it keeps running on that processing-time trigger.
+    ``then`` is called with each micro-batch's new decoded lines and its key,
+    before they are committed; after a stop it may be called again for the same key.
+    Read the table with ``stored_lines``.
     """
-    dec = decoded_stream(line_stream(spark, folder), catalog)
-    writer = (
-        dec.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("status")
-        .outputMode("append")
-    )
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(out)
+    log = CommitLog(spark, out)
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        key = f"{batch_id:012d}"
+        if key in log.entries():
+            return
+        dec = decode.decode_lines(batch, catalog)
+        stored = log.read()
+        if stored is not None:
+            dec = dec.join(stored.select("line_id"), "line_id", "left_anti")
+        path = log.new_attempt(key)
+        dec.withColumn("status", status_column()).write.parquet(path)
+        if then is not None:
+            then(spark.read.parquet(path), key)
+        log.commit(key, path)
 
-def _source(sf_dir: str) -> str:
-    return sf_dir.rstrip("/")
+    writer = table_stream(spark, folder, "data_lines", tables.DATA_LINES).writeStream
+    writer = writer.option("checkpointLocation", checkpoint).foreachBatch(store)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
 
 
-def _run_scan(spark: SparkSession, sf_dir: str, job: str) -> str:
-    root = fresh_dir(spark, job)
-    catalog = headers.current_catalog(tables.header_files(spark, sf_dir))
-    q = scan_stream(spark, _source(sf_dir), catalog, f"{root}/lines", f"{root}/_checkpoint/scan")
-    q.awaitTermination()
-    return f"{root}/lines"
+def stored_lines(spark: SparkSession, out: str) -> DataFrame | None:
+    """All committed lines of a decoding stream (``status`` ok or failed); None before the first."""
+    return CommitLog(spark, out).read()
 
 
-def stream_scan_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Example table produced by the decoding stream (exactly once across restarts)."""
-    out = _run_scan(spark, sf_dir, "stream_scan_lines")
-    return decode.examples(spark.read.parquet(out).filter(F.col("status") == "ok")).select(*EXAMPLE_COLUMNS)
+def _append(log: CommitLog, key: str, rows: DataFrame) -> None:
+    path = log.new_attempt(key)
+    rows.write.parquet(path)
+    log.commit(key, path)
 
 
-def publish_snapshots(df: DataFrame, root: str, checkpoint: str):
-    """Write a complete-mode aggregate as one committed snapshot folder per micro-batch."""
-    log = CommitLog(df.sparkSession, root)
+def _run_scan(spark: SparkSession, sf_dir: str, root: str, then: Callable[[DataFrame, str], None] | None = None) -> DataFrame | None:
+    catalog = headers.current_catalog(tables.header_files(spark, sf_dir))
+    scan_stream(spark, sf_dir, catalog, f"{root}/lines", f"{root}/_checkpoint", then=then).awaitTermination()
+    return stored_lines(spark, f"{root}/lines")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        key = f"{batch_id:012d}"
-        path = log.new_attempt(key)
-        batch.write.parquet(path)
-        log.commit(key, path)
 
-    return (
-        df.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
+def stream_scan_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Example table produced by the decoding stream (exactly once across restarts)."""
+    stored = _run_scan(spark, sf_dir, fresh_dir(spark, "stream_scan_lines"))
+    if stored is None:
+        return spark.createDataFrame([], "line_id bigint, dataset string, split string, label double, features array<double>")
+    return decode.examples(stored.filter(F.col("status") == "ok")).select(*EXAMPLE_COLUMNS)
 
 
-def newest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    path = latest_entry(CommitLog(spark, root))
-    return None if path is None else spark.read.parquet(path)
+def _utc(column: str, unit: int) -> F.Column:
+    """Whole units of ``unit`` seconds since 1970 in UTC, whatever the session's time zone."""
+    return F.expr(f"unix_micros({column}) div {unit * 1_000_000}L")
 
 
 def daily_class_counts(dec: DataFrame) -> DataFrame:
-    """Running count of distinct decoded lines per (produced_at day, dataset, label); no lateness cut-off."""
-    ok = dec.filter(F.col("status") == "ok")
-    return ok.groupBy(F.to_date("produced_at").alias("day"), "dataset", "label").agg(F.count("*").alias("n"))
+    """Decoded lines per (UTC day of production, dataset, label)."""
+    day = F.date_from_unix_date(_utc("produced_at", 86400).cast("int"))
+    return dec.filter(F.col("status") == "ok").groupBy(day.alias("day"), "dataset", "label").agg(F.count("*").alias("n"))
 
 
 def hourly_quarantine_rate(dec: DataFrame) -> DataFrame:
-    """Running non-skipped and failed line counts per (loading hour, dataset)."""
-    return dec.groupBy(F.date_trunc("hour", "ingested_at").alias("hour"), "dataset").agg(
+    """Non-skipped and failed lines per (UTC hour of loading, dataset)."""
+    hour = F.timestamp_seconds(_utc("ingested_at", 3600) * 3600)
+    return dec.groupBy(hour.alias("hour"), "dataset").agg(
         F.count("*").alias("n_lines"), F.count_if(F.col("status") == "failed").alias("n_failed")
     )
 
 
-def _aggregate_stream(spark: SparkSession, sf_dir: str, job: str, agg) -> DataFrame:
+def _summed_stream(spark: SparkSession, sf_dir: str, job: str, summarize: Callable[[DataFrame], DataFrame], keys: list[str]) -> DataFrame | None:
+    """Adds up what ``summarize`` counts in the new lines of each micro-batch."""
     root = fresh_dir(spark, job)
-    catalog = headers.current_catalog(tables.header_files(spark, sf_dir))
-    dec = decoded_stream(line_stream(spark, _source(sf_dir)), catalog)
-    q = publish_snapshots(agg(dec), f"{root}/snapshots", f"{root}/_checkpoint")
-    q.awaitTermination()
-    return newest_snapshot(spark, f"{root}/snapshots")
+    sums = CommitLog(spark, f"{root}/sums")
+    _run_scan(spark, sf_dir, root, lambda new, key: _append(sums, key, summarize(new)))
+    found = sums.read()
+    if found is None:
+        return None
+    return found.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in found.columns if c not in keys])
 
 
 def stream_daily_class_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per-day decoded example counts by dataset and label, late files counted in their own day."""
-    snap = _aggregate_stream(spark, sf_dir, "stream_daily_class_counts", daily_class_counts)
-    if snap is None:
+    found = _summed_stream(spark, sf_dir, "stream_daily_class_counts", daily_class_counts, ["day", "dataset", "label"])
+    if found is None:
         return spark.createDataFrame([], "day date, dataset string, label double, n bigint")
-    return snap.select("day", "dataset", "label", "n")
+    return found.select("day", "dataset", "label", "n")
 
 
 def stream_quarantine_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per loading hour and dataset: lines, failed lines and the failure rate."""
-    snap = _aggregate_stream(spark, sf_dir, "stream_quarantine_rate", hourly_quarantine_rate)
-    if snap is None:
+    found = _summed_stream(spark, sf_dir, "stream_quarantine_rate", hourly_quarantine_rate, ["hour", "dataset"])
+    if found is None:
         return spark.createDataFrame([], "hour timestamp, dataset string, n_lines bigint, n_failed bigint, fail_rate double")
-    return snap.select("hour", "dataset", "n_lines", "n_failed", (F.col("n_failed") / F.col("n_lines")).alias("fail_rate"))
+    return found.select("hour", "dataset", "n_lines", "n_failed", (F.col("n_failed") / F.col("n_lines")).alias("fail_rate"))
 
 
-def stream_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Team ranking updated as prediction rows stream in; equals the batch leaderboard at the end."""
-    root = fresh_dir(spark, "stream_leaderboard")
-    rows_log = CommitLog(spark, f"{root}/rows")
-    board_log = CommitLog(spark, f"{root}/board")
-    preds = (
-        spark.readStream.schema(tables.SUBMITTED_PREDS)
-        .option("pathGlobFilter", "submitted_preds*.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(sf_dir.rstrip("/"))
-    )
+def leaderboard_stream(spark: SparkSession, sf_dir: str, root: str):
+    """Start ranking the predictions that arrive in ``sf_dir``; a later call with the same ``root`` resumes."""
+    received, boards = CommitLog(spark, f"{root}/rows"), CommitLog(spark, f"{root}/board")
+    inputs = subs.SubmissionInputs(spark, sf_dir)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         key = f"{batch_id:012d}"
-        path = rows_log.new_attempt(key)
-        batch.distinct().write.parquet(path)
-        rows_log.commit(key, path)
-        received = rows_log.read()
-        si = subs.SubmissionInputs(spark, sf_dir, preds=received)
-        board = subs.rank_teams(subs.tpr_tnr_of(si), si.submissions)
-        bpath = board_log.new_attempt(key)
-        board.write.parquet(bpath)
-        board_log.commit(key, bpath)
-
-    q = (
-        preds.writeStream.option("checkpointLocation", f"{root}/_checkpoint")
-        .foreachBatch(update)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    latest = latest_entry(board_log)
+        _append(received, key, batch.distinct())
+        inputs.preds = received.read()
+        _append(boards, key, subs.rank_teams(subs.tpr_tnr_of(inputs), inputs.submissions))
+
+    preds = table_stream(spark, sf_dir, "submitted_preds", tables.SUBMITTED_PREDS)
+    writer = preds.writeStream.option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(update)
+    return writer.trigger(availableNow=True).start()
+
+
+def stream_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Team ranking updated as prediction rows stream in; equals the batch leaderboard at the end."""
+    root = fresh_dir(spark, "stream_leaderboard")
+    leaderboard_stream(spark, sf_dir, root).awaitTermination()
+    latest = latest_entry(CommitLog(spark, f"{root}/board"))
     if latest is None:
         return spark.createDataFrame([], "team string, submission_id bigint, tpr_tnr double, rank int")
     return spark.read.parquet(latest).select("team", "submission_id", "tpr_tnr", "rank")
 
 
+def _labelled(lines: DataFrame, split: str) -> DataFrame:
+    return lines.filter((F.col("split") == split) & (F.col("label") >= 0))
+
+
 def stream_score_lines(spark: SparkSession, sf_dir: str, dataset: str = "contact") -> DataFrame:
     """Score arriving test lines of ``dataset`` with a tree trained on the stored training examples."""
     root = fresh_dir(spark, "stream_score_lines")
-    hf = tables.header_files(spark, sf_dir)
-    catalog = headers.current_catalog(hf)
-    train = decode.examples(decode.decode_lines(tables.data_lines(spark, sf_dir), catalog)).filter(
-        (F.col("dataset") == dataset) & (F.col("split") == "tra") & (F.col("label") >= 0)
-    )
-    model = models.fit_tree(train, impurity="entropy", max_depth=10, max_bins=100)
-    dec = decoded_stream(line_stream(spark, _source(sf_dir)), catalog)
-    test = dec.filter(
-        (F.col("status") == "ok") & (F.col("dataset") == dataset) & (F.col("split") == "tst") & (F.col("label") >= 0)
-    )
-    scored = model.transform(models.with_vector(test)).select(
-        "line_id", "label", F.col("prediction").cast("double"), "ingested_at"
-    )
-    q = (
-        scored.writeStream.format("parquet")
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(f"{root}/predictions")
-    )
-    q.awaitTermination()
-    return spark.read.parquet(f"{root}/predictions").select("line_id", "label", "prediction")
+    train = scan.decode_and_store(spark, sf_dir, "stream_score_lines", f"dataset = '{dataset}' and split = 'tra'").examples
+    model = models.fit_tree(_labelled(train, "tra"), impurity="entropy", max_depth=10, max_bins=100)
+    scores = CommitLog(spark, f"{root}/predictions")
+
+    def score(new: DataFrame, key: str) -> None:
+        test = _labelled(new.filter((F.col("status") == "ok") & (F.col("dataset") == dataset)), "tst")
+        _append(scores, key, model.transform(models.with_vector(test)).select("line_id", "label", F.col("prediction").cast("double")))
+
+    _run_scan(spark, sf_dir, root, score)
+    found = scores.read()
+    return spark.createDataFrame([], "line_id bigint, label double, prediction double") if found is None else found
 
 
 def stream_mdlp_refresh(spark: SparkSession, sf_dir: str, min_new_rows: int = 1000) -> DataFrame:
     """Refit MDLP cuts whenever at least ``min_new_rows`` training examples arrived since the last fit.
 
-    The decoding stream appends examples; a ``foreachBatch`` step counts the
-    training rows received since the last published fit and, past the
-    threshold (or on the first batch), refits cuts on all examples so far and
-    publishes them as a new committed cut table. Returns the newest cuts.
+    Every published cut table holds the number of rows it was fitted on, so a
+    restart knows how many are new. Returns the newest cuts.
     """
     root = fresh_dir(spark, "stream_mdlp_refresh")
-    catalog = headers.current_catalog(tables.header_files(spark, sf_dir))
-    dec = decoded_stream(line_stream(spark, _source(sf_dir)), catalog)
-    rows_log = CommitLog(spark, f"{root}/examples")
-    cuts_log = CommitLog(spark, f"{root}/cuts")
-    state = {"fitted_rows": -1}
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        key = f"{batch_id:012d}"
-        path = rows_log.new_attempt(key)
-        decode.examples(batch.filter(F.col("status") == "ok")).write.parquet(path)
-        rows_log.commit(key, path)
-        seen = rows_log.read()
-        fit = seen.filter((F.col("split") == "tra") & (F.col("label") >= 0))
-        n = fit.count()
-        if state["fitted_rows"] < 0 or n - state["fitted_rows"] >= min_new_rows:
-            cuts = discretize.mdlp_cuts(fit, ["dataset"], 15).withColumn("fitted_rows", F.lit(n))
-            cpath = cuts_log.new_attempt(key)
-            cuts.write.parquet(cpath)
-            cuts_log.commit(key, cpath)
-            state["fitted_rows"] = n
-
-    q = (
-        dec.writeStream.option("checkpointLocation", f"{root}/_checkpoint")
-        .foreachBatch(update)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    latest = latest_entry(cuts_log)
+    rows, cuts = CommitLog(spark, f"{root}/examples"), CommitLog(spark, f"{root}/cuts")
+
+    def update(new: DataFrame, key: str) -> None:
+        _append(rows, key, decode.examples(new.filter(F.col("status") == "ok")))
+        fit = _labelled(rows.read(), "tra")
+        n, latest = fit.count(), latest_entry(cuts)
+        fitted = None if latest is None else spark.read.parquet(latest).agg(F.max("fitted_rows")).first()[0]
+        if fitted is None or n - fitted >= min_new_rows:
+            _append(cuts, key, discretize.mdlp_cuts(fit, ["dataset"], 15).withColumn("fitted_rows", F.lit(n)))
+
+    _run_scan(spark, sf_dir, root, update)
+    latest = latest_entry(cuts)
     if latest is None:
         return spark.createDataFrame([], "dataset string, feature int, cut_index int, cut double")
     return spark.read.parquet(latest).select("dataset", "feature", "cut_index", "cut")

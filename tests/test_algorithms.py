@@ -221,3 +221,20 @@ def test_mrmr_with_constant_features_matches_full_pairs(spark):
     pair = {(f, g): _mi(bins[:, f], bins[:, g]) for f in range(6) for g in range(f + 1, 6)}
     want = [(rk, f, round(sc, 9)) for rk, f, _, _, sc in selection.greedy_mrmr(rel, pair, 6)]
     assert got == want
+
+
+def test_mutual_information_of_billions_of_rows(spark):
+    from skewlearn.operators import selection
+
+    cells = spark.createDataFrame([(0, b, float(b), 4_000_000_000) for b in (0, 1)], "feature int, bin int, label double, n long")
+    assert selection._mi_from_cells(cells, ["feature"], "bin", "label").first()["mi"] == 1.0
+
+
+def test_samplers_keep_a_single_class_if_asked(spark):
+    from skewlearn.operators import sampling
+
+    rows = spark.createDataFrame([(i, 1.0) for i in range(5)], "id long, label double")
+    assert sampling.undersample(rows, "id").count() == 0
+    assert sampling.undersample(rows, "id", one_class=True).count() == 5
+    negative = rows.withColumn("label", rows.label * 0)
+    assert sampling.oversample(negative, "id", one_class=True).count() == 5

@@ -127,7 +127,7 @@ def test_stream_scan_exactly_once_across_restarts(spark):
         write_lines(os.path.join(landing, f"data_lines-{d}.parquet"), by_day[d])
     streams.scan_stream(spark, landing, cat, out, ck).awaitTermination()
     streams.scan_stream(spark, landing, cat, out, ck).awaitTermination()
-    stored = spark.read.parquet(out)
+    stored = streams.stored_lines(spark, out)
     got_ex = sorted(decode.examples(stored.filter(F.col("status") == "ok")).collect())
     got_q = sorted(decode.quarantine(stored.filter(F.col("status") == "failed")).select("line_id", "reason").collect())
     want_ex, want_q = one_shot(spark, folder)
@@ -152,3 +152,32 @@ def test_stream_results_equal_batch_results(spark, sf001):
     ).select("hour", "dataset", "n_lines", "n_failed", (F.col("n_failed") / F.col("n_lines")).alias("fail_rate"))
     assert rows(streams.stream_quarantine_rate(spark, sf001)) == rows(hourly)
     assert rows(streams.stream_scan_lines(spark, sf001)) == rows(scan_jobs.keel_scan(spark, sf001))
+
+
+def test_lines_out_of_order_and_late_copies(spark):
+    """Older lines that arrive last are stored, and a copy 40 days later changes nothing."""
+    folder = tempfile.mkdtemp(prefix="order-")
+    rows = made_up_lines()
+    late = [(3, 42, "3,b,p"), (200, 0, "4,a,n")]
+    write_tables(folder, rows + late)
+    landing = os.path.join(folder, "landing", "data_lines.parquet")  # a table stored as a folder of part files
+    os.makedirs(landing)
+    cat = headers.current_catalog(tables.header_files(spark, folder))
+    out, ck = os.path.join(folder, "out"), os.path.join(folder, "ck")
+    for name, part in (("a", [r for r in rows if r[1] == 2]), ("b", [r for r in rows if r[1] < 2]), ("c", late)):
+        write_lines(os.path.join(landing, f"part-{name}.parquet"), part)
+        streams.scan_stream(spark, os.path.dirname(landing), cat, out, ck).awaitTermination()
+    stored = streams.stored_lines(spark, out)
+    assert sorted(decode.examples(stored.filter(F.col("status") == "ok")).collect()) == one_shot(spark, folder)[0]
+
+
+def test_incremental_takes_later_lines_of_a_day_and_new_headers(spark):
+    folder = tempfile.mkdtemp(prefix="again-")
+    rows = made_up_lines()
+    write_tables(folder, rows[:15])
+    incremental.incremental_scan(spark, folder).count()
+    write_tables(folder, rows)
+    spark.catalog.clearCache()
+    assert sorted(incremental.incremental_scan(spark, folder).collect()) == one_shot(spark, folder)[0]
+    write_tables(folder, rows, HEADER_V1, extra_header=HEADER_V2)
+    assert sorted(incremental.incremental_scan(spark, folder).collect()) == one_shot(spark, folder)[0]
