@@ -109,9 +109,9 @@ def train(labelled: DataFrame, key: str = "doc_id") -> LanguageModel:
     """Learns from the columns ``text`` and ``lang``; rows with a null in either, or an empty text, teach nothing."""
     labelled = labelled.where("text != '' and lang is not null").select(F.col(key).alias("key"), "text", "lang")
     languages = sorted(r[0] for r in labelled.select("lang").distinct().collect())
-    counts = labelled.select("text").mapInArrow(_count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = labelled.select("text").mapInArrow(_count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(1 << BITS)
-    frequency[counts["bucket"]] = counts["n"]
+    frequency[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
     idf = np.log((1 + labelled.count()) / (1 + frequency)) + 1
     sample = samples.by_class(labelled, "lang", "key", {x: SAMPLE // len(languages) for x in languages})
     return samples.fit(sample.select("text", "lang"), lambda rows: _learn(rows, languages, idf))

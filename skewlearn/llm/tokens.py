@@ -45,10 +45,10 @@ def encode_column(
     is an id to put behind every text.
     """
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
-    kind = "<u2" if short and encoder(vocabulary).vocab_size <= 1 << 16 else "<u4"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = encoder(shared.value)
+        kind = "<u2" if short and pairs.vocab_size <= 1 << 16 else "<u4"
         for batch in batches:
             texts = batch.column(len(keep))
             for lo, hi in textarrays.batches(texts, 4 << 20):
