@@ -26,7 +26,8 @@ def fit(sample: DataFrame, learn: Callable[[pa.Table], object]) -> object:
 
     def run(batches):
         found = list(batches)
-        model = learn(pa.Table.from_batches(found) if found else empty)
+        # Shuffled rows come in any order; sorting makes a repeated task learn the same model.
+        model = learn(pa.Table.from_batches(found).sort_by("text") if found else empty)
         yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
 
     rows = sample.repartition(1).mapInArrow(run, "model binary").collect()
