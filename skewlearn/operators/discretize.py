@@ -295,10 +295,12 @@ def mdlp_cuts(
     n_classes: int | None = None,
     prune: bool = True,
     window_limit: int = WINDOW_LIMIT,
+    skip_features: DataFrame | None = None,
 ) -> DataFrame:
     """Exact MDLP cuts of every feature of ``examples`` (columns keys..., label, features).
 
-    Rows with a negative label are ignored. Returns (keys..., feature, cut_index, cut).
+    Rows with a negative label are ignored. The features listed in
+    ``skip_features`` (keys..., feature) get no cuts. Returns (keys..., feature, cut_index, cut).
     """
     keys = list(keys or [])
     fit = examples.filter(F.col("label") >= 0)
@@ -306,6 +308,9 @@ def mdlp_cuts(
         top = fit.agg(F.max("label")).first()[0]
         n_classes = int(top) + 1 if top is not None else 1
     long = fit.select(*keys, "label", F.posexplode("features").alias("feature", "value"))
+    if skip_features is not None:
+        # At most one row per declared attribute.
+        long = long.join(F.broadcast(skip_features), [*keys, "feature"], "left_anti")
     return fit_cuts(value_class_counts(long, keys, n_classes), keys, n_classes, max_bins, prune, window_limit)
 
 

@@ -31,6 +31,16 @@ def with_vector(df: DataFrame, array_col: str = "features") -> DataFrame:
     return df.withColumn(VECTOR, array_to_vector(F.col(array_col).cast("array<double>")))
 
 
+def with_class_count(df: DataFrame, n_classes: int) -> DataFrame:
+    """Marks ``label`` as having the declared number of classes.
+
+    Learners then need no pass over the labels to count them, and a class that
+    has no training row is still part of the model.
+    """
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, n_classes)}}
+    return df.withMetadata("label", nominal)
+
+
 def tree_learner(impurity: str = "entropy", max_depth: int = 10, max_bins: int = 100, seed: int = SEED):
     return DecisionTreeClassifier(
         featuresCol=VECTOR, labelCol="label", impurity=impurity, maxDepth=max_depth,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skewlearn.plans.store import run_folder, write_read
 from skewlearn.session import cut_lineage
-from skewlearn.sources import decode, headers, tables
+from skewlearn.sources import decode, headers, tables, text_files
 
 
 def catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,6 +50,7 @@ class ScanResult:
 
     lines: DataFrame
     folder: str
+    catalog: DataFrame
 
     @property
     def examples(self) -> DataFrame:
@@ -66,14 +67,32 @@ def decode_and_store(spark: SparkSession, sf_dir: str, job: str = "scan", where:
     One write, partitioned by ``status`` ('ok' for examples, 'failed' for
     quarantined lines), so the decode runs once for both tables.
     """
-    folder = run_folder(spark, job)
+    current = catalog(spark, sf_dir)
+    return _store(decoded(spark, sf_dir, current, where), current, run_folder(spark, job))
+
+
+def _store(lines: DataFrame, current: DataFrame, folder: str) -> ScanResult:
     # Only the example and quarantine columns are stored; the per-position
     # diagnostics (missing marks, raw numbers, unknown tokens) stay lazy.
-    dec = decoded(spark, sf_dir, where=where).select(*STORED_COLUMNS).withColumn(
+    dec = lines.select(*STORED_COLUMNS).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("failed"))
     )
     stored = write_read(dec, f"{folder}/decoded", partition_by=["status"])
-    return ScanResult(stored, folder)
+    return ScanResult(stored, folder, current)
+
+
+def scan_text_files(
+    spark: SparkSession, header_paths: dict[str, str], data_paths: list[tuple[str, str, str]]
+) -> DataFrame:
+    """Examples (dataset, split, label, features) from plain header and data text files.
+
+    ``header_paths`` names one header file per dataset, ``data_paths`` lists
+    (dataset, split, path). Equal lines each give an example. Rejected lines
+    are stored beside the examples with their file and reason.
+    """
+    current = cut_lineage(text_files.read_catalog(spark, header_paths))
+    lines = decode.decode_lines(text_files.read_lines(spark, data_paths), current, deduplicate=False)
+    return _store(lines, current, run_folder(spark, "scan_text_files")).examples.drop("line_id")
 
 
 def attribute_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:

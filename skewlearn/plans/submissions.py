@@ -184,6 +184,20 @@ def leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rank_teams(_tpr_tnr(si), si.submissions)
 
 
+def submission_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every two-class submission in its team's upload order, with its recall product and the best so far."""
+    si = SubmissionInputs(spark, sf_dir)
+    rows = _tpr_tnr(si).join(si.submissions.select("submission_id", "team", "dataset", "submitted_at"), "submission_id")
+    uploads = Window.partitionBy("team", "dataset").orderBy("submitted_at", "submission_id")
+    so_far = uploads.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.select(
+        "submission_id", "team", "dataset",
+        F.row_number().over(uploads).alias("upload"),
+        "submitted_at", "tpr_tnr",
+        F.max("tpr_tnr").over(so_far).alias("best_so_far"),
+    )
+
+
 def recall_by_file(spark: SparkSession, sf_dir: str, dataset: str = "contact") -> DataFrame:
     """Per contact submission and test file: label-1 pairs, hits and the file's minority recall."""
     si = SubmissionInputs(spark, sf_dir)
@@ -285,6 +299,15 @@ best as (
 select team, submission_id, tpr_tnr, cast(rank() over (order by tpr_tnr desc) as integer) as rank from best
 """
 
+SUBMISSION_HISTORY_SQL = f"""
+with scored as ({TPR_TNR_SQL})
+select submission_id, team, dataset,
+       cast(row_number() over uploads as integer) as upload, submitted_at, tpr_tnr,
+       max(tpr_tnr) over (uploads rows between unbounded preceding and current row) as best_so_far
+from scored join submissions using (submission_id)
+window uploads as (partition by team, dataset order by submitted_at, submission_id)
+"""
+
 RECALL_BY_FILE_SQL = f"""
 with {_KEPT_PAIRS_CTE},
 files as (select distinct line_id, file_name from data_lines)

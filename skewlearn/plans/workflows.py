@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from skewlearn.operators import discretize, metrics, models, sampling, selection
 from skewlearn.plans import scan
 from skewlearn.plans.store import run_folder, write_read
+from skewlearn.sources import headers
 
 KEYS = ["dataset"]
 CONTACT = "contact"
@@ -50,7 +51,14 @@ def discretize_and_select(examples: DataFrame, k: int, keys: list[str] | None =
 
 
 def _contact(spark: SparkSession, sf_dir: str, job: str) -> DataFrame:
-    return scan.decode_and_store(spark, sf_dir, job, f"dataset = '{CONTACT}'").examples
+    """Contact examples, whose labels carry the class count of the header."""
+    found = scan.decode_and_store(spark, sf_dir, job, f"dataset = '{CONTACT}'")
+    return models.with_class_count(found.examples, class_counts(found.catalog).get(CONTACT, 0))
+
+
+def class_counts(catalog: DataFrame) -> dict[str, int]:
+    """Declared classes by dataset."""
+    return {r["dataset"]: r["n_classes"] for r in headers.dataset_shape(catalog).collect()}
 
 
 def _examples(spark: SparkSession, sf_dir: str, job: str) -> DataFrame:

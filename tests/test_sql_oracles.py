@@ -83,6 +83,7 @@ def test_scan_matches_sql(spark, sf01, con, job, sql):
         (submissions.roc_auc, submissions.ROC_AUC_SQL),
         (submissions.leaderboard, submissions.LEADERBOARD_SQL),
         (submissions.recall_by_file, submissions.RECALL_BY_FILE_SQL),
+        (submissions.submission_history, submissions.SUBMISSION_HISTORY_SQL),
         (submissions.submission_coverage, submissions.SUBMISSION_COVERAGE_SQL),
         (workflows.undersample, workflows.UNDERSAMPLE_SQL),
         (workflows.oversample, workflows.OVERSAMPLE_SQL),
