@@ -11,15 +11,16 @@ to 12 decimals, ties to the lower index) until k features are chosen.
 
 Plan: relevance is one grouped count per (keys, feature, bin, label). The
 redundancy terms come from one pass that counts every feature pair's joint
-bins: each partition folds its rows into per-pair histograms with NumPy
-(Arrow batches, no per-row Python) and emits only non-empty cells, which Spark
-sums with a partial aggregation. The greedy loop then runs on the resulting
+bins: each task adds its rows, a chunk at a time, to one set of per-pair
+histograms and emits their non-empty cells once, so memory and output depend
+on the number of features and bins, not on rows. Spark sums the cells. The greedy loop then runs on the resulting
 pair table, whose size is bounded by width^2 per group, not by rows.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 SCORE_DECIMALS = 12
 
@@ -59,68 +61,63 @@ def mutual_information(binned: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _pair_cells_fn(key_names: list[str]):
-    """Per-partition joint bin counts of every feature pair, from Arrow batches.
-
-    Rows of a group are buffered as a dense (rows x width) bin matrix taken
-    straight from the Arrow list column; every ``FLUSH_ROWS`` rows the matrix
-    is folded into per-pair histograms with one ``bincount`` per feature.
-    Only non-empty cells are emitted.
-    """
-
-    def emit(gkey, mat, out):
-        n, d = mat.shape
-        if d < 2 or n == 0:
-            return
-        b = int(mat.max()) + 1
-        for f in range(d - 1):
-            others = mat[:, f + 1 :]
-            width = others.shape[1]
-            codes = mat[:, f : f + 1] * b + others + (np.arange(width) * b * b)[None, :]
-            counts = np.bincount(codes.ravel(), minlength=width * b * b).reshape(width, b, b)
-            gi, bf, bg = np.nonzero(counts)
-            cols = {k: pa.array([gkey[i]] * len(gi)) for i, k in enumerate(key_names)}
-            cols.update(
-                f=pa.array(np.full(len(gi), f, dtype=np.int32)),
-                g=pa.array((gi + f + 1).astype(np.int32)),
-                bf=pa.array(bf.astype(np.int32)),
-                bg=pa.array(bg.astype(np.int32)),
-                n=pa.array(counts[gi, bf, bg].astype(np.int64)),
-            )
-            out.append(pa.RecordBatch.from_pydict(cols))
-
-    def count_pairs(batches):
-        buffers: dict[tuple, list] = {}
-        sizes: dict[tuple, int] = {}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            lists = batch.column(batch.schema.get_field_index("bins"))
-            keys = [batch.column(batch.schema.get_field_index(k)).to_pylist() for k in key_names]
-            tags = list(zip(*keys)) if key_names else [()] * batch.num_rows
-            for gkey in set(tags):
-                idx = [i for i, t in enumerate(tags) if t == gkey]
-                part = lists.take(pa.array(idx))
-                width = len(part[0]) if len(part) else 0
-                mat = part.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(len(idx), width)
-                buffers.setdefault(gkey, []).append(mat)
-                sizes[gkey] = sizes.get(gkey, 0) + len(idx)
-                if sizes[gkey] >= FLUSH_ROWS:
-                    out: list = []
-                    emit(gkey, np.vstack(buffers.pop(gkey)), out)
-                    sizes[gkey] = 0
-                    yield from out
-        for gkey, mats in buffers.items():
-            out = []
-            emit(gkey, np.vstack(mats), out)
-            yield from out
+#: Rows whose bins are counted at once.
+CHUNK_ROWS = 8192
+
+
+class _JointCounts:
+    """Joint bin counts of every feature pair f < g of one group; their size depends on width and bins only."""
+
+    def __init__(self, width: int):
+        self.width, self.bins = width, 1
+        self.counts = [np.zeros((width - f - 1, 1, 1), np.int64) for f in range(width - 1)]
+
+    def add(self, rows: np.ndarray) -> None:
+        """Counts a chunk of rows (rows x width)."""
+        more = int(rows.max(initial=0)) + 1 - self.bins
+        if more > 0:
+            self.bins += more
+            self.counts = [np.pad(c, ((0, 0), (0, more), (0, more))) for c in self.counts]
+        b = self.bins
+        for f, counts in enumerate(self.counts):
+            codes = rows[:, f : f + 1] * b + rows[:, f + 1 :] + np.arange(len(counts)) * b * b
+            counts += np.bincount(codes.ravel(), minlength=counts.size).reshape(counts.shape)
+
+
+def _groups(batch: pa.RecordBatch, key_names: list[str]) -> Iterator[tuple[tuple, np.ndarray]]:
+    """The key values of each group in a batch, nulls included, and its row numbers."""
+    codes = np.zeros(batch.num_rows, np.int64)
+    for k in key_names:
+        own = batch.column(k).dictionary_encode(null_encoding="encode")
+        codes = codes * len(own.dictionary) + own.indices.to_numpy()
+    _, first, group = np.unique(codes, return_index=True, return_inverse=True)
+    for i, row in enumerate(first.tolist()):
+        yield tuple(batch.column(k)[row].as_py() for k in key_names), np.flatnonzero(group == i)
+
+
+def _pair_cells_fn(schema: pa.Schema, key_names: list[str]):
+    """Counts a whole partition into one set of histograms per group, then emits the non-empty cells."""
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[tuple, _JointCounts] = {}
+        for whole in batches:
+            for lo in range(0, whole.num_rows, CHUNK_ROWS):
+                batch = whole.slice(lo, CHUNK_ROWS)
+                for group, rows in _groups(batch, key_names):
+                    lists = batch.column("bins").take(pa.array(rows))
+                    bins = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(len(rows), -1)
+                    if bins.shape[1] > 1:
+                        found.setdefault(group, _JointCounts(bins.shape[1])).add(bins)
+        for group, joint in found.items():
+            for f, counts in enumerate(joint.counts):
+                g, bf, bg = np.nonzero(counts)
+                keys = [pa.array([value] * len(g), schema.field(k).type) for k, value in zip(key_names, group, strict=True)]
+                cells = [np.full(len(g), f, np.int32), (g + f + 1).astype(np.int32), bf.astype(np.int32), bg.astype(np.int32), counts[g, bf, bg]]
+                yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, cells)], schema=schema)
 
     return count_pairs
 
 
-FLUSH_ROWS = 200_000
-
-
 def pair_cell_counts(binned: DataFrame, keys: list[str]) -> DataFrame:
     """Joint bin counts (keys..., f, g, bf, bg, n) for every feature pair f < g with n > 0."""
     key_fields = [binned.schema[k] for k in keys]
@@ -134,7 +131,7 @@ def pair_cell_counts(binned: DataFrame, keys: list[str]) -> DataFrame:
             T.StructField("n", T.LongType()),
         ]
     )
-    partial = binned.select(*keys, "bins").mapInArrow(_pair_cells_fn(keys), schema)
+    partial = binned.select(*keys, "bins").mapInArrow(_pair_cells_fn(to_arrow_schema(schema), keys), schema)
     return partial.groupBy(*keys, "f", "g", "bf", "bg").agg(F.sum("n").alias("n"))
 
 

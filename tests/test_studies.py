@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from skewlearn.operators import discretize, models
+from skewlearn.operators import discretize, models, selection
 from skewlearn.plans import scan, studies, workflows
 
 
@@ -95,3 +97,13 @@ def test_nominal_features_keep_their_values(spark, sf001):
 def test_importances_cover_all_features(spark, sf001, job):
     found = job(spark, sf001).collect()
     assert len(found) == 171 and sum(r.importance for r in found) == pytest.approx(1.0, abs=1e-6)
+
+
+def test_pair_counts_of_several_chunks_equal_plain_counts(spark, monkeypatch):
+    """Few rows a chunk, groups of different widths with a null key, and bins that grow on the way."""
+    monkeypatch.setattr(selection, "CHUNK_ROWS", 7)
+    rows = [(None if i % 3 else "x", [i // 9, i % 4, i % 2][: 3 if i % 3 else 2]) for i in range(60)]
+    binned = spark.createDataFrame(rows, "k string, bins array<int>").coalesce(2)
+    found = {(r.k, r.f, r.g, r.bf, r.bg): r.n for r in selection.pair_cell_counts(binned, ["k"]).collect()}
+    pairs = ((k, f, g, b[f], b[g]) for k, b in rows for g in range(len(b)) for f in range(g))
+    assert found == Counter(pairs)
