@@ -20,15 +20,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skewlearn.llm import textarrays
 from skewlearn.llm.components import connected, label, whole_groups
 
 BANDS, ROWS = 32, 4
-#: Most classes compared in one group; larger ones are split.
-BLOCK = 1024
+#: Most classes compared in one group, and about the most shingles they hold; larger groups are split.
+BLOCK, SHINGLES = 1024, 4_000_000
 #: Classes that every block of a split cluster gets, to join the blocks.
 SHARED = 8
 ESTIMATE = 0.6
@@ -124,6 +124,11 @@ def _same(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
         yield _links(rows, np.arange(len(rows)), root)
 
 
+def _blocks(shingles: Column) -> Column:
+    """Into how many blocks a group has to be split, by its classes and by the size of their sets."""
+    return F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum(shingles) / SHINGLES))
+
+
 def _blocked(rows: DataFrame, group: str, fields: list[str]) -> DataFrame:
     return rows.select(group, "block", *fields).repartition(group, "block").sortWithinPartitions(group, "block")
 
@@ -133,8 +138,9 @@ def near_duplicates(documents: DataFrame, folder: str, key: str = "doc_id", word
 
     Words are runs of anything but ASCII white space, with A-Z taken as a-z. A
     text of fewer than ``words`` words is one shingle. A null, empty or blank
-    text has no shingles and stays alone. Repeated rows are one component;
-    further columns are ignored; no rows give no rows. ``folder`` takes the
+    text has no shingles and stays alone. Repeated rows are one component.
+    A row without a key is only linked with others of the same shingles. Further
+    columns are ignored; no rows give no rows. ``folder`` takes the
     tables that the job writes between its steps.
 
     Returns a row for each document: ``key``, ``n_shingles``, ``component_id``
@@ -146,7 +152,7 @@ def near_duplicates(documents: DataFrame, folder: str, key: str = "doc_id", word
     schema = f"doc {kind}, n_shingles long, set_key binary, bands array<long>, sketch binary"
     rows.mapInArrow(lambda b: _sign(b, words), schema).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
-    classes = signed.where("set_key is not null").groupBy("set_key").agg(F.min("doc").alias("doc"))
+    classes = signed.where("set_key is not null").groupBy("set_key").agg(F.min("doc").alias("doc"), F.max("n_shingles").alias("n"))
     first = signed.join(classes, ["set_key", "doc"], "left_semi").dropDuplicates(["set_key"])
 
     placed = first.select("set_key", F.explode("bands").alias("bucket"))
@@ -159,38 +165,50 @@ def near_duplicates(documents: DataFrame, folder: str, key: str = "doc_id", word
 
     # The full sets of all that belong to a cluster, from one document of each class.
     clusters = clusters.union(clusters.select("root", "root").distinct()).toDF("set_key", "cluster")
-    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    wanted = clusters.join(sizes, "cluster").join(classes, "set_key")
+    clusters = clusters.join(classes, "set_key")
+    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), _blocks(F.col("n")).alias("parts"))
+    wanted = clusters.drop("n").join(sizes, "cluster")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["cluster", "size", "parts", "set_key"]
+        seen = {None}  # repeated rows give their set once
         for batch in batches:
             for lo, hi in textarrays.batches(batch.column("text"), 4 << 20):
                 part = batch.slice(lo, hi - lo)
-                sets = list(_sets(part.column("text"), words))
-                right = np.array([_set_key(x) == k for x, k in zip(sets, part.column("set_key").to_pylist(), strict=True)], bool)
-                columns = [*part.select(["cluster", "size", "set_key"]).columns, pa.array([x.tobytes() for x in sets], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["cluster", "size", "set_key", "shingles"]).filter(pa.array(right))
-
-    sets = rows.join(wanted, "doc").select("cluster", "size", "set_key", "text")
-    sets.mapInArrow(full, "cluster binary, size long, set_key binary, shingles binary").write.parquet(f"{folder}/sets")
+                sets, new = list(_sets(part.column("text"), words)), np.zeros(hi - lo, bool)
+                for i, key in enumerate(part.column("set_key").to_pylist()):
+                    new[i] = key not in seen and _set_key(sets[i]) == key
+                    if new[i]:
+                        seen.add(key)
+                columns = [*part.select(names).columns, pa.array([x.tobytes() for x in sets], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=[*names, "shingles"]).filter(pa.array(new))
+
+    sets = rows.join(wanted, "doc").select("cluster", "size", "parts", "set_key", "text")
+    sets.mapInArrow(full, "cluster binary, size long, parts long, set_key binary, shingles binary").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    def compared(shared: DataFrame) -> DataFrame:
-        """Links within all blocks, when every block of a cluster also gets the ``shared`` rows."""
-        copies = shared.withColumn("block", F.explode(F.sequence(F.lit(0), F.ceil(F.col("size") / BLOCK) - 1)))
-        own = sets.withColumn("block", F.pmod(F.xxhash64("set_key"), F.ceil(F.col("size") / BLOCK)))
-        every = _blocked(own.unionByName(copies), "cluster", ["set_key", "shingles"])
+    def compared(own: DataFrame, shared: DataFrame) -> DataFrame:
+        """Links within all blocks of a cluster, each of which also meets the ``shared`` rows, in so many ``chunks``."""
+        parts, chunks = F.col("parts"), F.col("chunks")
+        block, chunk = F.pmod(F.xxhash64("set_key"), parts), F.pmod(F.xxhash64("set_key", F.lit(2)), chunks)
+        own = own.withColumn("block", F.explode(F.transform(F.sequence(F.lit(0), chunks - 1), lambda c: block * chunks + c)))
+        shared = shared.withColumn("block", F.explode(F.transform(F.sequence(F.lit(0), parts - 1), lambda b: b * chunks + chunk)))
+        every = _blocked(own.unionByName(shared), "cluster", ["set_key", "shingles"])
         return every.mapInArrow(lambda b: _same(b, percent), "a binary, b binary")
 
-    split = sets.where(F.col("size") > BLOCK)
-    roots = connected(compared(split.where(F.pmod(F.xxhash64("set_key", F.lit(1)), F.col("size")) < SHARED)), f"{folder}/roots")
+    once = sets.withColumn("chunks", F.lit(1).cast("long"))
+    few = F.pmod(F.xxhash64("set_key", F.lit(1)), F.col("size")) < SHARED
+    roots = connected(compared(once, once.where((F.col("parts") > 1) & few)), f"{folder}/roots")
     # In a split cluster, all outside the largest component still have to meet every block.
+    split = sets.where("parts > 1")
     named = split.select("cluster", "set_key").join(roots, F.col("set_key") == F.col("node"), "left")
     named = named.select("cluster", "set_key", F.coalesce("root", "set_key").alias("root"))
     largest = named.groupBy("cluster", "root").count().groupBy("cluster").agg(F.max_by("root", "count").alias("largest"))
     outside = named.join(largest, "cluster").where("root != largest").select("set_key")
     if not outside.isEmpty():
-        more = compared(split.join(outside, "set_key", "left_semi"))
+        outside = split.join(outside, "set_key", "left_semi")
+        chunks = outside.groupBy("cluster").agg(_blocks(F.octet_length("shingles") / 8).alias("chunks"))
+        more = compared(split.join(chunks, "cluster"), outside.join(chunks, "cluster"))
         roots = connected(more.union(roots.select("node", "root")), f"{folder}/all-roots")
 
     signed = signed.select("doc", "n_shingles", "set_key").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")

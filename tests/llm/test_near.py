@@ -32,9 +32,10 @@ def expected(rows, words, percent):
     return sorted((doc, len(sets[i]), least[find(i)]) for i, (doc, _) in enumerate(rows))
 
 
-@pytest.mark.parametrize("block", [1024, 16])
-def test_components_equal_brute_force(spark, tmp_path, monkeypatch, block):
+@pytest.mark.parametrize(("block", "shingles"), [(1024, 4_000_000), (16, 4_000_000), (1024, 1500)])
+def test_components_equal_brute_force(spark, tmp_path, monkeypatch, block, shingles):
     monkeypatch.setattr(near, "BLOCK", block)
+    monkeypatch.setattr(near, "SHINGLES", shingles)
     pick = random.Random(3)
     word = lambda: pick.choice("abcdefgh") + pick.choice("xyz") + str(pick.randint(0, 60))
     texts = [None, "", " \n", "one", "ONE", "one two", "one two", "Ünï ünï cödé x y z", "w " * 5000]
@@ -48,6 +49,9 @@ def test_components_equal_brute_force(spark, tmp_path, monkeypatch, block):
             texts.append(" ".join(text))
     shared = " ".join(word() for _ in range(60))
     texts += [" ".join(word() for _ in range(40)) + " " + shared for _ in range(40)]
+    # Nearly alike, but not enough: one cluster of which no two are linked.
+    form = " ".join(word() for _ in range(88))
+    texts += [form + " " + " ".join(word() for _ in range(12)) for _ in range(50)]
     rows = list(enumerate(texts, 100))
     pick.shuffle(rows)
     documents = spark.createDataFrame([(*r, b"mine") for r in rows], "doc_id long, text string, set_key binary")
