@@ -20,7 +20,7 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in random order in 40 shards whose row counts differ by one at most."""
     documents = read(spark, folder, "documents").select("doc_id", "text")
-    sharded = sharding.shuffle_into_shards(documents, "doc_id", 40, fresh_dir(spark, "shards"))
+    sharded = sharding.shuffle_into_shards(documents, 40, fresh_dir(spark, "shards"))
     text = F.coalesce("text", F.lit(""))
     return sharded.select(
         "doc_id",

@@ -16,14 +16,15 @@ OUTPUT = ("shard", "slot")
 
 
 def shuffle_into_shards(
-    records: DataFrame, key: str, shards: int, folder: str, seed: int = 0, bucket_bytes: int = 32 << 20, text: str = "text"
+    records: DataFrame, shards: int, folder: str, seed: int = 0, bucket_bytes: int = 32 << 20, text: str = "text"
 ) -> DataFrame:
     """Writes ``records`` to ``folder`` in random order, dealt into ``shards`` of equal row count.
 
     Adds ``shard`` (from 0; row counts differ by one at most) and ``slot`` (the
     place in the shard, gapless from 0); input columns of these names are
-    replaced. ``key`` decides a record's bucket; rows that repeat a key, or have
-    none, share one. ``text`` is the column that makes up most of a record, of
+    replaced. A hash of the whole record decides its bucket, so records that share
+    an id or a text, or have none, are spread, and only those equal in every
+    column meet. ``text`` is the column that makes up most of a record, of
     which ``bucket_bytes`` go to a bucket on average. Nulls, empty texts and
     repeated rows are kept as they are; no rows give an empty table. All columns
     must be of types that can be sorted.
@@ -32,7 +33,7 @@ def shuffle_into_shards(
     records = records.select([c for c in records.columns if c.lower() not in OUTPUT])
     rows, size = records.agg(F.count(F.lit(1)), F.sum(F.octet_length(text) + 64)).first()
     buckets = max(1, -(-(size or 0) // bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *records.columns), F.lit(buckets))
 
     behind = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
@@ -41,7 +42,7 @@ def shuffle_into_shards(
         .select("bucket", F.coalesce(F.sum("n").over(behind), F.lit(0)).alias("start"))
     )
     # Records meet in any order; sorting by a hash first makes the shuffle repeatable.
-    row = F.struct(F.xxhash64(F.lit(seed), *records.columns).alias("order"), F.struct(*records.columns).alias("record"))
+    row = F.struct(F.xxhash64(F.lit(seed + 1), *records.columns).alias("order"), F.struct(*records.columns).alias("record"))
     shuffled = (
         records.select(bucket.alias("bucket"), row.alias("row"))
         .groupBy("bucket")

@@ -26,7 +26,7 @@ def documents(spark, texts=TEXTS):
 @pytest.mark.parametrize("count", [0, 13])
 def test_shards_hold_all_rows_evenly(spark, tmp_path, count):
     rows = documents(spark).limit(count)
-    out = sharding.shuffle_into_shards(rows, "doc_id", 4, str(tmp_path / "a"), bucket_bytes=2000)
+    out = sharding.shuffle_into_shards(rows, 4, str(tmp_path / "a"), bucket_bytes=2000)
     found = out.collect()
     assert Counter((r.doc_id, r.text) for r in found) == Counter((r.doc_id, r.text) for r in rows.collect())
     slots = defaultdict(list)
@@ -40,12 +40,25 @@ def test_shuffle_repeats_with_its_seed_and_moves_rows(spark, tmp_path):
     rows = spark.range(2000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
     orders = []
     for name, seed in (("a", 1), ("b", 1), ("c", 2)):
-        out = sharding.shuffle_into_shards(rows, "doc_id", 2, str(tmp_path / name), seed=seed, bucket_bytes=20_000)
+        out = sharding.shuffle_into_shards(rows, 2, str(tmp_path / name), seed=seed, bucket_bytes=20_000)
         orders.append([r.doc_id for r in out.orderBy("shard", "slot").collect()])
     assert orders[0] == orders[1] != orders[2]
     assert abs(np.corrcoef(orders[0], range(2000))[0, 1]) < 0.1
 
 
+def test_rows_of_one_id_spread_over_buckets(spark, tmp_path):
+    rows = spark.range(3000).select(F.lit(None).cast("long").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        out = sharding.shuffle_into_shards(rows, 3, str(tmp_path / "a"), bucket_bytes=10_000)
+    finally:
+        spark.conf.unset(merging)
+    assert sorted(out.groupBy("shard").count().collect()) == [(0, 1000), (1, 1000), (2, 1000)]
+    # A single bucket would fill a single file.
+    assert len(out.inputFiles()) > 1
+
+
 @pytest.mark.parametrize("file", [tokens.BYTE_LEVEL, tokens.WORD_LEVEL])
 def test_ids_equal_the_public_library(file):
     text = tokens.definition(file)
