@@ -8,30 +8,46 @@ never repeats an earlier one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skewlearn.llm import language, near, packing, tokens, toxicity
 from skewlearn.session import fresh_dir
 
 
+JUDGED = "judged row"
+
+
+def _row() -> Column:
+    """Names a document even where ids are missing or repeat with other texts; missing ids are the last in its order."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+
+
+def _named(documents: DataFrame) -> DataFrame:
+    return documents.select(_row().alias(JUDGED), "text")
+
+
+def _matching(documents: DataFrame, judged: DataFrame, how: str) -> DataFrame:
+    return documents.join(judged.select(JUDGED), _row() == F.col(JUDGED), how)
+
+
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Removes documents whose toxicity score is 0.3 or more, by a model learned from the labelled ones."""
     model = toxicity.train(documents, spark.read.parquet(f"{folder}/labels.parquet"))
-    toxic = toxicity.score(documents, model).where("score >= 0.3").select("doc_id")
-    return documents.join(toxic, "doc_id", "left_anti").select(documents.columns)
+    scored = toxicity.score(_named(documents), model, key=JUDGED)
+    return _matching(documents, scored.where("score >= 0.3"), "left_anti")
 
 
 def drop_unknown_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Removes documents without any identifiable language: null texts and those without a letter."""
-    unknown = language.identify(documents, language.train(documents)).where(F.col("lang_pred") == language.UNKNOWN)
-    return documents.join(unknown.select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    identified = language.identify(_named(documents), language.train(documents), key=JUDGED)
+    return _matching(documents, identified.where(F.col("lang_pred") == language.UNKNOWN), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keeps the document of the smallest id in each group of near duplicates, and one of repeated rows."""
-    kept = near.near_duplicates(documents, fresh_dir(spark, "near-duplicates")).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(documents.columns)
+    found = near.near_duplicates(_named(documents), fresh_dir(spark, "near-duplicates"), key=JUDGED)
+    return _matching(documents, found.where("kept"), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
