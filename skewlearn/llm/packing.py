@@ -1,16 +1,17 @@
 """Fixed-length training sequences with a steady mixture of sources.
 
 Every source is a queue of documents. In each round a queue gets its share of
-one window as credit, and sends what its credit covers; the rest is carried on
-to later rounds (deficit round-robin). As long documents go in packets, every
-window keeps near the target mixture, and no window but the last has padding.
-
-Credit only ever adds up, so the round of a packet follows from the tokens
-before it in its queue: the first round whose summed credit covers the packet.
-Thus nothing has to be dealt out one by one. Running totals in two levels (by
-part of the table, then over the parts) carry queues and deficits from one
-partition to the next, and a source with most of the rows is spread like any
-other.
+one window as credit. Once the credit covers a packet, the queue sends all that
+it covers, and cuts a document there if need be; the rest is carried on to later
+rounds (deficit round-robin). As packets are small beside a window, every window
+keeps near the target mixture, and no window but the last has padding. Queues
+with too little credit to send in every round take turns.
+
+Credit only ever adds up, so the round of a token follows from the tokens before
+it in its queue. Thus nothing has to be dealt out one by one. Running totals in
+two levels (by part of the table, then over the parts) carry queues and deficits
+from one partition to the next, and a source with most of the rows is spread
+like any other.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from skewlearn.llm.tokens import encode_column
 
 #: Rounds that share one running total.
 ROUNDS = 1024
+#: What places a piece of a document.
+PIECE = ["start", "length", "sequence_id", "offset"]
 
 
 def _before(value: str, *order: str, within: tuple[str, ...] = ()) -> F.Column:
@@ -51,13 +54,20 @@ def schedule(queued: DataFrame, length: int, packet: int, targets: dict[str, flo
         share = F.coalesce(F.try_element_at(given, F.col("source")), share)
     parts = parts.select("source", "part", _before("n", "part", within=("source",)).alias("queue_start"), (share * length).alias("credit"))
     first = F.col("queue_start") + _before("n_tokens", "row", within=("source", "part"))
+    # A queue sends in every ``step``-th round from ``turn`` on, and gets the credit of the first time in advance.
+    step = F.ceil(F.lit(packet) / F.col("credit"))
+    parts = parts.withColumn("step", step).withColumn("turn", F.pmod(F.xxhash64("source"), F.col("step")))
+    sends = F.col("step") * F.col("credit")
+    last = F.col("first") + F.col("n_tokens")
     packets = (
         queued.join(parts, ["source", "part"])
-        .select("row", "source", "n_tokens", "credit", first.alias("first"))
-        .select("*", F.explode(F.expr(f"sequence(0L, (n_tokens - 1) div {packet})")).alias("k"))
-        .select("row", "source", "credit", (F.col("k") * packet).alias("start"), F.least(F.lit(packet), F.col("n_tokens") - F.col("k") * packet).alias("n"), "first")
-        .withColumn("first", F.col("first") + F.col("start"))
-        .withColumn("round", F.greatest(F.lit(0), F.ceil((F.col("first") + F.col("n")) / F.col("credit")) - 1))
+        .select("row", "source", "n_tokens", "step", "turn", sends.alias("sends"), first.alias("first"))
+        # The quotients are rounded, so one time more on both sides is tried; the limits alone decide.
+        .select("*", F.explode(F.sequence(F.greatest(F.lit(0), F.floor(F.col("first") / F.col("sends")) - 1), F.floor(last / F.col("sends")) + 1)).alias("time"))
+        .withColumn("from", F.greatest("first", F.ceil(F.col("time") * F.col("sends"))))
+        .withColumn("n", F.least(last, F.ceil((F.col("time") + 1) * F.col("sends"))) - F.col("from"))
+        .where("n > 0")
+        .select("row", "source", (F.col("time") * F.col("step") + F.col("turn")).alias("round"), (F.col("from") - F.col("first")).alias("start"), "n", F.col("from").alias("first"))
     )
     sent = packets.groupBy("round", "source").agg(F.sum("n").alias("n"), F.min("first").alias("sent_from"))
     sent = sent.withColumn("rounds", F.expr(f"round div {ROUNDS}"))
@@ -81,24 +91,28 @@ def schedule(queued: DataFrame, length: int, packet: int, targets: dict[str, flo
     )
 
 
+def _joined(pieces: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Row and fields of each piece, those that continue the one before them in document and sequence added to it."""
+    row = np.repeat(np.arange(len(pieces)), pieces.value_lengths().to_numpy())
+    start, length, sequence, offset = (field.to_numpy() for field in pieces.flatten().flatten())
+    follows = (np.diff(row) == 0) & (np.diff(sequence) == 0) & (np.diff(start) == length[:-1]) & (np.diff(offset) == length[:-1])
+    kept = np.flatnonzero(np.concatenate(([True], ~follows)))
+    return row[kept], dict(zip(PIECE, (start[kept], np.add.reduceat(length, kept), sequence[kept], offset[kept]), strict=True))
+
+
 def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lo in range(0, len(batch), 1000):
             rows = batch.slice(lo, 1000)
-            taken, ids = [], []
-            pieces = rows.column("pieces")
-            for i, (tokens, own) in enumerate(zip(rows.column("ids"), pieces.to_pylist(), strict=True)):
-                values = np.frombuffer(tokens.as_buffer(), f"<u{width}").astype("<u4")
-                for p in own:
-                    taken.append(i)
-                    ids.append(values[p["start"] : p["start"] + p["length"]].tobytes())
-            flat = pieces.flatten()
-            document = rows.select(["document", "source", "n_tokens"]).take(pa.array(taken, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*document.columns, *flat.flatten(), pa.array(ids, pa.binary())], names=[*document.schema.names, "start", "length", "sequence_id", "offset", "ids"])
+            taken, fields = _joined(rows.column("pieces"))
+            values = [np.frombuffer(tokens.as_buffer(), f"<u{width}") for tokens in rows.column("ids")]
+            ids = [values[i][a : a + n].astype("<u4").tobytes() for i, a, n in zip(taken, fields["start"], fields["length"], strict=True)]
+            document = rows.select(["document", "source", "n_tokens"]).take(pa.array(taken))
+            yield pa.RecordBatch.from_arrays([*document.columns, *map(pa.array, fields.values()), pa.array(ids, pa.binary())], names=[*document.schema.names, *fields, "ids"])
 
 
 def pack(
-    documents: DataFrame, vocabulary: str, folder: str, end: int, key: str = "doc_id", length: int = 4096, packet: int = 1024, targets: dict[str, float] | None = None
+    documents: DataFrame, vocabulary: str, folder: str, end: int, key: str = "doc_id", length: int = 4096, packet: int = 64, targets: dict[str, float] | None = None
 ) -> DataFrame:
     """Packs the tokens of all ``documents`` into sequences of ``length``.
 
@@ -120,7 +134,7 @@ def pack(
     encoded.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
     encoded = spark.read.parquet(folder)
     pieces = schedule(encoded.select("row", "source", "n_tokens"), length, packet, targets)
-    pieces = pieces.groupBy("row").agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
+    pieces = pieces.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(*PIECE))).alias("pieces"))
     width = F.octet_length("ids") / F.col("n_tokens")
     width = int(encoded.select(width).first()[0]) if encoded.take(1) else 4
     kind = documents.schema[key].dataType.simpleString()

@@ -121,3 +121,40 @@ def test_windows_keep_the_target_mixture(spark, tmp_path):
     share = {r[0]: r[1] / sum(x[1] for x in total) for r in total}
     for r in mixture[:-1]:
         assert all(abs(r[s] / 4096 - share[s]) < 0.05 for s in share)
+
+
+@pytest.mark.parametrize("large", [1, 8])
+def test_windows_of_long_documents_keep_the_target_mixture(spark, tmp_path, large):
+    """Documents of 2000 to 5000 tokens from 20 sources, of which one has ``large`` times the rows of another."""
+    rows = spark.range(40 * (19 + large)).select(
+        F.col("id").alias("doc_id"),
+        F.concat(F.lit("s"), F.greatest(F.lit(0), F.col("id") % (19 + large) - large + 1)).alias("source"),
+        F.expr("repeat('word ', cast(2000 + id * 7919 % 3000 as int))").alias("text"),
+    )
+    out = packing.pack(rows, tokens.definition(tokens.WORD_LEVEL), str(tmp_path / "a"), end=2).cache()
+    total = {r[0]: r[1] for r in out.groupBy("source").agg(F.sum("length")).collect()}
+    windows = defaultdict(Counter)
+    for r in out.groupBy("sequence_id", "source").agg(F.sum("length").alias("n")).collect():
+        windows[r.sequence_id][r.source] = r.n
+    share = {s: n / sum(total.values()) for s, n in total.items()}
+    # The part of a window that would have to come from other sources.
+    moved = [sum(abs(windows[i][s] / 4096 - share[s]) for s in share) / 2 for i in range(max(windows))]
+    assert np.mean(moved) < 0.08 and np.quantile(moved, 0.95) < 0.15
+
+
+def test_neighbouring_packets_are_one_piece(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "word " * 9999, "s")], "doc_id long, text string, source string")
+    out = packing.pack(rows, tokens.definition(tokens.WORD_LEVEL), str(tmp_path / "a"), end=2).orderBy("start")
+    assert [(r.start, r.length, r.sequence_id, r.offset) for r in out.collect()] == [(0, 4096, 0, 0), (4096, 4096, 1, 0), (8192, 1808, 2, 0)]
+
+
+def test_small_sources_of_equal_shares_take_turns(spark):
+    """400 small sources have half of all tokens; if they all sent at once, windows would be without the large one."""
+    queued = spark.range(8000).select(
+        F.col("id").alias("row"), F.when(F.col("id") % 2 == 0, "large").otherwise(F.expr("string(id % 800)")).alias("source"), F.lit(640).cast("long").alias("n_tokens")
+    )
+    pieces = packing.schedule(queued, 4096, 64)
+    large = pieces.groupBy("sequence_id").agg(F.sum(F.expr("if(row % 2 = 0, length, 0)")).alias("large"), F.sum("length").alias("n")).orderBy("sequence_id").collect()
+    assert sum(r.n for r in large) == 8000 * 640
+    shares = [r.large / r.n for r in large[:-20]]
+    assert min(shares) > 0.25 and max(shares) < 0.75
