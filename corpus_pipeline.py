@@ -39,8 +39,14 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFr
 
 
 def drop_unknown_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Removes documents without any identifiable language: null texts and those without a letter."""
-    identified = language.identify(_named(documents), language.train(documents), key=JUDGED)
+    """Removes documents without any identifiable language: null texts and those without a letter.
+
+    If no document has a language label, there is nothing to learn from, and the letters alone decide.
+    """
+    model = language.train(documents)
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    identified = language.identify(_named(documents), model, key=JUDGED)
     return _matching(documents, identified.where(F.col("lang_pred") == language.UNKNOWN), "left_anti")
 
 

@@ -6,6 +6,7 @@ import random
 
 import corpus_pipeline
 import pytest
+from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, key string"
 
@@ -60,3 +61,11 @@ def test_all_stages_pack_what_is_kept(spark, folder):
     packed = corpus_pipeline.run(spark, folder)
     assert packed.where("doc_id >= 1000 or doc_id is null").isEmpty()
     assert packed.select("doc_id").distinct().count() == 200
+
+
+def test_texts_stay_where_no_language_is_labelled(spark, folder):
+    documents = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    known = corpus_pipeline.drop_unknown_language(spark, documents, folder)
+    assert known.columns == documents.columns
+    assert known.count() == documents.count() - 3
+    assert known.where("doc_id in (2000, 2001, 2002)").isEmpty()
