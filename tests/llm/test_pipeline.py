@@ -69,3 +69,24 @@ def test_texts_stay_where_no_language_is_labelled(spark, folder):
     assert known.columns == documents.columns
     assert known.count() == documents.count() - 3
     assert known.where("doc_id in (2000, 2001, 2002)").isEmpty()
+
+
+def test_texts_in_no_labelled_language_go(spark, sf01):
+    """A fifth of the labels is held out; the Greek letters are drawn at random, made up for the test."""
+    pick = random.Random(6)
+    documents = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", F.expr("if(doc_id % 5 = 0, null, lang)").alias("lang"))
+    greek = [(-i, " ".join("".join(pick.choices("αβγδεζηθικλμνξοπρστυφχψω", k=5)) for _ in range(60)), None) for i in range(1, 51)]
+    known = corpus_pipeline.drop_unknown_language(spark, documents.unionByName(spark.createDataFrame(greek, documents.schema)), sf01)
+    assert known.where("doc_id < 0").isEmpty()
+    assert known.count() == documents.count()
+
+
+def test_few_labels_tell_other_languages(spark, folder):
+    """Three languages made up for the test, each with letters of its own, and texts in a fourth."""
+    pick = random.Random(6)
+    letters = {"aa": "abcdefg", "bb": "hijklmn", "cc": "opqrstu", "other": "αβγδεζη"}
+    text = lambda lang: " ".join("".join(pick.choices(letters[lang], k=5)) for _ in range(30))
+    rows = [(i, text(lang), lang if lang != "other" and i % 5 else None, lang) for i, lang in enumerate([*letters] * 50)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, truth string")
+    known = corpus_pipeline.drop_unknown_language(spark, documents, folder)
+    assert {r.truth: r["count"] for r in known.groupBy("truth").count().collect()} == {"aa": 50, "bb": 50, "cc": 50}
