@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skewlearn.llm import hashing, language, mtree, near, packing, sharding, tokens, toxicity, vectors
+from skewlearn.llm import gnat, hashing, language, mtree, near, packing, phrases, ranks, sharding, tokens, toxicity, vectors
 from skewlearn.session import fresh_dir
 
 
@@ -86,3 +86,27 @@ def search_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 nearest neighbours by cosine for one embedding in 50 against all others."""
     points = vectors.clean(read(spark, folder, "embeddings"), "vec_id", "embedding")
     return hashing.nearest(points, points.where("id % 50 = 0"), 5)
+
+
+def encode_by_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Multilingual byte-level ids of every document and the bytes they decode to, as checksums."""
+    encoded = ranks.encode_column(read(spark, folder, "documents"), tokens.definition(ranks.MULTILINGUAL), ["doc_id"])
+    joined = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", "n_tokens", F.sha2(joined.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language among those that occur at least 100 times."""
+    return phrases.collocations(read(spark, folder, "documents"), fresh_dir(spark, "phrases"))
+
+
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten hard negatives for each of five positives of one embedding in 100.
+
+    Inner products are in whole 256ths. Every seventh row gets the next label, so that
+    labels differ among near vectors too.
+    """
+    points = vectors.clean(read(spark, folder, "embeddings").where("label is not null"), "vec_id", "embedding", "label")
+    label = F.when(F.col("id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    points = points.select("id", label.alias("label"), F.transform("v", lambda x: F.floor(x * 256).cast("double")).alias("v"))
+    return gnat.hard_negatives(points, "id % 100 = 0", fresh_dir(spark, "hard-negatives"))
