@@ -17,7 +17,8 @@ filter rules out little, and the third step sums nearly all phrases.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -86,20 +87,23 @@ class Shard:
         own = lang.astype(np.int64) * max(1, len(self.words)) + word
         self.word, distinct = _numbered(own)
         self.lang_of, self.text_of = distinct // max(1, len(self.words)), distinct % max(1, len(self.words))
-        hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in self.words.to_pylist()], np.uint64)
+        hashes = np.fromiter((xxhash.xxh3_64_intdigest(w.as_buffer()) for w in self.words), np.uint64, len(self.words))
         tongues = np.array([xxhash.xxh3_64_intdigest(x.encode()) for x in self.langs.to_pylist()], np.uint64)
         self.hashes = textarrays.mix(hashes[self.text_of] + textarrays.mix(tongues[self.lang_of])) if len(distinct) else hashes
 
-    def levels(self, longest: int, keep) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length the kept phrases: length, a place where each occurs, counts and hashes.
+    def levels(
+        self, longest: int, sieve: Callable[[np.ndarray], np.ndarray], choose: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length the chosen phrases: length, a place where each occurs, counts and hashes.
 
-        ``keep(counts, hashes)`` chooses among the phrases whose two shorter parts were kept.
+        Only phrases are looked at whose two shorter parts were chosen. ``sieve(hashes)`` quickly leaves
+        out occurrences, all or none of a phrase, and ``choose(hashes, counts)`` decides about the rest.
         """
-        at, code, hashes = np.arange(len(self.word)), self.word, self.hashes
+        at, code, hashes = np.arange(len(self.word), dtype=np.int32), self.word, self.hashes
         for length in range(1, longest + 1):
             counts = np.bincount(code, minlength=len(hashes))
-            kept = keep(counts, hashes)
-            place = np.zeros(len(hashes), np.int64)
+            kept = choose(hashes, counts)
+            place = np.zeros(len(hashes), np.int32)
             place[code] = at
             yield length, place[kept], counts[kept], hashes[kept]
             chosen = kept[code]
@@ -107,10 +111,17 @@ class Shard:
             name[at[chosen]] = code[chosen]
             at = at[chosen]
             at = at[(name[at + 1] >= 0) & (self.behind[at] >= length)]
+            own = np.zeros(len(at), np.uint64)
+            for lo in range(0, len(at), 1 << 18):
+                some = at[lo : lo + (1 << 18)]
+                own[lo : lo + (1 << 18)] = textarrays.mix(hashes[name[some]] * np.uint64(0x9E3779B97F4A7C15) + hashes[name[some + 1]])
+            passed = sieve(own)
+            at, own = at[passed], own[passed]
             if not len(at):
                 return
             code, pairs = _numbered(name[at].astype(np.int64) << 32 | name[at + 1])
-            hashes = textarrays.mix(hashes[pairs >> 32] * np.uint64(0x9E3779B97F4A7C15) + hashes[pairs & 0xFFFFFFFF])
+            hashes = np.zeros(len(pairs), np.uint64)
+            hashes[code] = own
 
     def phrases(self, length: int, places: np.ndarray) -> tuple[pa.Array, pa.Array]:
         """Language and text of the phrases at ``places``."""
@@ -127,12 +138,14 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Shard, int]]:
             part = batch.slice(lo, hi - lo)
             more = len(textarrays.utf8(part.column("text"))[0])
             if kept and size + more > SHARD:
-                yield Shard(kept), size
-                kept, size = [], 0
+                shard, kept = Shard(kept), []
+                yield shard, size
+                size = 0
             kept.append(part)
             size += more
     if size:
-        yield Shard(kept), size
+        shard, kept = Shard(kept), []
+        yield shard, size
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -140,13 +153,19 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return np.stack((hashes % np.uint64(BITS), (hashes >> np.uint64(32)) % np.uint64(BITS))).astype(np.int64)
 
 
+def _crowded(hashes: np.ndarray, least: int) -> np.ndarray:
+    """Leaves out occurrences of phrases that, even with all others of one slot, are too few."""
+    slots = (hashes & np.uint64((1 << 22) - 1)).astype(np.int32)
+    return np.bincount(slots, minlength=1 << 22)[slots] >= least
+
+
 def _frequent(documents: DataFrame, total: int, support: int, longest: int) -> np.ndarray:
     """The filter of all phrases that are frequent in at least one shard."""
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, size in _shards(batches):
             least = max(1, -(-support * size // total))
-            for *_, hashes in shard.levels(longest, lambda counts, _, least=least: counts >= least):
+            for *_, hashes in shard.levels(longest, partial(_crowded, least=least), lambda _, counts, least=least: counts >= least):
                 slots = np.unique(_slots(hashes))
                 words, starts = np.unique(slots >> 6, return_index=True)
                 bits = np.left_shift(np.int64(1), slots & 63)
@@ -171,15 +190,18 @@ def counts(documents: DataFrame, support: int, longest: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
 
-        def passes(_: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-            a, b = _slots(hashes)
-            return ((bits[a >> 6] >> (a & 63)) & (bits[b >> 6] >> (b & 63)) & 1).astype(bool)
+        def passes(hashes: np.ndarray, _: np.ndarray | None = None) -> np.ndarray:
+            out = np.zeros(len(hashes), bool)
+            for lo in range(0, len(hashes), 1 << 18):
+                a, b = _slots(hashes[lo : lo + (1 << 18)])
+                out[lo : lo + (1 << 18)] = (bits[a >> 6] >> (a & 63)) & (bits[b >> 6] >> (b & 63)) & 1
+            return out
 
         names = ["lang", "phrase", "words", "f"]
         for shard, _ in _shards(batches):
             nothing = pa.array([""] * len(shard.langs), pa.string())
             yield pa.RecordBatch.from_arrays([shard.langs, nothing, pa.array([0] * len(shard.langs), pa.int32()), pa.array(shard.totals)], names=names)
-            for length, places, found, _ in shard.levels(longest, passes):
+            for length, places, found, _ in shard.levels(longest, passes, passes):
                 for lo in range(0, len(places), 1 << 16):
                     lang, phrase = shard.phrases(length, places[lo : lo + (1 << 16)])
                     yield pa.RecordBatch.from_arrays([lang, phrase, pa.array([length] * len(lang), pa.int32()), pa.array(found[lo : lo + (1 << 16)])], names=names)
