@@ -1,36 +1,38 @@
 """Phrases whose words occur together more often than chance, by partitioned mining (SON).
 
-1. Documents are read in shards that fit into a task's memory. A phrase that
-   reaches the support in all documents reaches, in at least one shard, the part
-   of it that is the shard's share of all text. Each shard is mined completely at
-   that lowered support, length by length: a phrase can only be frequent if the
-   two phrases that it extends are.
+1. Documents are dealt to a few shards. A phrase that reaches the support in all
+   documents reaches, in at least one of 8 shards, an eighth of it. Each shard is
+   mined completely at that lowered support: first words and pairs, then the longer
+   phrases whose pairs are frequent. Phrases are 64-bit hashes here; two that share
+   one can only seem more frequent.
 2. The locally frequent phrases of all shards are united in a bit filter of fixed
    size. It may let other phrases pass, but never stops one of these.
-3. All phrases that pass are counted in all shards, and the sums are exact.
+3. All phrases that pass are counted in all documents, as texts, and the sums are exact.
 4. Cuts of each frequent phrase compare it with its parts, which are frequent too.
 
-With more shards than the support, one occurrence is enough in a shard. Then the
-filter rules out little, and the third step sums nearly all phrases.
+Tasks read documents in blocks of a fixed size. A shard consists of any number of
+blocks and is counted by as many tasks as it needs, so its support does not shrink as
+the corpus grows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skewlearn.llm import textarrays
 
-#: Bytes of text mined at once.
-SHARD = 32 << 20
+#: Bytes of text that a task handles at once.
+BLOCK = 16 << 20
+#: Shards, a power of two; the lowest bits of a phrase's hash make room for the shard.
+SHARDS = 8
 #: Bits of the filter of locally frequent phrases.
 BITS = 1 << 26
 BREAKS, BLANKS = b".,;:!?\x0a\x0b\x0c\x0d", b"\x20\x09"
@@ -69,8 +71,8 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, np.searchsorted(offsets, starts, "right") - 1, np.minimum(last - np.arange(len(starts)), 255).astype(np.uint8)
 
 
-class Shard:
-    """The words of some documents by number, ready to be mined."""
+class Block:
+    """The words of some documents by number, with all phrases that they form."""
 
     def __init__(self, batches: list[pa.RecordBatch]):
         words, langs, behind = [], [], []
@@ -91,18 +93,15 @@ class Shard:
         tongues = np.array([xxhash.xxh3_64_intdigest(x.encode()) for x in self.langs.to_pylist()], np.uint64)
         self.hashes = textarrays.mix(hashes[self.text_of] + textarrays.mix(tongues[self.lang_of])) if len(distinct) else hashes
 
-    def levels(
-        self, longest: int, sieve: Callable[[np.ndarray], np.ndarray], choose: Callable[[np.ndarray, np.ndarray], np.ndarray]
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length the chosen phrases: length, a place where each occurs, counts and hashes.
+    def levels(self, longest: int, passes: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length the phrases that pass: length, a place where each occurs, counts and hashes.
 
-        Only phrases are looked at whose two shorter parts were chosen. ``sieve(hashes)`` quickly leaves
-        out occurrences, all or none of a phrase, and ``choose(hashes, counts)`` decides about the rest.
+        ``passes(length, hashes)`` sees only phrases whose two shorter parts have passed.
         """
         at, code, hashes = np.arange(len(self.word), dtype=np.int32), self.word, self.hashes
         for length in range(1, longest + 1):
             counts = np.bincount(code, minlength=len(hashes))
-            kept = choose(hashes, counts)
+            kept = passes(length, hashes)
             place = np.zeros(len(hashes), np.int32)
             place[code] = at
             yield length, place[kept], counts[kept], hashes[kept]
@@ -111,11 +110,13 @@ class Shard:
             name[at[chosen]] = code[chosen]
             at = at[chosen]
             at = at[(name[at + 1] >= 0) & (self.behind[at] >= length)]
+            if length == longest:
+                return
             own = np.zeros(len(at), np.uint64)
             for lo in range(0, len(at), 1 << 18):
                 some = at[lo : lo + (1 << 18)]
                 own[lo : lo + (1 << 18)] = textarrays.mix(hashes[name[some]] * np.uint64(0x9E3779B97F4A7C15) + hashes[name[some + 1]])
-            passed = sieve(own)
+            passed = passes(length + 1, own)
             at, own = at[passed], own[passed]
             if not len(at):
                 return
@@ -130,48 +131,53 @@ class Shard:
         return self.langs.take(pa.array(self.lang_of[self.word[places]])), joined.cast(pa.string())
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Shard, int]]:
-    """Groups a task's documents into shards, with their bytes of text."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     kept, size = [], 0
     for batch in batches:
-        for lo, hi in textarrays.batches(batch.column("text"), SHARD // 4):
+        for lo, hi in textarrays.batches(batch.column("text"), BLOCK // 4):
             part = batch.slice(lo, hi - lo)
             more = len(textarrays.utf8(part.column("text"))[0])
-            if kept and size + more > SHARD:
-                shard, kept = Shard(kept), []
-                yield shard, size
-                size = 0
+            if kept and size + more > BLOCK:
+                block, kept, size = Block(kept), [], 0
+                yield block
             kept.append(part)
             size += more
-    if size:
-        shard, kept = Shard(kept), []
-        yield shard, size
+    if kept:
+        block, kept = Block(kept), []
+        yield block
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    """The two bits of each phrase in the filter."""
-    return np.stack((hashes % np.uint64(BITS), (hashes >> np.uint64(32)) % np.uint64(BITS))).astype(np.int64)
+def _everything(_: int, hashes: np.ndarray) -> np.ndarray:
+    return np.ones(len(hashes), bool)
 
 
-def _crowded(hashes: np.ndarray, least: int) -> np.ndarray:
-    """Leaves out occurrences of phrases that, even with all others of one slot, are too few."""
-    slots = (hashes & np.uint64((1 << 22) - 1)).astype(np.int32)
-    return np.bincount(slots, minlength=1 << 22)[slots] >= least
+def _in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    out = np.zeros(len(hashes), bool)
+    for lo in range(0, len(hashes), 1 << 18):
+        some = hashes[lo : lo + (1 << 18)] // np.uint64(SHARDS)
+        a, b = (x.astype(np.int64) for x in (some % np.uint64(BITS), (some >> np.uint64(32)) % np.uint64(BITS)))
+        out[lo : lo + (1 << 18)] = (bits[a >> 6] >> (a & 63)) & (bits[b >> 6] >> (b & 63)) & 1
+    return out
 
 
-def _frequent(documents: DataFrame, total: int, support: int, longest: int) -> np.ndarray:
-    """The filter of all phrases that are frequent in at least one shard."""
+def _mined(documents: DataFrame, lengths: range, least: int, passes: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """A filter of the phrases of these lengths that occur ``least`` times in one shard."""
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, size in _shards(batches):
-            least = max(1, -(-support * size // total))
-            for *_, hashes in shard.levels(longest, partial(_crowded, least=least), lambda _, counts, least=least: counts >= least):
-                slots = np.unique(_slots(hashes))
-                words, starts = np.unique(slots >> 6, return_index=True)
-                bits = np.left_shift(np.int64(1), slots & 63)
-                yield pa.RecordBatch.from_pydict({"at": words, "bits": np.bitwise_or.reduceat(bits, starts) if len(starts) else bits})
-
-    found = documents.mapInArrow(mine, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+        shard = np.uint64(TaskContext.get().partitionId() % SHARDS)
+        for block in _blocks(batches):
+            for length, _, found, hashes in block.levels(lengths[-1], passes):
+                if length in lengths:
+                    keys = hashes // np.uint64(SHARDS) * np.uint64(SHARDS) + shard
+                    yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": found.astype(np.int32)})
+
+    # Blocks have summed up their phrases already; most of the rest are different.
+    frequent = documents.mapInArrow(mine, "key long, n int").repartition("key").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    name = F.shiftrightunsigned("key", SHARDS.bit_length() - 1)
+    slots = F.array(F.pmod(name, F.lit(BITS)), F.pmod(F.shiftright(name, 32), F.lit(BITS)))
+    slots = frequent.select(F.explode(slots).alias("slot"))
+    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    found = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bits = np.zeros(BITS // 64, np.int64)
     bits[found.column("at").to_numpy()] = found.column("bits").to_numpy()
     return bits
@@ -183,27 +189,20 @@ def counts(documents: DataFrame, support: int, longest: int) -> DataFrame:
     Returns ``lang``, ``phrase``, ``words`` and ``f``; the empty phrase counts all words.
     """
     documents = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    total = documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    documents = documents.coalesce(max(1, math.ceil(total / SHARD)))
-    shared = documents.sparkSession.sparkContext.broadcast(_frequent(documents, total, support, longest))
+    context, least = documents.sparkSession.sparkContext, -(-support // SHARDS)
+    pairs = _mined(documents, range(1, 3), least, _everything)
+    first = context.broadcast(pairs)
+    longer = _mined(documents, range(3, longest + 1), least, lambda length, hashes: (_everything(length, hashes) if length > 2 else _in_filter(first.value, hashes)))
+    shared = context.broadcast(pairs | longer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
-
-        def passes(hashes: np.ndarray, _: np.ndarray | None = None) -> np.ndarray:
-            out = np.zeros(len(hashes), bool)
-            for lo in range(0, len(hashes), 1 << 18):
-                a, b = _slots(hashes[lo : lo + (1 << 18)])
-                out[lo : lo + (1 << 18)] = (bits[a >> 6] >> (a & 63)) & (bits[b >> 6] >> (b & 63)) & 1
-            return out
-
         names = ["lang", "phrase", "words", "f"]
-        for shard, _ in _shards(batches):
-            nothing = pa.array([""] * len(shard.langs), pa.string())
-            yield pa.RecordBatch.from_arrays([shard.langs, nothing, pa.array([0] * len(shard.langs), pa.int32()), pa.array(shard.totals)], names=names)
-            for length, places, found, _ in shard.levels(longest, passes, passes):
+        for block in _blocks(batches):
+            nothing = pa.array([""] * len(block.langs), pa.string())
+            yield pa.RecordBatch.from_arrays([block.langs, nothing, pa.array([0] * len(block.langs), pa.int32()), pa.array(block.totals)], names=names)
+            for length, places, found, _ in block.levels(longest, lambda _, hashes: _in_filter(shared.value, hashes)):
                 for lo in range(0, len(places), 1 << 16):
-                    lang, phrase = shard.phrases(length, places[lo : lo + (1 << 16)])
+                    lang, phrase = block.phrases(length, places[lo : lo + (1 << 16)])
                     yield pa.RecordBatch.from_arrays([lang, phrase, pa.array([length] * len(lang), pa.int32()), pa.array(found[lo : lo + (1 << 16)])], names=names)
 
     found = documents.mapInArrow(count, "lang string, phrase string, words int, f long")
@@ -244,7 +243,10 @@ def collocations(documents: DataFrame, folder: str, support: int = 100, longest:
     # A longer phrase that covers another also does so one word at a time.
     inner = F.explode(F.array(words_of("words - 1"), words_of("1 - words")))
     covered = phrases.where("words > 2").select("lang", inner.alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
-    cuts = cuts.join(known.where("words = 0").select("lang", F.col("f").alias("n")), "lang")
+    # One language may have most of the phrases, so its number of words is given to many tasks.
+    turns = 64
+    totals = known.where("words = 0").select("lang", F.col("f").alias("n"), F.explode(F.sequence(F.lit(0), F.lit(turns - 1))).alias("turn"))
+    cuts = cuts.withColumn("turn", F.pmod(F.xxhash64("phrase"), F.lit(turns)).cast("int")).join(totals, ["lang", "turn"])
     exact = {name: f"cast({name} as decimal(19, 0))" for name in "alrn"}
     score = F.expr(f"(1000BD * {exact['a']} * {exact['n']}) div ({exact['l']} * {exact['r']})")
     least = cuts.groupBy("lang", "phrase").agg(F.min(F.struct(score.alias("score"), "cut", "a", "l", "r", "n")).alias("c"))

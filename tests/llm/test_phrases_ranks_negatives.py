@@ -34,9 +34,9 @@ def expected_phrases(rows, support, best):
     return sorted((lang, i, p.decode(), -a, l, r, n, -s) for lang, own in found.items() for i, (s, a, p, l, r, n) in enumerate(sorted(own)[:best], 1))
 
 
-@pytest.mark.parametrize("shard", [32 << 20, 3000])
-def test_phrases_equal_brute_force(spark, tmp_path, monkeypatch, shard):
-    monkeypatch.setattr(phrases, "SHARD", shard)
+@pytest.mark.parametrize("block", [16 << 20, 3000])
+def test_phrases_equal_brute_force(spark, tmp_path, monkeypatch, block):
+    monkeypatch.setattr(phrases, "BLOCK", block)
     pick = random.Random(8)
     # Made-up words; a few are much more frequent than the others, and some phrases repeat.
     draw = lambda: pick.choice(["The", "of", "é", "x" * pick.randint(1, 9), f"w{pick.randint(0, 30)}", "a b c d e f", "new\tyork city"])
