@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,8 +20,13 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
     stored in ``folder``.
     """
     spark = links.sparkSession
-    a, b = F.col("a"), F.col("b")
-    edges = links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
+    a, b, m = F.col("a"), F.col("b"), F.col("m")
+
+    def by_node(edges: DataFrame) -> DataFrame:
+        """Each link once, with the smallest neighbour of its node ``a``; one shuffle serves both."""
+        return edges.repartition("a").dropDuplicates(["a", "b"]).withColumn("m", F.min("b").over(Window.partitionBy("a")))
+
+    edges = links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
     state, turn = None, 0
     while True:
         edges.write.parquet(f"{folder}/round-{turn}")
@@ -29,12 +34,10 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
         was, state = state, edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == was or not state[0]:
             return edges.select(a.alias("node"), b.alias("root"))
-        both = edges.union(edges.select(b, a))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        large = both.where(b > a).join(least, "a").select(b.alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where(b != F.col("m")).select("b", "m")
-        edges = small.union(least).toDF("a", "b").distinct()
+        large = by_node(edges.union(edges.select(b, a))).where(b > a).select(b.alias("a"), F.least("a", "m").alias("b"))
+        small = by_node(large)
+        # The smallest neighbour of a node keeps the node; the others are linked to it instead.
+        edges = small.select(F.when(b == m, a).otherwise(b).alias("a"), m.alias("b"))
         turn += 1
 
 

@@ -152,22 +152,27 @@ def near_duplicates(documents: DataFrame, folder: str, key: str = "doc_id", word
     schema = f"doc {kind}, n_shingles long, set_key binary, bands array<long>, sketch binary"
     rows.mapInArrow(lambda b: _sign(b, words), schema).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
-    classes = signed.where("set_key is not null").groupBy("set_key").agg(F.min("doc").alias("doc"), F.max("n_shingles").alias("n"))
-    first = signed.join(classes, ["set_key", "doc"], "left_semi").dropDuplicates(["set_key"])
+    # Documents of one set agree on everything but their key. All later steps read stored tables, which keeps plans short.
+    classes = signed.where("set_key is not null").groupBy("set_key")
+    classes.agg(F.min("doc").alias("doc"), *(F.any_value(c).alias(c) for c in ("n_shingles", "bands", "sketch"))).write.parquet(f"{folder}/classes")
+    classes = spark.read.parquet(f"{folder}/classes")
 
-    placed = first.select("set_key", F.explode("bands").alias("bucket"))
+    placed = classes.select("set_key", F.explode("bands").alias("bucket"))
     buckets = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("set_key").alias("hub")).where("size > 1")
+    buckets.write.parquet(f"{folder}/buckets")
+    buckets = spark.read.parquet(f"{folder}/buckets")
     parts = F.ceil(F.col("size") / BLOCK)
     members = placed.join(buckets, "bucket").select("bucket", "set_key", F.pmod(F.xxhash64("set_key"), parts).alias("block"))
     hubs = buckets.where(parts > 1).select("bucket", F.col("hub").alias("set_key"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("block"))
-    met = members.union(hubs).join(first.select("set_key", "sketch"), "set_key")
+    met = members.union(hubs).join(classes.select("set_key", "sketch"), "set_key")
     clusters = connected(_blocked(met, "bucket", ["set_key", "sketch"]).mapInArrow(_alike, "a binary, b binary"), f"{folder}/clusters")
 
     # The full sets of all that belong to a cluster, from one document of each class.
     clusters = clusters.union(clusters.select("root", "root").distinct()).toDF("set_key", "cluster")
-    clusters = clusters.join(classes, "set_key")
-    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), _blocks(F.col("n")).alias("parts"))
-    wanted = clusters.drop("n").join(sizes, "cluster")
+    clusters.join(classes.select("set_key", "doc", "n_shingles"), "set_key").write.parquet(f"{folder}/clustered")
+    clusters = spark.read.parquet(f"{folder}/clustered")
+    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), _blocks(F.col("n_shingles")).alias("parts"))
+    wanted = clusters.drop("n_shingles").join(sizes, "cluster")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["cluster", "size", "parts", "set_key"]

@@ -1,10 +1,10 @@
 """Phrases whose words occur together more often than chance, by partitioned mining (SON).
 
-1. Documents are dealt to a few shards. A phrase that reaches the support in all
-   documents reaches, in at least one of 8 shards, an eighth of it. Each shard is
-   mined completely at that lowered support: first words and pairs, then the longer
-   phrases whose pairs are frequent. Phrases are 64-bit hashes here; two that share
-   one can only seem more frequent.
+1. Documents are dealt to shards. A phrase that reaches the support in all documents
+   reaches, in at least one of two shards, half of it. Each shard is mined completely
+   at that lowered support: first words and pairs, then the longer phrases whose pairs
+   are frequent. Phrases are 64-bit hashes here; two that share one can only seem more
+   frequent.
 2. The locally frequent phrases of all shards are united in a bit filter of fixed
    size. It may let other phrases pass, but never stops one of these.
 3. All phrases that pass are counted in all documents, as texts, and the sums are exact.
@@ -31,8 +31,8 @@ from skewlearn.llm import textarrays
 
 #: Bytes of text that a task handles at once.
 BLOCK = 16 << 20
-#: Shards, a power of two; the lowest bits of a phrase's hash make room for the shard.
-SHARDS = 8
+#: Shards, a power of two; the lowest bits of a phrase's hash make room for the shard. More of them let more rare phrases through.
+SHARDS = 2
 #: Bits of the filter of locally frequent phrases.
 BITS = 1 << 26
 BREAKS, BLANKS = b".,;:!?\x0a\x0b\x0c\x0d", b"\x20\x09"

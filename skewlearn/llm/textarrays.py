@@ -9,6 +9,7 @@ one very long text as for many short ones.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,13 +48,16 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(out)
 
 
-_UP, _DOWN = _powers(_BASE, 2 * BLOCK), _powers(_BASE_INVERSE, 2 * BLOCK)
+@lru_cache(maxsize=1)
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_BASE, 2 * BLOCK), _powers(_BASE_INVERSE, 2 * BLOCK)
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash's base and of its inverse."""
-    if n <= len(_UP):
-        return _UP[:n], _DOWN[:n]
+    if n <= 2 * BLOCK:
+        up, down = _usual_powers()
+        return up[:n], down[:n]
     return _powers(_BASE, n), _powers(_BASE_INVERSE, n)
 
 

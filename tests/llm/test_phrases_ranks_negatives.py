@@ -34,15 +34,14 @@ def expected_phrases(rows, support, best):
     return sorted((lang, i, p.decode(), -a, l, r, n, -s) for lang, own in found.items() for i, (s, a, p, l, r, n) in enumerate(sorted(own)[:best], 1))
 
 
-@pytest.mark.parametrize("block", [16 << 20, 3000])
-def test_phrases_equal_brute_force(spark, tmp_path, monkeypatch, block):
-    monkeypatch.setattr(phrases, "BLOCK", block)
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_phrases_equal_brute_force(spark, tmp_path, tasks):
     pick = random.Random(8)
     # Made-up words; a few are much more frequent than the others, and some phrases repeat.
     draw = lambda: pick.choice(["The", "of", "é", "x" * pick.randint(1, 9), f"w{pick.randint(0, 30)}", "a b c d e f", "new\tyork city"])
     rows = [(pick.choice(["en", "en", "de", None]), "".join(draw() + pick.choice(["  ", " ", " ", " ", ". ", ",", "\n"]) for _ in range(pick.randint(0, 150)))) for _ in range(120)]
     rows += [("en", None), (None, ""), ("en", " .,"), ("fr", "long words " * 4000), ("fr", "only once"), ("en", "same row"), ("en", "same row")]
-    table = spark.createDataFrame([(i, *r, 5) for i, r in enumerate(rows)], "doc_id long, lang string, text string, phrase int").repartition(5)
+    table = spark.createDataFrame([(i, *r, 5) for i, r in enumerate(rows)], "doc_id long, lang string, text string, phrase int").repartition(tasks)
     out = phrases.collocations(table, str(tmp_path / "a"), support=12, best=40).collect()
     assert sorted(map(tuple, out)) == expected_phrases(rows, 12, 40)
     assert phrases.collocations(table.limit(0), str(tmp_path / "b")).count() == 0
@@ -86,10 +85,25 @@ def expected_negatives(ids, labels, values):
     return sorted(out)
 
 
-@pytest.mark.parametrize(("tree", "leaf"), [(16384, 256), (64, 8)])
-def test_hard_negatives_equal_brute_force(spark, tmp_path, monkeypatch, tree, leaf):
+def test_tree_search_equals_a_scan(monkeypatch):
+    monkeypatch.setattr(gnat, "LEAF", 8)
+    draw = np.random.default_rng(7)
+    values, labels, ids = np.floor(50 * draw.normal(size=(700, 3))), draw.integers(0, 3, 700), np.arange(700) * 2
+    values[:60] = values[0]
+    longest = float((values**2).sum(1).max())
+    points = gnat.filled(values, longest)
+    low = draw.integers(-3000, 3000, 50).astype(float)
+    asked = gnat.Windows(ids[:50], labels[:50], values[:50], low, low + draw.integers(0, 4000, 50))
+    tree = gnat.grow(points, np.arange(700))
+    assert isinstance(tree, gnat.Node)
+    for same in (True, False):
+        whole = gnat.search(np.arange(700), ids, labels, points, asked, longest, 6, same)
+        assert (np.sort(gnat.search(tree, ids, labels, points, asked, longest, 6, same)) == np.sort(whole)).all()
+
+
+@pytest.mark.parametrize("tree", [16384, 64])
+def test_hard_negatives_equal_brute_force(spark, tmp_path, monkeypatch, tree):
     monkeypatch.setattr(gnat, "TREE", tree)
-    monkeypatch.setattr(gnat, "LEAF", leaf)
     draw = np.random.default_rng(6)
     values = np.floor(64 * (draw.normal(size=(900, 6)) + 2 * draw.integers(-1, 2, (900, 1))))
     values[100:350] = values[100]
