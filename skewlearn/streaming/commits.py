@@ -52,9 +52,23 @@ class CommitLog:
         # Letter prefixes keep partition values strings when the folders are discovered.
         return f"{self.root}/data/batch=b{batch}/attempt=a{uuid.uuid4().hex[:12]}"
 
+    def attempt_of(self, path: str) -> str:
+        return path.rsplit("=", 1)[-1][1:]
+
+    def committed(self, batch: str) -> bool:
+        """Whether this batch has a commit; reads no other entries."""
+        if not path_exists(self.spark, self.log):
+            return False
+        return not self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log).where(F.col("batch") == batch).isEmpty()
+
+    def attempts(self) -> DataFrame | None:
+        """The attempt that counts for each committed batch, one small row each; None before the first commit."""
+        if not path_exists(self.spark, self.log):
+            return None
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log).groupBy("batch").agg(F.min("attempt").alias("attempt")).select("attempt")
+
     def commit(self, batch: str, path: str) -> None:
-        attempt = path.rsplit("=", 1)[-1][1:]
-        row = self.spark.createDataFrame([(batch, attempt, path)], COMMIT_SCHEMA)
+        row = self.spark.createDataFrame([(batch, self.attempt_of(path), path)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.log)
 
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
@@ -78,9 +92,5 @@ def latest_entry(log: CommitLog) -> str | None:
     return entries[max(entries)]
 
 
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def status_column() -> F.Column:
     return F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("failed"))

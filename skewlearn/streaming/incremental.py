@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 from skewlearn.session import job_dir
 from skewlearn.sources import decode, headers, tables
 from skewlearn.streaming.commits import CommitLog, path_exists, status_column
+from skewlearn.streaming.deliveries import Deliveries
 
 EPOCH = dt.datetime(1970, 1, 1)
 EXAMPLE_COLUMNS = ["line_id", "dataset", "split", "label", "features"]
@@ -39,27 +41,24 @@ class IncrementalScan:
         self.spark = spark
         self.log = CommitLog(spark, root)
         self.catalog = catalog
+        self.deliveries = Deliveries(spark, self.log)
 
     def pending_batches(self, lines: DataFrame) -> list[str]:
         """UTC loading days that still have lines to decode, as yyyy-MM-dd."""
-        new = self._new(lines.filter(~decode.skip_line(F.col("line"))).select("line_id", "ingested_at"))
+        new = self.deliveries.new(lines.filter(~decode.skip_line(F.col("line"))).select("line_id", "ingested_at"))
         days = new.select(F.expr("unix_micros(ingested_at) div 86400000000").alias("d")).distinct().collect()
         return [(EPOCH + dt.timedelta(days=d)).strftime("%Y-%m-%d") for d in sorted(r["d"] for r in days)]
 
-    def _new(self, lines: DataFrame) -> DataFrame:
-        """Lines whose ids no committed batch has stored."""
-        stored = self.log.read()
-        return lines if stored is None else lines.join(stored.select("line_id"), "line_id", "left_anti")
-
     def run_batch(self, lines: DataFrame, day: str, commit: bool = True) -> str:
         # Plain timestamp bounds reach the scan, where they skip files and row groups.
         start = dt.datetime.strptime(day, "%Y-%m-%d").replace(tzinfo=dt.timezone.utc)
         batch = lines.filter((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(start + dt.timedelta(days=1))))
-        dec = self._new(decode.decode_lines(batch, self.catalog))
+        dec = decode.decode_lines(self.deliveries.new(batch), self.catalog)
         # A day can have several batches, each of new lines only.
         key = f"{day}.{uuid.uuid4().hex[:12]}"
         path = self.log.new_attempt(key)
         dec.withColumn("status", status_column()).write.partitionBy("status").parquet(path)
+        self.deliveries.add(batch, self.spark.read.parquet(path), path)
         if commit:
             self.log.commit(key, path)
         return path
@@ -137,7 +136,7 @@ class DatasetTable:
         dec = decode.decode_lines(part, catalog.filter(F.col("dataset").isin(datasets)))
         dec.withColumn("status", status_column()).write.partitionBy("dataset", "status").parquet(folder)
         ids = {r["dataset"]: r["header_id"] for r in catalog.select("dataset", "header_id").distinct().collect()}
-        return [(d, ids.get(d), f"{folder}/dataset={d}") for d in datasets]
+        return [(d, ids.get(d), folder) for d in datasets]
 
     def load(self, lines: DataFrame, catalog: DataFrame) -> None:
         """First load: decode every dataset of ``lines``."""
@@ -157,16 +156,17 @@ class DatasetTable:
         return changed
 
     def lines(self) -> DataFrame:
-        _, rows = self.manifest()
-        frames = [
-            self.spark.read.parquet(r["path"]).withColumn("dataset", F.lit(r["dataset"]))
-            for r in rows
-            if path_exists(self.spark, r["path"])
-        ]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f, allowMissingColumns=True)
-        return out
+        """All stored lines; Spark reads the datasets' names back from the folders it wrote."""
+        folders: dict[str, list[str]] = {}
+        for r in self.manifest()[1]:
+            folders.setdefault(r["path"], []).append(r["dataset"])
+        frames = []
+        for folder, datasets in folders.items():
+            fields = self.spark.read.parquet(folder).schema.fields
+            # A name like 01 stays a name.
+            schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == "dataset" else f for f in fields])
+            frames.append(self.spark.read.schema(schema).parquet(folder).where(F.col("dataset").isin(datasets)))
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
     def examples(self) -> DataFrame:
         return decode.examples(self.lines().filter(F.col("status") == "ok"))

@@ -181,3 +181,85 @@ def test_incremental_takes_later_lines_of_a_day_and_new_headers(spark):
     assert sorted(incremental.incremental_scan(spark, folder).collect()) == one_shot(spark, folder)[0]
     write_tables(folder, rows, HEADER_V1, extra_header=HEADER_V2)
     assert sorted(incremental.incremental_scan(spark, folder).collect()) == one_shot(spark, folder)[0]
+
+
+def test_known_lines_are_not_shuffled(spark):
+    """A batch meets the history by bucket: only the batch is exchanged."""
+    folder = tempfile.mkdtemp(prefix="bucket-")
+    write_tables(folder, made_up_lines())
+    lines = tables.data_lines(spark, folder)
+    scan = incremental.IncrementalScan(spark, os.path.join(folder, "state"), headers.current_catalog(tables.header_files(spark, folder)))
+    scan.run(lines, max_batches=2)
+    for setting, value in (("spark.sql.autoBroadcastJoinThreshold", "-1"), ("spark.sql.adaptive.enabled", "false")):
+        spark.conf.set(setting, value)
+    try:
+        new = scan.deliveries.new(lines)
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        left = {r.line_id for r in new.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    stored = plan[plan.index("SortMergeJoin") :].split("Exchange hashpartitioning(line_id")
+    assert len(stored) == 2 and "Bucketed: true" in plan
+    assert left == {r[0] for r in made_up_lines() if r[1] == 2 and r[0] != 7} | {102}
+
+
+def deliveries_at(folder, rows):
+    """Part files of made-up lines: (line_id, dataset, hours until loaded, hours since produced, line)."""
+    hour = lambda h: T0 + dt.timedelta(hours=h)
+    ids, datasets, loaded, age, lines = zip(*rows, strict=True)
+    table = pa.table(
+        {
+            "line_id": pa.array(ids, pa.int64()),
+            "dataset": datasets,
+            "split": ["tra"] * len(rows),
+            "file_name": ["a.dat"] * len(rows),
+            "line_no": pa.array(ids, pa.int64()),
+            "produced_at": pa.array([hour(h - a) for h, a in zip(loaded, age, strict=True)], pa.timestamp("us", tz="UTC")),
+            "ingested_at": pa.array([hour(h) for h in loaded], pa.timestamp("us", tz="UTC")),
+            "line": lines,
+        }
+    )
+    os.makedirs(f"{folder}/data_lines.parquet", exist_ok=True)
+    pq.write_table(table, f"{folder}/data_lines.parquet/part-{len(os.listdir(f'{folder}/data_lines.parquet'))}.parquet")
+
+
+ARRIVING = [
+    [(1, "toy", 50, 1, "1,a,n"), (2, "toy", 50, 1, "x,a,n"), (3, "toy", 51, 1, "3,b,p")],
+    [(1, "toy", 2, 1, "1,a,n"), (4, "toy", 3, 1, "4,b,p"), (2, "toy", 60, 11, "x,a,n")],
+    [(3, "toy", 70, 20, "3,b,p"), (5, "toy", 71, 60, "5,a,n"), (5, "toy", 71, 60, "5,a,n"), (6, "other", 90, 80, "1,a,n")],
+]
+
+
+def test_sums_follow_the_first_delivery_in_any_order(spark):
+    found = []
+    for order in ((0, 1, 2), (2, 1, 0)):
+        folder = tempfile.mkdtemp(prefix="first-")
+        write_tables(folder, made_up_lines())
+        os.rename(f"{folder}/data_lines.parquet", f"{folder}/unused")
+        for i in order:
+            deliveries_at(folder, ARRIVING[i])
+            # Each part arrives before the next run, which resumes.
+            late = streams.examples_by_dataset(spark, folder, f"{folder}/state")
+        rates = streams.stream_quarantine_rate(spark, folder).collect()
+        found.append((sorted(map(tuple, late.collect())), sorted((r.hour, r.dataset, r.n_lines, r.n_failed) for r in rates)))
+    assert found[0] == found[1]
+    hour = lambda h: (T0 + dt.timedelta(hours=h))
+    assert [r[1:] for r in found[0][1]] == [("toy", 1, 0), ("toy", 1, 0), ("toy", 1, 1), ("toy", 1, 0), ("toy", 1, 0), ("other", 1, 1)]
+    assert [r[0].replace(tzinfo=None) for r in found[0][1]] == [hour(h) for h in (2, 3, 50, 51, 71, 90)]
+    # Line 5 was produced 39 hours before line 3, which was loaded earlier.
+    assert found[0][0] == [("toy", 4, 1, 3, 1, 39.0)]
+
+
+def test_datasets_with_odd_names_survive_a_new_header(spark):
+    folder = tempfile.mkdtemp(prefix="names-")
+    write_tables(folder, made_up_lines())
+    names = F.element_at(F.array(*map(F.lit, ["a:b", "01", "x=y/z"])), (F.col("line_id") % 3 + 1).cast("int"))
+    lines = tables.data_lines(spark, folder).withColumn("dataset", names)
+    catalog = headers.current_catalog(tables.header_files(spark, folder))
+    catalogs = [catalog.drop("dataset").crossJoin(spark.createDataFrame([("a:b", v), ("01", 1), ("x=y/z", 1)], "dataset string, v long")) for v in (1, 2)]
+    old, new = (c.withColumn("header_id", F.col("v")).select(catalog.columns) for c in catalogs)
+    table = incremental.DatasetTable(spark, f"{folder}/state")
+    table.load(lines, old)
+    assert table.reencode_changed(lines, new) == ["a:b"]
+    assert sorted(table.examples().collect()) == sorted(decode.examples(decode.decode_lines(lines, new)).collect())

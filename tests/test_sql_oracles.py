@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from skewlearn.plans import catalog_table, profile, scan, submissions, workflows
+from skewlearn.streaming import streams
 
 TABLES = ["header_files", "data_lines", "submissions", "submitted_preds"]
 
@@ -54,6 +55,7 @@ def test_job_matches_sql(spark, sf01, con, job, sql):
     [
         (scan.keel_scan, scan.KEEL_SCAN_SQL),
         (scan.quarantine_lines, scan.QUARANTINE_LINES_SQL),
+        (streams.stream_examples_by_dataset, streams.EXAMPLES_BY_DATASET_SQL),
     ],
 )
 def test_scan_matches_sql(spark, sf01, con, job, sql):
