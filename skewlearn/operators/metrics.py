@@ -12,7 +12,7 @@ curve has one inner point, so its area is the mean of the two recalls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skewlearn.session import cut_lineage
@@ -88,3 +88,45 @@ def binary_report(predictions: DataFrame, label: str = "label", prediction: str
         F.when(total > 0, (n00 + n11) / total).alias("accuracy"),
         ((r0 + r1) / 2.0).alias("roc_auc"),
     )
+
+
+def _running(rows: DataFrame, sums: dict[str, str]) -> DataFrame:
+    """Adds running sums from the highest threshold down, in exact decimals.
+
+    Thresholds are summed within a thousandth, and thousandths among themselves, so no
+    task sorts the whole curve.
+    """
+    rows = rows.withColumn("part", F.floor(F.col("threshold") * 1000))
+    inside = Window.partitionBy("part").orderBy(F.desc("threshold"))
+    above = Window.partitionBy(F.lit(0)).orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy("part").agg(*(F.sum(c).alias(f"{c} of part") for c in sums))
+    totals = totals.select("part", *(F.coalesce(F.sum(f"{c} of part").over(above), F.lit(0)).alias(f"{c} above") for c in sums))
+    both = rows.join(totals, "part")
+    return both.withColumns({new: F.sum(c).over(inside) + F.col(f"{c} above") for c, new in sums.items()}).select(*rows.columns[:-1], *sums.values())
+
+
+def roc_curve(scored: DataFrame) -> DataFrame:
+    """Every distinct ``score`` as a threshold for class 1, with what it finds of both classes.
+
+    Returns ``threshold``, ``n01`` and ``n11`` (rows of class 0 and 1 that score at least that),
+    ``false_alarm``, ``recall_1``, ``precision`` and ``area`` (under the straight lines through
+    all points down to this one). Where a class has no rows, its measures are null.
+    """
+    own = scored.groupBy(F.col("score").alias("threshold")).agg(
+        F.count_if(F.col("label") == 0.0).cast("decimal(18, 0)").alias("own0"), F.count_if(F.col("label") == 1.0).cast("decimal(18, 0)").alias("own1")
+    )
+    curve = _running(cut_lineage(own), {"own0": "n01", "own1": "n11"})
+    # Twice the area between a point and the one before, in rows.
+    curve = curve.withColumn("strip", (F.col("own0") * (2 * F.col("n11") - F.col("own1"))).cast("decimal(36, 0)"))
+    curve = _running(cut_lineage(curve), {"strip": "twice"})
+    totals = own.agg(F.sum("own0").alias("all0"), F.sum("own1").alias("all1"))
+    n01, n11, all0, all1 = (F.col(c).cast("double") for c in ("n01", "n11", "all0", "all1"))
+    return curve.crossJoin(F.broadcast(totals)).select(
+        "threshold",
+        F.col("n01").cast("long"),
+        F.col("n11").cast("long"),
+        F.try_divide(n01, all0).alias("false_alarm"),
+        F.try_divide(n11, all1).alias("recall_1"),
+        F.try_divide(n11, n01 + n11).alias("precision"),
+        F.try_divide(F.col("twice").cast("double"), 2 * all0 * all1).alias("area"),
+    )

@@ -9,6 +9,11 @@ Forest scoring defaults to a hard vote: every tree predicts a class and the
 majority wins, ties to the lower class. ``spark.ml`` forests instead add up
 leaf probabilities; the two rules disagree on close calls. The vote chains
 each tree's own ``transform`` (JVM-side, no Python UDF) and sums the votes.
+``soft_vote`` gives the other rule, and the mean class share behind it.
+
+Learners draw samples partition by partition, so the same rows laid out
+differently would give another model. Training rows are therefore brought into a
+layout that depends on nothing but the rows.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +32,15 @@ VECTOR = "_vec"
 SEED = 42
 
 
+def settled(rows: DataFrame, per_partition: int = 50_000) -> DataFrame:
+    """The same rows in an order and partitioning that follow from their values alone."""
+    keys = [c for c in ("line_id", "copy") if c in rows.columns]
+    if not keys:
+        return rows
+    parts = max(1, -(-rows.count() // per_partition))
+    return rows.repartition(parts, *keys).sortWithinPartitions(*keys)
+
+
 def with_vector(df: DataFrame, array_col: str = "features") -> DataFrame:
     return df.withColumn(VECTOR, array_to_vector(F.col(array_col).cast("array<double>")))
 
@@ -64,11 +78,11 @@ def forest_learner(
 
 
 def fit_tree(train: DataFrame, array_col: str = "features", **params) -> DecisionTreeClassificationModel:
-    return tree_learner(**params).fit(with_vector(train, array_col))
+    return tree_learner(**params).fit(with_vector(settled(train), array_col))
 
 
 def fit_forest(train: DataFrame, array_col: str = "features", **params) -> RandomForestClassificationModel:
-    return forest_learner(**params).fit(with_vector(train, array_col))
+    return forest_learner(**params).fit(with_vector(settled(train), array_col))
 
 
 def predict(model, df: DataFrame, array_col: str = "features", keep: list[str] | None = None) -> DataFrame:
@@ -107,6 +121,13 @@ def hard_vote(
     )
 
 
+def soft_vote(forest: RandomForestClassificationModel, df: DataFrame, array_col: str = "features", keep: list[str] | None = None) -> DataFrame:
+    """Mean share of class 1 in the leaves that a row reaches (``score``), and 1.0 where it exceeds a half."""
+    scored = forest.transform(with_vector(df, array_col))
+    score = F.round(F.get(vector_to_array("probability"), F.lit(1)), 12)
+    return scored.select(*(keep or ["line_id", "label"]), score.alias("score"), (score > 0.5).cast("double").alias("prediction"))
+
+
 def importances(model) -> list[tuple[int, float]]:
     """(feature, importance) pairs of a fitted tree or forest."""
     vec = model.featureImportances

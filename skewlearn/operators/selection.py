@@ -12,8 +12,8 @@ to 12 decimals, ties to the lower index) until k features are chosen.
 Plan: relevance is one grouped count per (keys, feature, bin, label). The
 redundancy terms come from one pass that counts every feature pair's joint
 bins: each task adds its rows, a chunk at a time, to one set of per-pair
-histograms and emits their non-empty cells once, so memory and output depend
-on the number of features and bins, not on rows. Spark sums the cells. The greedy loop then runs on the resulting
+histograms and emits their non-empty cells; features with many bins have a
+bounded set of occurring cells instead. Spark sums the cells. The greedy loop then runs on the resulting
 pair table, whose size is bounded by width^2 per group, not by rows.
 """
 
@@ -63,25 +63,70 @@ def mutual_information(binned: DataFrame, keys: list[str]) -> DataFrame:
 
 #: Rows whose bins are counted at once.
 CHUNK_ROWS = 8192
+#: Features with a bin from here on are counted cell by cell, and how many such cells a task keeps.
+WIDE, CELLS = 64, 4_000_000
+#: Bits for a bin in the number of a cell.
+_BIN_BITS = 20
 
 
 class _JointCounts:
-    """Joint bin counts of every feature pair f < g of one group; their size depends on width and bins only."""
+    """Joint bin counts of every feature pair f < g of one group.
+
+    Pairs of features with few bins have a dense table each. For the others only cells
+    that occur are kept; when they are too many, ``add`` hands them out, and their counts
+    are summed up later. So memory depends neither on the rows nor on the largest number
+    of bins.
+    """
 
     def __init__(self, width: int):
         self.width, self.bins = width, 1
         self.counts = [np.zeros((width - f - 1, 1, 1), np.int64) for f in range(width - 1)]
+        self.wide = np.zeros(width, bool)
+        self.found, self.kept = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
 
-    def add(self, rows: np.ndarray) -> None:
+    def add(self, rows: np.ndarray) -> Iterator[list[np.ndarray]]:
         """Counts a chunk of rows (rows x width)."""
-        more = int(rows.max(initial=0)) + 1 - self.bins
+        self.wide |= rows.max(axis=0, initial=0) >= WIDE
+        narrow = np.flatnonzero(~self.wide)
+        more = int(rows[:, narrow].max(initial=0)) + 1 - self.bins
         if more > 0:
             self.bins += more
             self.counts = [np.pad(c, ((0, 0), (0, more), (0, more))) for c in self.counts]
         b = self.bins
-        for f, counts in enumerate(self.counts):
-            codes = rows[:, f : f + 1] * b + rows[:, f + 1 :] + np.arange(len(counts)) * b * b
+        for i, f in enumerate(narrow[:-1]):
+            counts, later = self.counts[f], narrow[i + 1 :]
+            codes = rows[:, f : f + 1] * b + rows[:, later] + (later - f - 1) * b * b
             counts += np.bincount(codes.ravel(), minlength=counts.size).reshape(counts.shape)
+        for f in np.flatnonzero(self.wide):
+            for g in np.flatnonzero(~self.wide | (np.arange(self.width) > f)):
+                low, high = min(f, g), max(f, g)
+                cells = (((low * self.width + high) << _BIN_BITS | rows[:, low]) << _BIN_BITS) | rows[:, high]
+                self.found.append(np.unique(cells, return_counts=True))
+                self.kept += len(self.found[-1][0])
+            if self.kept > CELLS:
+                self._merge()
+                if self.kept > CELLS // 2:
+                    yield self._handed_out()
+
+    def _merge(self) -> None:
+        cells, counts = (np.concatenate(x) for x in zip(*self.found, strict=True))
+        cells, where = np.unique(cells, return_inverse=True)
+        self.found, self.kept = [(cells, np.bincount(where, counts, len(cells)).astype(np.int64))], len(cells)
+
+    def _handed_out(self) -> list[np.ndarray]:
+        """The cells of wide features so far, as columns f, g, bf, bg and n."""
+        self._merge()
+        cells, counts = self.found[0]
+        self.found, self.kept = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+        pair, last = cells >> 2 * _BIN_BITS, (1 << _BIN_BITS) - 1
+        return [pair // self.width, pair % self.width, cells >> _BIN_BITS & last, cells & last, counts]
+
+    def rest(self) -> Iterator[list[np.ndarray]]:
+        """All cells that ``add`` has not handed out."""
+        yield self._handed_out()
+        for f, counts in enumerate(self.counts):
+            g, bf, bg = np.nonzero(counts)
+            yield [np.full(len(g), f), g + f + 1, bf, bg, counts[g, bf, bg]]
 
 
 def _groups(batch: pa.RecordBatch, key_names: list[str]) -> Iterator[tuple[tuple, np.ndarray]]:
@@ -98,6 +143,10 @@ def _groups(batch: pa.RecordBatch, key_names: list[str]) -> Iterator[tuple[tuple
 def _pair_cells_fn(schema: pa.Schema, key_names: list[str]):
     """Counts a whole partition into one set of histograms per group, then emits the non-empty cells."""
 
+    def batch_of(group: tuple, cells: list[np.ndarray]) -> pa.RecordBatch:
+        values = [*([value] * len(cells[0]) for value in group), *cells]
+        return pa.RecordBatch.from_arrays([pa.array(v, field.type) for v, field in zip(values, schema, strict=True)], schema=schema)
+
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[tuple, _JointCounts] = {}
         for whole in batches:
@@ -107,13 +156,11 @@ def _pair_cells_fn(schema: pa.Schema, key_names: list[str]):
                     lists = batch.column("bins").take(pa.array(rows))
                     bins = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(len(rows), -1)
                     if bins.shape[1] > 1:
-                        found.setdefault(group, _JointCounts(bins.shape[1])).add(bins)
+                        for cells in found.setdefault(group, _JointCounts(bins.shape[1])).add(bins):
+                            yield batch_of(group, cells)
         for group, joint in found.items():
-            for f, counts in enumerate(joint.counts):
-                g, bf, bg = np.nonzero(counts)
-                keys = [pa.array([value] * len(g), schema.field(k).type) for k, value in zip(key_names, group, strict=True)]
-                cells = [np.full(len(g), f, np.int32), (g + f + 1).astype(np.int32), bf.astype(np.int32), bg.astype(np.int32), counts[g, bf, bg]]
-                yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, cells)], schema=schema)
+            for cells in joint.rest():
+                yield batch_of(group, cells)
 
     return count_pairs
 

@@ -217,12 +217,26 @@ def predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _tree_predictions(spark, sf_dir, "predict")
 
 
+def _contact_forest(train: DataFrame):
+    return models.fit_forest(train, n_trees=10, impurity="entropy", max_depth=12, max_bins=32, subset="sqrt")
+
+
 def _forest_votes(spark: SparkSession, sf_dir: str, job: str) -> DataFrame:
     ex = _contact(spark, sf_dir, job)
-    forest = models.fit_forest(
-        _split(ex, "tra"), n_trees=10, impurity="entropy", max_depth=12, max_bins=32, subset="sqrt"
-    )
-    return models.hard_vote(forest, _split(ex, "tst"))
+    return models.hard_vote(_contact_forest(_split(ex, "tra")), _split(ex, "tst"))
+
+
+def forest_roc_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whole job: score contact test lines by the forest's mean class shares; every threshold with its measures.
+
+    The scores and soft votes are stored by line. Without training rows there is no curve.
+    """
+    ex = _contact(spark, sf_dir, "forest_roc_curve")
+    train = _split(ex, "tra")
+    if train.isEmpty():
+        return metrics.roc_curve(spark.createDataFrame([], "score double, label double"))
+    scored = models.soft_vote(_contact_forest(train), _split(ex, "tst"))
+    return metrics.roc_curve(write_read(scored, f"{run_folder(spark, 'forest_roc_curve')}/scores"))
 
 
 def forest_hard_vote(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -243,6 +257,8 @@ def forest_eval(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _reduced_splits(spark: SparkSession, sf_dir: str, job: str, k: int) -> tuple[DataFrame, DataFrame]:
     ex = _contact(spark, sf_dir, job).filter(F.col("label") >= 0)
     red = discretize_and_select(ex, k).reduced.select("line_id", "split", "label", "bins")
+    # Learners pass over the training rows many times; stored ones are binned once.
+    red = write_read(red, f"{run_folder(spark, job)}/reduced").withMetadata("label", ex.schema["label"].metadata)
     return _split(red, "tra"), _split(red, "tst")
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from skewlearn.operators import discretize
+from skewlearn.operators import discretize, metrics, models, selection
 from skewlearn.plans import workflows
 
 
@@ -32,8 +33,6 @@ def test_eval_cells_sum_to_test_rows(spark, sf01):
     n_test = len(workflows.predict(spark, sf01).collect())
     r = workflows.tree_eval(spark, sf01).collect()[0]
     assert r.n00 + r.n01 + r.n10 + r.n11 == n_test
-    rus = workflows.rus_tree_eval(spark, sf01).collect()[0]
-    assert rus.n00 + rus.n01 + rus.n10 + rus.n11 > 0 and 0.0 <= rus.accuracy <= 1.0
 
 
 def test_approx_mdlp_equals_exact_when_every_value_has_a_bucket(spark):
@@ -44,3 +43,69 @@ def test_approx_mdlp_equals_exact_when_every_value_has_a_bucket(spark):
     exact = [r.cut for r in discretize.mdlp_cuts(df).orderBy("cut_index").collect()]
     approx = [r.cut for r in discretize.approx_mdlp_cuts(df, n_buckets=1024).orderBy("cut_index").collect()]
     assert exact and approx == exact
+
+
+def made_up_examples(spark, n=3000):
+    """Noisy examples of a rare class, so that trees disagree."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(n):
+        x = [rng.gauss(0, 1) for _ in range(6)]
+        rows.append((i, 1.0 if x[0] + x[1] + rng.gauss(0, 1) > 2 else 0.0, x))
+    return spark.createDataFrame(rows, "line_id long, label double, features array<double>")
+
+
+def test_forest_ignores_the_layout_of_its_rows(spark):
+    rows = made_up_examples(spark)
+    votes = []
+    for layout in (rows.repartition(7, "label"), rows.orderBy(F.desc("line_id")).coalesce(2)):
+        forest = models.fit_forest(layout, n_trees=5, max_depth=6)
+        votes.append(sorted(map(tuple, models.hard_vote(forest, rows).collect())))
+        soft = models.soft_vote(forest, rows).collect()
+    assert votes[0] == votes[1]
+    own = {r.line_id: r.prediction for r in models.predict(forest, rows).collect()}
+    assert all(r.prediction == own[r.line_id] for r in soft if r.score != 0.5)
+
+
+def test_roc_curve_equals_a_scan_of_all_thresholds(spark):
+    rng = random.Random(1)
+    rows = [(round(rng.random(), 2) if i % 3 else rng.random(), float(rng.random() < 0.2)) for i in range(400)]
+    out = metrics.roc_curve(spark.createDataFrame(rows, "score double, label double")).orderBy(F.desc("threshold")).collect()
+    assert [r.threshold for r in out] == sorted({s for s, _ in rows}, reverse=True)
+    ones, area, before = sum(y for _, y in rows), 0.0, (0.0, 0.0)
+    for r in out:
+        found = Counter(y for s, y in rows if s >= r.threshold)
+        at = (found[0.0] / (len(rows) - ones), found[1.0] / ones)
+        area += (at[0] - before[0]) * (at[1] + before[1]) / 2
+        before = at
+        assert (r.n01, r.n11, r.false_alarm, r.recall_1) == (found[0.0], found[1.0], *at)
+        assert r.area == pytest.approx(area) and r.precision == r.n11 / (r.n01 + r.n11)
+    single = metrics.roc_curve(spark.createDataFrame([(0.5, 0.0)], "score double, label double")).collect()
+    assert [tuple(r) for r in single] == [(0.5, 1, 0, 1.0, None, 0.0, None)]
+
+
+def test_pairs_with_ten_thousand_values(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [([rng.randrange(4), i % 10_000, rng.randrange(3), rng.randrange(90)],) for i in range(12_000)]
+    found = selection.pair_cell_counts(spark.createDataFrame(rows, "bins array<int>"), []).collect()
+    expected = Counter((f, g, b[f], b[g]) for (b,) in rows for g in range(4) for f in range(g))
+    assert {(r.f, r.g, r.bf, r.bg): r.n for r in found} == expected
+
+
+def test_reduced_workflows_keep_their_laws(spark, sf001):
+    """Cells count the resampled test rows; previews and reports show stored examples."""
+    reduced = workflows.select_features(spark, sf001)
+    contact = reduced.where("dataset = 'contact' and split = 'tst' and label >= 0")
+    sizes = {r.label: r["count"] for r in contact.groupBy("label").count().collect()}
+    few, many = sorted((sizes.get(0.0, 0), sizes.get(1.0, 0)))
+    whole = workflows.select80_forest_eval(spark, sf001).first()
+    assert whole.n00 + whole.n01 == sizes.get(0.0, 0) and whole.n10 + whole.n11 == sizes.get(1.0, 0)
+    if few:
+        doubled = workflows.ros_tree_eval(spark, sf001).first()
+        assert doubled.n00 + doubled.n01 == many and abs(doubled.n10 + doubled.n11 - many) <= few
+        thinned = workflows.rus_tree_eval(spark, sf001).first()
+        assert thinned.n10 + thinned.n11 == few and 0.0 <= thinned.accuracy <= 1.0
+    first = {(r.dataset, r.split): r.line_id for r in workflows.preview(spark, sf001).collect()}
+    least = reduced.groupBy("dataset", "split").agg(F.min("line_id").alias("i")).collect()
+    assert first == {(r.dataset, r.split): r.i for r in least}
+    assert all(len(r.bins) <= 10 for r in reduced.limit(50).collect())
