@@ -30,15 +30,15 @@ a cut goes to the lower bin; a feature without cuts is bin 0).
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skewlearn.functions.info import classes_present, entropy_of_counts
+from skewlearn.operators.saving import SavedModel
 
 GAIN_DECIMALS = 12
 
@@ -133,8 +133,7 @@ def candidate_cuts(
             ).alias("cum_off"),
             F.lead("first").over(wb).alias("next_first"),
         )
-        # One row per (feature, bucket): bounded by width x n_buckets.
-        j = local.join(F.broadcast(offsets), [*fk, "bucket"])
+        j = local.join(offsets, [*fk, "bucket"])
         ranked = j.select(
             *fk,
             (F.col("lr") - 1 + F.col("r_off")).alias("r"),
@@ -403,9 +402,11 @@ class MDLPDiscretizer(Estimator):
         return MDLPModel(fit(dataset, self.keys, self.max_bins), self.keys)
 
 
-class MDLPModel(Model):
+class MDLPModel(SavedModel):
     """Holds learned cuts (keys..., feature, cut_index, cut) and bins ``features`` into ``bins``."""
 
+    tables, values = ("cuts",), ("keys",)
+
     def __init__(self, cuts: DataFrame, keys: list[str] | None = None):
         super().__init__()
         self.cuts = cuts
@@ -413,9 +414,3 @@ class MDLPModel(Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return apply_cuts(dataset, self.cuts, self.keys)
-
-
-def bits_threshold(n: int, k: int, k1: int, k2: int, h: float, h1: float, h2: float) -> float:
-    """The MDL acceptance threshold for a cut, in plain Python (for checks and reports)."""
-    delta = math.log2(3**k - 2) - (k * h - k1 * h1 - k2 * h2)
-    return (math.log2(n - 1) + delta) / n

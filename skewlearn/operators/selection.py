@@ -24,12 +24,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from skewlearn.operators.saving import SavedModel
+
 SCORE_DECIMALS = 12
 
 
@@ -291,7 +293,11 @@ class MRMRSelector(Estimator):
         return MRMRModel(mrmr_rank(fit, self.keys, self.k), self.keys)
 
 
-class MRMRModel(Model):
+class MRMRModel(SavedModel):
+    """Holds a ranking and keeps its features of ``bins``."""
+
+    tables, values = ("ranking",), ("keys",)
+
     def __init__(self, ranking: DataFrame, keys: list[str] | None = None):
         super().__init__()
         self.ranking = ranking

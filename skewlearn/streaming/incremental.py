@@ -87,15 +87,19 @@ class IncrementalScan:
         return decode.quarantine(stored.filter(F.col("status") == "failed"))
 
 
+def versioned_dir(spark: SparkSession, job: str, source: str, catalog: DataFrame) -> str:
+    """A stable folder for tables of ``job`` that belong to the header versions in ``catalog``."""
+    versions = sorted(r[0] for r in catalog.select("header_id").distinct().collect())
+    return f"{job_dir(spark, job, source)}/{hashlib.sha1(repr(versions).encode()).hexdigest()[:12]}"
+
+
 def incremental_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Example table kept current batch by batch (resumes after the last committed batch).
 
     The stored tables belong to one set of header versions; a newer header starts new ones.
     """
     catalog = headers.current_catalog(tables.header_files(spark, sf_dir))
-    versions = sorted(r[0] for r in catalog.select("header_id").distinct().collect())
-    tag = hashlib.sha1(repr(versions).encode()).hexdigest()[:12]
-    scanner = IncrementalScan(spark, f"{job_dir(spark, 'incremental_scan', sf_dir)}/{tag}", catalog)
+    scanner = IncrementalScan(spark, versioned_dir(spark, "incremental_scan", sf_dir, catalog), catalog)
     scanner.run(tables.data_lines(spark, sf_dir))
     return scanner.examples().select(*EXAMPLE_COLUMNS)
 

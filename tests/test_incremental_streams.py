@@ -13,8 +13,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from skewlearn.operators import stats
 from skewlearn.sources import decode, headers, tables
-from skewlearn.streaming import incremental, streams
+from skewlearn.streaming import history, incremental, streams
 
 HEADER_V1 = "@relation toy\n@attribute x real [0, 10]\n@attribute c {a, b}\n@attribute class {n, p}\n@outputs class\n"
 HEADER_V2 = "@relation toy\n@attribute x real [0, 20]\n@attribute c {a, b, z}\n@attribute class {n, p}\n@outputs class\n"
@@ -263,3 +264,25 @@ def test_datasets_with_odd_names_survive_a_new_header(spark):
     table.load(lines, old)
     assert table.reencode_changed(lines, new) == ["a:b"]
     assert sorted(table.examples().collect()) == sorted(decode.examples(decode.decode_lines(lines, new)).collect())
+
+
+def test_statistics_grow_by_new_lines_only(spark):
+    folder = tempfile.mkdtemp(prefix="stats-")
+    write_tables(folder, made_up_lines())
+    lines = tables.data_lines(spark, folder)
+    catalog = headers.current_catalog(tables.header_files(spark, folder))
+    whole, steps = (history.StatisticsHistory(spark, f"{folder}/{name}", catalog) for name in ("whole", "steps"))
+    assert steps.by_day().count() == 0
+    days = [T0.replace(hour=0, tzinfo=dt.timezone.utc) + dt.timedelta(days=d) for d in range(4)]
+    # Line 5 is the last to come of its day.
+    assert steps.take_in(lines.where((F.col("ingested_at") < F.lit(days[1])) & (F.col("line_id") != 5)))
+    for day in days[1:]:
+        assert steps.take_in(lines.where(F.col("ingested_at") < F.lit(day)))
+    assert whole.take_in(lines) and not whole.take_in(lines) and not steps.take_in(lines)
+
+    def rounded(rows):
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows.collect())
+
+    assert rounded(steps.by_day()) == rounded(whole.by_day())
+    last = whole.by_day().where(F.col("day") == F.lit(days[2].date())).drop("day")
+    assert rounded(last) == rounded(stats.column_stats(decode.examples(decode.decode_lines(lines, catalog))))

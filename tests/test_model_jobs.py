@@ -6,10 +6,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from skewlearn.operators import discretize, metrics, models, selection
-from skewlearn.plans import workflows
+from skewlearn.plans import saved, workflows
+from skewlearn.sources import decode, headers
 
 
 def test_predict_law(spark, sf01):
@@ -109,3 +111,28 @@ def test_reduced_workflows_keep_their_laws(spark, sf001):
     least = reduced.groupBy("dataset", "split").agg(F.min("line_id").alias("i")).collect()
     assert first == {(r.dataset, r.split): r.i for r in least}
     assert all(len(r.bins) <= 10 for r in reduced.limit(50).collect())
+
+
+def test_saved_workflow_answers_raw_lines_as_before(spark, tmp_path):
+    rng = random.Random(3)
+    header = "@relation toy\n@attribute x real [0, 10]\n@attribute y real\n@attribute c {a, b}\n@attribute class {no, yes}\n@outputs class\n"
+    files = spark.createDataFrame([(1, "toy", "toy.header", header)], "header_id long, dataset string, path string, text string")
+    catalog = headers.current_catalog(files.withColumn("modified_at", F.current_timestamp()))
+    rows = []
+    for i in range(1500):
+        x = round(rng.uniform(0, 10), 1)
+        rows.append((i, "tst" if i % 5 == 0 else "tra", f"{x},{rng.random():.3f},{rng.choice('ab?')},{'yes' if x > 8 else 'no'}"))
+    rows += [(2000, "tst", "9.5,0.5,a,?"), (2001, "tst", "9.5,none,a,no"), (2002, "tst", "")]
+    lines = spark.createDataFrame(rows, "line_id long, split string, line string").select(
+        "*", F.lit("toy").alias("dataset"), F.lit("f").alias("file_name"), F.lit(1).cast("long").alias("line_no"),
+        F.current_timestamp().alias("produced_at"), F.current_timestamp().alias("ingested_at"),
+    )
+    examples = decode.examples(decode.decode_lines(lines.where("split = 'tra'"), catalog))
+    fitted = saved.fit_workflow(examples, catalog, str(tmp_path / "reduced"), k=2, n_trees=5, max_depth=5)
+    fitted.save(str(tmp_path / "workflow"))
+    test = lines.where("split = 'tst'")
+    before, after = (sorted(map(tuple, m.transform(test).collect())) for m in (fitted, PipelineModel.load(str(tmp_path / "workflow"))))
+    assert before == after and {r[0] for r in after} == {i for i, split, _ in rows if split == "tst"} - {2001, 2002}
+    truth = {i: line.rsplit(",", 1)[1] for i, _, line in rows[:1500]} | {2000: "yes"}
+    assert sum(truth[i] == found for i, _, found in after) > 0.97 * len(after)
+    assert saved.fit_workflow(examples.where("label = 0"), catalog, str(tmp_path / "one-class"), k=2) is None

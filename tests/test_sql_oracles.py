@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from skewlearn.plans import catalog_table, profile, scan, submissions, workflows
-from skewlearn.streaming import streams
+from skewlearn.streaming import history, streams
 
 TABLES = ["header_files", "data_lines", "submissions", "submitted_preds"]
 
@@ -115,3 +115,10 @@ def test_approx_distinct_within_bounds(spark, sf01, con):
             assert got[key] == n
         else:
             assert abs(got[key] - n) <= 0.05 * n
+
+
+def test_statistics_by_day_match_sql(spark, sf01, con):
+    got = rows(history.column_stats_history(spark, sf01).collect())
+    want = rows(con.execute(history.COLUMN_STATS_HISTORY_SQL).fetchall())
+    assert [r[:5] for r in got] == [r[:5] for r in want]
+    assert all(r[5:] == pytest.approx(w[5:], rel=1e-8, abs=1e-12) for r, w in zip(got, want, strict=True))
