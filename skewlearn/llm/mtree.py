@@ -98,11 +98,13 @@ def top_inner_products(candidates: DataFrame, queries: DataFrame, folder: str, k
     """The ``k`` candidates of largest inner product for each query, other than itself.
 
     Both tables have ``id`` (integer) and ``v`` (equally long arrays of whole
-    numbers as doubles; inner products are exact up to 2^53). A repeated id is a
-    row of its own. Fewer candidates give fewer rows, none give none. The trees
+    numbers as doubles; inner products are exact up to 2^53). A query id counts
+    once, with the smallest of its vectors; a repeated candidate is found as often as
+    it occurs. Fewer candidates give fewer rows, none give none. The trees
     are stored in ``folder``. Returns ``query_id``, ``rank``, ``vec_id`` and ``score``.
     """
     spark = candidates.sparkSession
+    queries = queries.groupBy("id").agg(F.min("v").alias("v"))
     squares = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
     longest = float(candidates.agg(F.max(squares)).first()[0] or 0)
     candidates = vectors.first_copies(candidates, k + 1)

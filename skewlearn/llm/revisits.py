@@ -45,7 +45,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     ``status`` and ``headers`` (array of ``name`` and ``value``); bodies and
     other columns are not read. Status 200 is a full response, 304 a revisit;
     other captures, and those without URL or time, take no part. Of captures at
-    one time, none is earlier than another.
+    one time, none is earlier than another; of responses at one time, that of the
+    largest ``record_id`` counts as the latest. Repeated revisits give repeated rows.
 
     Returns for each revisit ``record_id``, ``url_key``, ``response_id``,
     ``outcome`` and the merged ``headers``. ``outcome`` is ``resolved``,
@@ -70,7 +71,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     latest = F.max(F.when(F.col("response").isNotNull(), F.struct("at", "record_id", "response")))
     slices = rows.groupBy("url_key", "slice").agg(latest.alias("latest"))
     slices = slices.select("url_key", "slice", F.last("latest", ignorenulls=True).over(before)["response"].alias("carried"))
-    found = rows.withColumn("own", F.last("response", ignorenulls=True).over(earlier)).where("status = 304")
+    found = rows.withColumn("own", latest.over(earlier)["response"]).where("status = 304")
     found = found.join(slices, ["url_key", "slice"]).withColumn("response", F.coalesce("own", "carried"))
 
     old, new = F.col("response.headers"), F.col("headers")

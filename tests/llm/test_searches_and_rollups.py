@@ -29,6 +29,14 @@ def test_inner_product_search_is_exact(spark, tmp_path):
     assert mtree.top_inner_products(table.limit(0), table.limit(0), str(tmp_path / "b"), 7).count() == 0
 
 
+def test_a_repeated_query_gets_its_neighbours_once(spark, tmp_path):
+    table, _ = points(spark)
+    table = table.withColumn("v", F.transform("v", lambda x: F.floor(x * 64).cast("double")))
+    query = table.where("id = 7")
+    once, twice = (sorted(map(tuple, mtree.top_inner_products(table, q, str(tmp_path / n), 5).collect())) for n, q in (("a", query), ("b", query.union(query))))
+    assert len(once) == 5 and once == twice
+
+
 def test_hashing_finds_most_neighbours(spark):
     table, values = points(spark)
     out = hashing.nearest(table, table.where("id % 20 = 0"), 5).collect()
@@ -73,3 +81,11 @@ def test_revisits_take_the_latest_earlier_response(spark, monkeypatch):
     }
     assert [tuple(h) for h in out[3].headers] == [("Content-Type", "text/html"), ("etag", "W/two"), ("Age", "5")]
     assert revisits.resolve_revisits(table.withColumn("captured_at", F.timestamp_seconds("t")).limit(0)).count() == 0
+
+
+def test_the_larger_record_is_the_later_of_two_at_one_time(spark):
+    rows = [(1, 10, 200, [("ETag", "one")]), (2, 10, 200, [("ETag", "two")]), (3, 20, 304, None)]
+    for order in (rows, rows[::-1]):
+        table = spark.createDataFrame([("http://a.example/", *r) for r in order], "url string, record_id long, t long, status int, headers array<struct<name:string,value:string>>")
+        out = revisits.resolve_revisits(table.coalesce(1).withColumn("captured_at", F.timestamp_seconds("t"))).collect()
+        assert [(r.record_id, r.response_id) for r in out] == [(3, 2)]
