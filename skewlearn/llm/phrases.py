@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from skewlearn.llm import textarrays
 
 #: Bytes of text that a task handles at once.
-BLOCK = 16 << 20
+BLOCK = 8 << 20
 #: Shards, a power of two; the lowest bits of a phrase's hash make room for the shard. More of them let more rare phrases through.
 SHARDS = 2
 #: Bits of the filter of locally frequent phrases.
