@@ -9,16 +9,22 @@ are counts over a group's rows (keys, e.g. dataset). With I in bits,
 Greedy selection picks the unchosen feature with the highest score (rounded
 to 12 decimals, ties to the lower index) until k features are chosen.
 
-Plan: relevance is one grouped count per (keys, feature, bin, label). The
-redundancy terms come from one pass that counts every feature pair's joint
-bins: each task adds its rows, a chunk at a time, to one set of per-pair
-histograms and emits their non-empty cells; features with many bins have a
-bounded set of occurring cells instead. Spark sums the cells. The greedy loop then runs on the resulting
-pair table, whose size is bounded by width^2 per group, not by rows.
+Plan: relevance is one grouped count per (keys, feature, bin, label). Joint
+bins of feature pairs are counted in passes: each task adds its rows, a chunk
+at a time, to one set of per-pair histograms and emits their non-empty cells;
+features with many bins have a bounded set of occurring cells instead. Spark
+sums the cells.
+
+A ranking needs only the pairs of features that it picks. It keeps the varying
+features as columns, and each pass reads those still open and counts their
+pairs with the newest pick and with the features that would follow it if no
+score changed. So k picks cost at most k passes, mostly two to four, and never
+more than the pairs of all features.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -72,7 +78,7 @@ _BIN_BITS = 20
 
 
 class _JointCounts:
-    """Joint bin counts of every feature pair f < g of one group.
+    """Joint bin counts of feature pairs of one group; ``pairs`` lists the partners of each first feature.
 
     Pairs of features with few bins have a dense table each. For the others only cells
     that occur are kept; when they are too many, ``add`` hands them out, and their counts
@@ -80,29 +86,29 @@ class _JointCounts:
     of bins.
     """
 
-    def __init__(self, width: int):
-        self.width, self.bins = width, 1
-        self.counts = [np.zeros((width - f - 1, 1, 1), np.int64) for f in range(width - 1)]
+    def __init__(self, width: int, pairs: dict[int, np.ndarray]):
+        self.width, self.bins, self.pairs = width, 1, pairs
+        self.counts = {f: np.zeros((len(partners), 1, 1), np.int64) for f, partners in pairs.items()}
         self.wide = np.zeros(width, bool)
         self.found, self.kept = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
 
     def add(self, rows: np.ndarray) -> Iterator[list[np.ndarray]]:
         """Counts a chunk of rows (rows x width)."""
         self.wide |= rows.max(axis=0, initial=0) >= WIDE
-        narrow = np.flatnonzero(~self.wide)
-        more = int(rows[:, narrow].max(initial=0)) + 1 - self.bins
+        more = int(rows[:, ~self.wide].max(initial=0)) + 1 - self.bins
         if more > 0:
             self.bins += more
-            self.counts = [np.pad(c, ((0, 0), (0, more), (0, more))) for c in self.counts]
+            self.counts = {f: np.pad(c, ((0, 0), (0, more), (0, more))) for f, c in self.counts.items()}
         b = self.bins
-        for i, f in enumerate(narrow[:-1]):
-            counts, later = self.counts[f], narrow[i + 1 :]
-            codes = rows[:, f : f + 1] * b + rows[:, later] + (later - f - 1) * b * b
-            counts += np.bincount(codes.ravel(), minlength=counts.size).reshape(counts.shape)
-        for f in np.flatnonzero(self.wide):
-            for g in np.flatnonzero(~self.wide | (np.arange(self.width) > f)):
-                low, high = min(f, g), max(f, g)
-                cells = (((low * self.width + high) << _BIN_BITS | rows[:, low]) << _BIN_BITS) | rows[:, high]
+        for f, partners in self.pairs.items():
+            wide = self.wide[partners] | self.wide[f]
+            narrow = np.flatnonzero(~wide)
+            if len(narrow):
+                counts = self.counts[f]
+                codes = rows[:, f : f + 1] * b + rows[:, partners[narrow]] + narrow * b * b
+                counts += np.bincount(codes.ravel(), minlength=counts.size).reshape(counts.shape)
+            for g in partners[wide]:
+                cells = (((f * self.width + g) << _BIN_BITS | rows[:, f]) << _BIN_BITS) | rows[:, g]
                 self.found.append(np.unique(cells, return_counts=True))
                 self.kept += len(self.found[-1][0])
             if self.kept > CELLS:
@@ -126,9 +132,9 @@ class _JointCounts:
     def rest(self) -> Iterator[list[np.ndarray]]:
         """All cells that ``add`` has not handed out."""
         yield self._handed_out()
-        for f, counts in enumerate(self.counts):
+        for f, counts in self.counts.items():
             g, bf, bg = np.nonzero(counts)
-            yield [np.full(len(g), f), g + f + 1, bf, bg, counts[g, bf, bg]]
+            yield [np.full(len(g), f), self.pairs[f][g], bf, bg, counts[g, bf, bg]]
 
 
 def _groups(batch: pa.RecordBatch, key_names: list[str]) -> Iterator[tuple[tuple, np.ndarray]]:
@@ -142,9 +148,18 @@ def _groups(batch: pa.RecordBatch, key_names: list[str]) -> Iterator[tuple[tuple
         yield tuple(batch.column(k)[row].as_py() for k in key_names), np.flatnonzero(group == i)
 
 
-def _pair_cells_fn(schema: pa.Schema, key_names: list[str]):
+#: Feature pairs to count by group: for each first feature, its partners.
+Pairs = dict[tuple, dict[int, np.ndarray]]
+
+
+def _pair_cells_fn(schema: pa.Schema, key_names: list[str], pairs: Pairs | None):
     """Counts a whole partition into one set of histograms per group, then emits the non-empty cells."""
 
+    def pairs_of(group: tuple, width: int) -> dict[int, np.ndarray]:
+        if pairs is None:
+            return {f: np.arange(f + 1, width) for f in range(width - 1)}
+        return pairs.get(group, {})
+
     def batch_of(group: tuple, cells: list[np.ndarray]) -> pa.RecordBatch:
         values = [*([value] * len(cells[0]) for value in group), *cells]
         return pa.RecordBatch.from_arrays([pa.array(v, field.type) for v, field in zip(values, schema, strict=True)], schema=schema)
@@ -157,9 +172,10 @@ def _pair_cells_fn(schema: pa.Schema, key_names: list[str]):
                 for group, rows in _groups(batch, key_names):
                     lists = batch.column("bins").take(pa.array(rows))
                     bins = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(len(rows), -1)
-                    if bins.shape[1] > 1:
-                        for cells in found.setdefault(group, _JointCounts(bins.shape[1])).add(bins):
-                            yield batch_of(group, cells)
+                    if group not in found:
+                        found[group] = _JointCounts(bins.shape[1], pairs_of(group, bins.shape[1]))
+                    for cells in found[group].add(bins):
+                        yield batch_of(group, cells)
         for group, joint in found.items():
             for cells in joint.rest():
                 yield batch_of(group, cells)
@@ -167,8 +183,8 @@ def _pair_cells_fn(schema: pa.Schema, key_names: list[str]):
     return count_pairs
 
 
-def pair_cell_counts(binned: DataFrame, keys: list[str]) -> DataFrame:
-    """Joint bin counts (keys..., f, g, bf, bg, n) for every feature pair f < g with n > 0."""
+def pair_cell_counts(binned: DataFrame, keys: list[str], pairs: Pairs | None = None) -> DataFrame:
+    """Joint bin counts (keys..., f, g, bf, bg, n) with n > 0 for every feature pair f < g, or only for ``pairs``."""
     key_fields = [binned.schema[k] for k in keys]
     schema = T.StructType(
         key_fields
@@ -180,7 +196,7 @@ def pair_cell_counts(binned: DataFrame, keys: list[str]) -> DataFrame:
             T.StructField("n", T.LongType()),
         ]
     )
-    partial = binned.select(*keys, "bins").mapInArrow(_pair_cells_fn(to_arrow_schema(schema), keys), schema)
+    partial = binned.select(*keys, "bins").mapInArrow(_pair_cells_fn(to_arrow_schema(schema), keys, pairs), schema)
     return partial.groupBy(*keys, "f", "g", "bf", "bg").agg(F.sum("n").alias("n"))
 
 
@@ -190,72 +206,108 @@ def pairwise_redundancy(binned: DataFrame, keys: list[str]) -> DataFrame:
     return _mi_from_cells(cells, [*keys, "f", "g"], "bf", "bg")
 
 
-def greedy_mrmr(relevance: dict[int, float], pair_mi: dict[tuple[int, int], float], k: int) -> list[tuple]:
-    """Greedy mRMR picks: [(rank, feature, relevance, redundancy, score)], ranks from 1."""
-    features = sorted(relevance)
-    k = min(k, len(features))
-    chosen: list[int] = []
-    red_sum = {f: 0.0 for f in features}
-    out = []
-    for rank in range(1, k + 1):
-        best = None
-        for f in features:
-            if f in red_sum and f not in chosen:
-                red = red_sum[f] / len(chosen) if chosen else 0.0
-                score = relevance[f] - red
-                key = (round(score, SCORE_DECIMALS), -f)
-                if best is None or key > best[0]:
-                    best = (key, f, red, score)
-        _, f, red, score = best
-        chosen.append(f)
-        out.append((rank, f, relevance[f], red, score))
-        for g in features:
-            if g not in chosen:
-                a, b = (f, g) if f < g else (g, f)
-                red_sum[g] += pair_mi.get((a, b), 0.0)
-    return out
+class _Greedy:
+    """The mRMR picks of one group, made as far as the counted pairs allow.
+
+    ``picks`` holds (rank, feature, relevance, redundancy, score), ranks from 1.
+    """
+
+    def __init__(self, relevance: dict[int, float], varying: set[int], k: int):
+        self.relevance, self.varying, self.k = relevance, varying, min(k, len(relevance))
+        self.picks: list[tuple] = []
+        self.left = dict.fromkeys(relevance, 0.0)
+        # A feature with a single bin shares no information with any other.
+        self.counted = set(relevance) - varying
+        self.shared: dict[tuple[int, int], float] = {}
+
+    def _redundancy(self, f: int) -> float:
+        return self.left[f] / len(self.picks) if self.picks else 0.0
+
+    def _order(self, f: int) -> tuple[float, int]:
+        return -round(self.relevance[f] - self._redundancy(f), SCORE_DECIMALS), f
+
+    def advance(self) -> dict[int, list[int]]:
+        """Picks features; returns the pairs to count before the next pick, and none at the end."""
+        while len(self.picks) < self.k:
+            if self.picks:
+                last = self.picks[-1][1]
+                if last not in self.counted:
+                    return self._wanted(last)
+                for g in self.left:
+                    self.left[g] += self.shared.get((min(last, g), max(last, g)), 0.0)
+            f = min(self.left, key=self._order)
+            redundancy = self._redundancy(f)
+            self.picks.append((len(self.picks) + 1, f, self.relevance[f], redundancy, self.relevance[f] - redundancy))
+            del self.left[f]
+        return {}
+
+    def _wanted(self, last: int) -> dict[int, list[int]]:
+        """Pairs of the last pick and of as many likely next ones as are still to be picked."""
+        likely = sorted(self.left.keys() - self.counted, key=self._order)[: self.k - len(self.picks) - 1]
+        wanted, open_features = {}, self.left.keys() - self.counted
+        for f in [last, *likely]:
+            open_features = open_features - {f}
+            wanted[f] = sorted(open_features)
+        self.counted |= wanted.keys()
+        return wanted
+
+
+def _count_shared(columns: DataFrame, keys: list[str], wanted: dict[tuple, dict[int, list[int]]], single: dict, ranks: dict) -> None:
+    """One pass over the open features: adds I(f; g) of the ``wanted`` pairs to the groups' ``ranks``.
+
+    With S the sum of n log2 n over the cells of a feature or a pair, and N rows,
+    I(f; g) = log2 N + (S(f, g) - S(f) - S(g)) / N. ``single`` holds N and S by group and feature.
+    """
+    used = sorted({f for pairs in wanted.values() for first, others in pairs.items() for f in (first, *others)})
+    at = {f: i for i, f in enumerate(used)}
+    pairs = {
+        group: {at[f]: np.array([at[g] for g in others]) for f, others in own.items() if others}
+        for group, own in wanted.items()
+    }
+    rows = columns.select(*keys, F.array(*[F.coalesce(f"bin_{f}", F.lit(0)) for f in used]).alias("bins"))
+    joint = pair_cell_counts(rows, keys, pairs).groupBy(*keys, "f", "g").agg(F.sum(F.col("n") * F.log2("n")).alias("s"))
+    for r in joint.collect():
+        group, f, g = tuple(r[c] for c in keys), used[r["f"]], used[r["g"]]
+        (n, sf), (_, sg) = single[group][f], single[group][g]
+        ranks[group].shared[min(f, g), max(f, g)] = math.log2(n) + (r["s"] - sf - sg) / n
 
 
 def mrmr_rank(binned: DataFrame, keys: list[str], k: int = 10) -> DataFrame:
     """Greedy mRMR ranking per group: (keys..., rank, feature, relevance, redundancy, score).
 
-    A feature whose bin is the same on every fit row has mutual information
-    exactly 0 with the label and with every other feature, so pair counts are
-    taken only over the varying features (re-indexed per group through a
-    small broadcast index table); all other pairs are exact zeros.
+    A feature whose bin is the same on every row has mutual information exactly
+    0 with the label and with every other feature, so only varying features are
+    kept as columns and paired.
     """
-    spark = binned.sparkSession
-    binned = binned.persist()
+    cells = bin_class_counts(binned, keys).persist()
+    relevance: dict[tuple, dict[int, float]] = defaultdict(dict)
+    single: dict[tuple, dict[int, tuple[int, float]]] = defaultdict(dict)
+    varying: dict[tuple, set[int]] = defaultdict(set)
     try:
-        cells = bin_class_counts(binned, keys).persist()
-        rel_rows = _mi_from_cells(cells, [*keys, "feature"], "bin", "label").collect()
-        spread = cells.groupBy(*keys, "feature").agg(F.count_distinct("bin").alias("nb")).collect()
+        for r in _mi_from_cells(cells, [*keys, "feature"], "bin", "label").collect():
+            relevance[tuple(r[c] for c in keys)][r["feature"]] = float(r["mi"])
+        by_bin = cells.groupBy(*keys, "feature", "bin").agg(F.sum("n").alias("n"))
+        sums = F.sum("n").alias("n"), F.sum(F.col("n") * F.log2("n")).alias("s"), F.count("*").alias("bins")
+        for r in by_bin.groupBy(*keys, "feature").agg(*sums).collect():
+            group = tuple(r[c] for c in keys)
+            single[group][r["feature"]] = r["n"], r["s"]
+            if r["bins"] > 1:
+                varying[group].add(r["feature"])
+    finally:
         cells.unpersist()
-        varying: dict[tuple, list[int]] = defaultdict(list)
-        for r in spread:
-            if r["nb"] > 1:
-                varying[tuple(r[c] for c in keys)].append(int(r["feature"]))
-        pairs: dict[tuple, dict] = defaultdict(dict)
-        if any(len(v) > 1 for v in varying.values()):
-            idx_schema = T.StructType([binned.schema[c] for c in keys] + [T.StructField("idx", T.ArrayType(T.IntegerType()))])
-            idx_rows = [(*g, sorted(v)) for g, v in varying.items() if len(v) > 1]
-            index = spark.createDataFrame(idx_rows, idx_schema)
-            joined = binned.join(F.broadcast(index), keys) if keys else binned.crossJoin(F.broadcast(index))
-            narrow = joined.select(*keys, F.transform("idx", lambda i: F.get(F.col("bins"), i)).alias("bins"))
-            local = {tuple(r[:-1]): r[-1] for r in idx_rows}
-            for r in pairwise_redundancy(narrow, keys).collect():
-                gkey = tuple(r[c] for c in keys)
-                idx = local[gkey]
-                pairs[gkey][(idx[int(r["f"])], idx[int(r["g"])])] = float(r["mi"])
+    ranks = {group: _Greedy(own, varying[group], k) for group, own in relevance.items()}
+    kept = sorted(set().union(*varying.values()))
+    columns = binned.select(*keys, *[F.get("bins", F.lit(f)).alias(f"bin_{f}") for f in kept]).persist()
+    try:
+        while wanted := {group: pairs for group, rank in ranks.items() if (pairs := rank.advance())}:
+            _count_shared(columns, keys, wanted, single, ranks)
     finally:
-        binned.unpersist()
-    rel: dict[tuple, dict[int, float]] = defaultdict(dict)
-    for r in rel_rows:
-        rel[tuple(r[c] for c in keys)][int(r["feature"])] = float(r["mi"])
-    rows = []
-    for gkey in sorted(rel, key=lambda t: tuple("" if v is None else str(v) for v in t)):
-        for rank, f, relevance, red, score in greedy_mrmr(rel[gkey], pairs.get(gkey, {}), k):
-            rows.append((*gkey, rank, f, relevance, red, score))
+        columns.unpersist()
+    rows = [
+        (*group, *pick)
+        for group in sorted(ranks, key=lambda t: tuple("" if v is None else str(v) for v in t))
+        for pick in ranks[group].picks
+    ]
     schema = T.StructType(
         [binned.schema[c] for c in keys]
         + [
@@ -266,7 +318,7 @@ def mrmr_rank(binned: DataFrame, keys: list[str], k: int = 10) -> DataFrame:
             T.StructField("score", T.DoubleType()),
         ]
     )
-    return spark.createDataFrame(rows, schema)
+    return binned.sparkSession.createDataFrame(rows, schema)
 
 
 def select_bins(binned: DataFrame, ranking: DataFrame, keys: list[str], out: str = "bins") -> DataFrame:

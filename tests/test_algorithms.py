@@ -207,6 +207,45 @@ def test_mdlp_bucketed_running_sums_match(spark, seed):
     assert plain == pytest.approx(brute_mdlp(xs, ys))
 
 
+def greedy_ranking(relevance, pair, k):
+    """Plain greedy picks (rank, feature, score) from the table of all pairs."""
+    chosen, out = [], []
+    while len(out) < min(k, len(relevance)):
+        scores = {
+            f: r - (sum(pair[min(f, s), max(f, s)] for s in chosen) / len(chosen) if chosen else 0.0)
+            for f, r in relevance.items() if f not in chosen
+        }
+        best = min(scores, key=lambda f: (-round(scores[f], 12), f))
+        chosen.append(best)
+        out.append((len(chosen), best, scores[best]))
+    return out
+
+
+@pytest.mark.parametrize("k", [1, 3, 12, 40])
+def test_mrmr_passes_match_all_pairs(spark, monkeypatch, k):
+    """Two groups of different width, repeated features, and features that lose their place once pairs are known."""
+    rng = np.random.default_rng(k)
+    passes = []
+    count = selection.pair_cell_counts
+    monkeypatch.setattr(selection, "pair_cell_counts", lambda *a: passes.append(1) or count(*a))
+    rows, tables = [], {}
+    for group, width in (("a", 9), ("b", 14)):
+        label = rng.integers(0, 2, 500)
+        near = [(label * (1 + i % 3) + (rng.random(500) < 0.05 * (i + 1))) % 4 for i in range(width - 3)]
+        tables[group] = bins = np.stack([*near, near[0], near[2], rng.integers(0, 70, 500)], axis=1)
+        rows += [(group, float(y), b.tolist()) for y, b in zip(label, bins)]
+    df = spark.createDataFrame(rows, "ds string, label double, bins array<int>").repartition(3)
+    found = selection.mrmr_rank(df, ["ds"], k).collect()
+    for group, bins in tables.items():
+        label = [int(y) for g, y, _ in rows if g == group]
+        width = bins.shape[1]
+        rel = {f: _mi(bins[:, f].tolist(), label) for f in range(width)}
+        pair = {(f, g): _mi(bins[:, f].tolist(), bins[:, g].tolist()) for g in range(width) for f in range(g)}
+        got = [(r["rank"], r.feature, pytest.approx(r.score, abs=1e-9)) for r in found if r.ds == group]
+        assert greedy_ranking(rel, pair, k) == got
+    assert len(passes) < max(k, 2)
+
+
 def test_mrmr_with_constant_features_matches_full_pairs(spark):
     rng = np.random.default_rng(11)
     n = 300
@@ -219,8 +258,7 @@ def test_mrmr_with_constant_features_matches_full_pairs(spark):
     got = [(r.rank, r.feature, round(r.score, 9)) for r in selection.mrmr_rank(df, ["ds"], 6).orderBy("rank").collect()]
     rel = {f: _mi(bins[:, f], label) for f in range(6)}
     pair = {(f, g): _mi(bins[:, f], bins[:, g]) for f in range(6) for g in range(f + 1, 6)}
-    want = [(rk, f, round(sc, 9)) for rk, f, _, _, sc in selection.greedy_mrmr(rel, pair, 6)]
-    assert got == want
+    assert got == [(rk, f, round(sc, 9)) for rk, f, sc in greedy_ranking(rel, pair, 6)]
 
 
 def test_mutual_information_of_billions_of_rows(spark):
