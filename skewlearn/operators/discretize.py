@@ -13,9 +13,9 @@ interval and the search recurses on both sides, level by level. A feature
 keeps at most ``max_bins - 1`` cuts: when a level would exceed that, the cuts
 with the largest N * gain are kept.
 
-Plan: one aggregation counts classes per (keys, feature, value); a window per
-feature turns that into running class counts over the sorted distinct values
-and marks candidate cuts (midpoints of adjacent distinct values, dropping
+Plan: one aggregation counts classes per (keys, feature, value); a sort into
+ranges, with totals carried from range to range, turns that into running class
+counts over the distinct values and marks candidate cuts (midpoints of adjacent distinct values, dropping
 those between two values pure in the same class, which can never be optimal).
 The candidates are persisted. Each level then range-joins the candidates with
 the open intervals of all features at once (a broadcast of at most
@@ -31,25 +31,23 @@ a cut goes to the lower bin; a feature without cuts is bin 0).
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from skewlearn.functions.info import classes_present, entropy_of_counts
 from skewlearn.operators.saving import SavedModel
 
 GAIN_DECIMALS = 12
 
-# Distinct values of one feature above which running class counts are built
-# per value bucket instead of in one window task per feature.
-WINDOW_LIMIT = 1_000_000
-
-
-def _zeros(k: int) -> list[int]:
-    return [0] * k
-
 
 def value_class_counts(long: DataFrame, keys: list[str], n_classes: int) -> DataFrame:
     """Class counts per (keys, feature, value) as an array of ``n_classes`` longs."""
@@ -63,101 +61,114 @@ def _pure(counts: F.Column) -> F.Column:
     return F.when(classes_present(counts) == 1, F.array_position(F.transform(counts, lambda c: c > 0), True))
 
 
-def _sum_arrays(a: F.Column, b: F.Column) -> F.Column:
-    return F.zip_with(a, b, lambda x, y: x + y)
+def _in_ranges(grouped: DataFrame, keys: list[str]) -> DataFrame:
+    """``grouped`` sorted by (keys, feature, value) into ranges, with the number of each row's range as ``part``.
+
+    Persisted, so that every reader sees the same ranges.
+    """
+    order = [*keys, "feature", "vmin"]
+    # A stated number keeps small tables spread over all cores.
+    tasks = int(grouped.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = grouped.withColumn("feature", F.col("feature").cast("int")).repartitionByRange(tasks, *order)
+    return ranges.sortWithinPartitions(*order).withColumn("part", F.spark_partition_id()).persist()
+
+
+@dataclass
+class _Carried:
+    """What one range takes over from the others, for a feature that spans several."""
+
+    size: int
+    counts: list[int]
+    #: The value after the range, and the only class at it (-1 when several are).
+    after: tuple[float, int] | None = None
+
+
+def _totals(ranges: DataFrame, keys: list[str], n_classes: int) -> tuple[dict[tuple, _Carried], dict[int, _Carried]]:
+    """Distinct values and class counts of each (keys..., feature), and those that each range carries on.
+
+    Reads one row per feature and range it lies in: at most as many as features and ranges.
+    """
+    pure = F.coalesce(_pure(F.col("counts")) - 1, F.lit(-1))
+    parts = ranges.groupBy(*keys, "feature", "part").agg(
+        F.count("*").alias("size"),
+        F.array(*[F.sum(F.col("counts")[c]) for c in range(n_classes)]).alias("counts"),
+        F.min(F.struct("vmin", pure.alias("pure"))).alias("first"),
+    )
+    whole: dict[tuple, _Carried] = {}
+    carried: dict[int, _Carried] = defaultdict(lambda: _Carried(0, [0] * n_classes))
+    latest: dict[tuple, int] = {}
+    for row in sorted(parts.collect(), key=lambda row: row["part"]):
+        group = (*[row[k] for k in keys], row["feature"])
+        so_far = whole.setdefault(group, _Carried(0, [0] * n_classes))
+        if group in latest:
+            carried[latest[group]].after = tuple(row["first"])
+            carried[row["part"]] = _Carried(so_far.size, so_far.counts)
+        latest[group] = row["part"]
+        so_far.size += row["size"]
+        so_far.counts = [a + b for a, b in zip(so_far.counts, row["counts"], strict=True)]
+    return whole, dict(carried)
+
+
+def _range_cuts(group: list[str], n_classes: int, carried: dict[int, _Carried], prune: bool, schema: pa.Schema):
+    """Candidate cuts of one sorted range; the last row of a batch waits for the value after it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, known = [], None
+        for batch in chain((b for b in batches if b.num_rows), [None]):
+            parts = held if batch is None else [*held, batch]
+            if not parts:
+                return
+            rows = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+            known = known or carried.get(rows.column("part")[0].as_py(), _Carried(0, [0] * n_classes))
+            codes = [rows.column(c).dictionary_encode(null_encoding="encode").indices.to_numpy() for c in group]
+            starts = np.append(False, np.any([c[1:] != c[:-1] for c in codes], axis=0))
+            first = np.maximum.accumulate(np.where(starts, np.arange(len(starts)), 0))
+            counts = rows.column("counts").flatten().to_numpy().reshape(-1, n_classes)
+            sums = np.vstack([np.zeros(n_classes, np.int64), counts.cumsum(axis=0)])
+            cum = sums[1:] - sums[first] + (first == 0)[:, None] * np.array(known.counts)
+            rank = np.arange(len(first)) - first + (first == 0) * known.size
+            # The row after each: of the batch, or for the last of all the first of the next range.
+            value, only = known.after if batch is None and known.after else (0.0, -1)
+            pure = np.append(np.where((counts > 0).sum(axis=1) == 1, counts.argmax(axis=1), -1), only)
+            following = np.append(rows.column("vmin").to_numpy()[1:], value)
+            shown = np.append(~starts[1:], batch is None and known.after is not None)
+            if prune:
+                shown &= (pure[1:] != pure[:-1]) | (pure[1:] < 0)
+            if batch is not None:
+                held = [rows.slice(len(first) - 1)]
+                known = _Carried(int(rank[-1]), (cum[-1] - counts[-1]).tolist(), known.after)
+            at = np.flatnonzero(shown)
+            cuts = (rows.column("vmax").to_numpy()[at] + following[at]) / 2.0
+            lists = pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * n_classes, cum[at].ravel())
+            values = [*(rows.column(c).take(pa.array(at)) for c in group), rank[at], cuts, lists]
+            yield pa.RecordBatch.from_arrays([pa.array(v).cast(f.type) for v, f in zip(values, schema, strict=True)], schema=schema)
+
+    return run
 
 
 def candidate_cuts(
-    grouped: DataFrame,
-    keys: list[str],
-    n_classes: int,
-    prune: bool = True,
-    n_buckets: int | None = None,
+    ranges: DataFrame, keys: list[str], n_classes: int, carried: dict[int, _Carried], prune: bool = True
 ) -> DataFrame:
-    """Rank-ordered groups of a feature with running class counts and the cut after each group.
+    """The cut after each group of values of a feature, with the group's rank and running class counts.
 
-    ``grouped`` has (keys, feature, vmin, vmax, counts): one row per distinct
-    value (vmin = vmax) or per pre-binned bucket of values. The cut after rank
-    r lies midway between its largest value and the next group's smallest.
+    ``ranges`` has (keys, feature, vmin, vmax, counts, part): one row per distinct
+    value (vmin = vmax) or per pre-binned bucket of values, sorted into ranges
+    by :func:`_in_ranges`. The cut after rank r lies midway between its largest
+    value and the next group's smallest.
 
-    With ``n_buckets`` the running sums are two-level: values are split into
-    approximate-quantile buckets, running sums are taken inside each bucket
-    (one window task per bucket, not per feature), and every bucket adds the
-    totals of the buckets before it from a small per-bucket table. This keeps
-    a feature with very many distinct values from landing in one task.
+    A feature with many values spans several ranges of like size. Each range is
+    summed on its own, from the totals ``carried`` on to it by earlier ones.
     """
-    fk = [*keys, "feature"]
-    if n_buckets is None:
-        w = Window.partitionBy(*fk).orderBy("vmin")
-        running = w.rowsBetween(Window.unboundedPreceding, 0)
-        ranked = grouped.select(
-            *fk,
-            (F.row_number().over(w) - 1).alias("r"),
-            "vmax",
-            F.lead("vmin").over(w).alias("next_min"),
-            F.array(*[F.sum(F.col("counts")[c]).over(running) for c in range(n_classes)]).alias("cum"),
-            _pure(F.col("counts")).alias("pure"),
-            F.lead(_pure(F.col("counts"))).over(w).alias("next_pure"),
-        )
-    else:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        edges = grouped.groupBy(*fk).agg(
-            F.array_distinct(F.percentile_approx("vmin", probs, 10000)).alias("edges")
-        )
-        # Edges are at most width x n_buckets doubles: a bounded broadcast.
-        b = grouped.join(F.broadcast(edges), fk).select(
-            *fk, "vmin", "vmax", "counts", F.size(F.filter("edges", lambda e: e < F.col("vmin"))).alias("bucket")
-        )
-        w = Window.partitionBy(*fk, "bucket").orderBy("vmin")
-        running = w.rowsBetween(Window.unboundedPreceding, 0)
-        local = b.select(
-            *fk, "bucket", "vmax",
-            F.row_number().over(w).alias("lr"),
-            F.array(*[F.sum(F.col("counts")[c]).over(running) for c in range(n_classes)]).alias("lcum"),
-            F.lead("vmin").over(w).alias("local_next"),
-            _pure(F.col("counts")).alias("pure"),
-            F.lead(_pure(F.col("counts"))).over(w).alias("local_next_pure"),
-        )
-        per_bucket = b.groupBy(*fk, "bucket").agg(
-            F.count("*").alias("bn"),
-            F.array(*[F.sum(F.col("counts")[c]) for c in range(n_classes)]).alias("btot"),
-            F.min_by(F.struct(F.col("vmin").alias("v"), _pure(F.col("counts")).alias("p")), F.col("vmin")).alias("first"),
-        )
-        wb = Window.partitionBy(*fk).orderBy("bucket")
-        before = wb.rowsBetween(Window.unboundedPreceding, -1)
-        offsets = per_bucket.select(
-            *fk, "bucket",
-            F.coalesce(F.sum("bn").over(before), F.lit(0)).alias("r_off"),
-            F.array(
-                *[F.coalesce(F.sum(F.col("btot")[c]).over(before), F.lit(0)) for c in range(n_classes)]
-            ).alias("cum_off"),
-            F.lead("first").over(wb).alias("next_first"),
-        )
-        j = local.join(offsets, [*fk, "bucket"])
-        ranked = j.select(
-            *fk,
-            (F.col("lr") - 1 + F.col("r_off")).alias("r"),
-            "vmax",
-            F.coalesce("local_next", F.col("next_first.v")).alias("next_min"),
-            _sum_arrays(F.col("lcum"), F.col("cum_off")).alias("cum"),
-            "pure",
-            F.when(F.col("local_next").isNotNull(), F.col("local_next_pure"))
-            .otherwise(F.col("next_first.p"))
-            .alias("next_pure"),
-        )
-    cands = ranked.filter(F.col("next_min").isNotNull())
-    if prune:
-        cands = cands.filter(
-            F.col("pure").isNull() | F.col("next_pure").isNull() | (F.col("pure") != F.col("next_pure"))
-        )
-    return cands.select(*fk, "r", ((F.col("vmax") + F.col("next_min")) / 2.0).alias("cut"), "cum")
-
-
-def _feature_extents(grouped: DataFrame, keys: list[str], n_classes: int) -> DataFrame:
-    return grouped.groupBy(*keys, "feature").agg(
-        (F.count("*") - 1).alias("last_r"),
-        F.array(*[F.sum(F.col("counts")[c]) for c in range(n_classes)]).alias("total"),
+    schema = T.StructType(
+        [ranges.schema[c] for c in (*keys, "feature")]
+        + [
+            T.StructField("r", T.LongType()),
+            T.StructField("cut", T.DoubleType()),
+            T.StructField("cum", T.ArrayType(T.LongType())),
+        ]
     )
+    cuts = _range_cuts([*keys, "feature"], n_classes, carried, prune, to_arrow_schema(schema))
+    return ranges.mapInArrow(cuts, schema)
 
 
 def _best_cuts(cands: DataFrame, intervals: DataFrame, keys: list[str]) -> DataFrame:
@@ -221,29 +232,19 @@ def fit_cuts(
     n_classes: int,
     max_bins: int = 15,
     prune: bool = True,
-    window_limit: int = WINDOW_LIMIT,
 ) -> DataFrame:
-    """Learn cuts from per-value (or per-bucket) class counts; returns (keys, feature, cut_index, cut).
-
-    Features with more than ``window_limit`` distinct values get two-level
-    running sums (see :func:`candidate_cuts`).
-    """
+    """Learn cuts from per-value (or per-bucket) class counts; returns (keys, feature, cut_index, cut)."""
     spark = grouped.sparkSession
-    # Per-value class counts feed both the extents and the candidates: persist once.
-    grouped = grouped.withColumn("feature", F.col("feature").cast("int")).persist()
+    grouped = _in_ranges(grouped, keys)
     key_fields = [grouped.schema[k] for k in keys]
-    extents = _feature_extents(grouped, keys, n_classes).collect()
-    widest = max((row["last_r"] + 1 for row in extents), default=0)
-    n_buckets = None
-    if widest > window_limit:
-        n_buckets = min(4096, max(2, widest // window_limit * 4))
-    cands = candidate_cuts(grouped, keys, n_classes, prune, n_buckets).persist()
+    whole, carried = _totals(grouped, keys, n_classes)
+    cands = candidate_cuts(grouped, keys, n_classes, carried, prune).persist()
     max_cuts = max_bins - 1
     cuts: dict[tuple, list[tuple[float, float]]] = defaultdict(list)
     intervals = [
-        (*[row[k] for k in keys], row["feature"], -1, row["last_r"], _zeros(n_classes), list(row["total"]))
-        for row in extents
-        if row["last_r"] >= 1
+        (*group, -1, total.size - 1, [0] * n_classes, total.counts)
+        for group, total in whole.items()
+        if total.size > 1
     ]
     schema = _interval_schema([T.StructField(f.name, f.dataType) for f in key_fields])
     try:
@@ -293,7 +294,6 @@ def mdlp_cuts(
     max_bins: int = 15,
     n_classes: int | None = None,
     prune: bool = True,
-    window_limit: int = WINDOW_LIMIT,
     skip_features: DataFrame | None = None,
 ) -> DataFrame:
     """Exact MDLP cuts of every feature of ``examples`` (columns keys..., label, features).
@@ -310,7 +310,7 @@ def mdlp_cuts(
     if skip_features is not None:
         # At most one row per declared attribute.
         long = long.join(F.broadcast(skip_features), [*keys, "feature"], "left_anti")
-    return fit_cuts(value_class_counts(long, keys, n_classes), keys, n_classes, max_bins, prune, window_limit)
+    return fit_cuts(value_class_counts(long, keys, n_classes), keys, n_classes, max_bins, prune)
 
 
 def approx_mdlp_cuts(

@@ -196,15 +196,33 @@ def test_confusion_zero_filled(spark):
 
 
 @pytest.mark.parametrize("seed", [4, 5])
-def test_mdlp_bucketed_running_sums_match(spark, seed):
+def test_mdlp_totals_carry_over_ranges(spark, seed):
+    """One feature spread over one, eight or forty ranges of values has the same cuts."""
     rng = random.Random(seed)
     xs = [rng.randint(0, 400) / 8 for _ in range(1500)]
     ys = [(1 if (x > 20 and rng.random() < 0.7) or rng.random() < 0.05 else 0) + (1 if x > 40 else 0) for x in xs]
     df = examples(spark, xs, ys).repartition(4)
-    plain = cut_list(discretize.mdlp_cuts(df))
-    bucketed = cut_list(discretize.mdlp_cuts(df, window_limit=50))
-    assert plain and bucketed == plain
-    assert plain == pytest.approx(brute_mdlp(xs, ys))
+    found = {}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        for ranges in (1, 8, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", str(ranges))
+            by_value = discretize.value_class_counts(df.select("label", F.lit(0).alias("feature"), F.col("features")[0].alias("value")), [], 3)
+            sorted_values = discretize._in_ranges(by_value, [])
+            assert sorted_values.select("part").distinct().count() > ranges // 2
+            sorted_values.unpersist()
+            found[ranges] = cut_list(discretize.mdlp_cuts(df))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert found[1] and found[1] == found[8] == found[40]
+    assert found[1] == pytest.approx(brute_mdlp(xs, ys))
 
 
 def greedy_ranking(relevance, pair, k):
