@@ -7,7 +7,8 @@ to it, and each task packs its share into trees of pages. A page keeps its
 routing object, covering radius and distance to the tree's root object, and
 for every entry the distance to the routing object.
 
-A search opens a tree's pages in the order of the least distance they can hold.
+Trees are dealt into shares of a few trees, and each query visits a share once.
+A search opens the share's pages in the order of the least distance they can hold.
 The stored distances rule out pages before their routing object is compared,
 and entries before they are.
 """
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import heapq
 import pickle
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +29,8 @@ from pyspark.sql import functions as F
 from skewlearn.llm import vectors
 
 PIVOTS, PAGE, TREE, QUERIES = 64, 512, 16384, 256
+# Trees searched together, once there are more than so many shares.
+TOGETHER, FEW_SHARES = 4, 16
 
 
 @dataclass
@@ -61,15 +65,18 @@ def _tree(ids: np.ndarray, points: np.ndarray) -> bytes:
     return pickle.dumps((points[0], pages))
 
 
-def search(root: np.ndarray, pages: list[Page], query: np.ndarray, own: int, longest: float, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and inner products of the ``k`` best entries for one query, itself left out."""
+def search(trees: list[tuple[np.ndarray, list[Page]]], query: np.ndarray, own: int, longest: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and inner products of the ``k`` best entries of all ``trees`` for one query, itself left out."""
     point = np.append(query, 0.0)
     length = float(query @ query) + longest
     slack = 1e-7 * (1 + np.sqrt(length))
-    to_root = float(_distance(point, root))
     ids, scores, reach = np.zeros(0, np.int64), np.zeros(0), np.inf
     # (least distance, page, distance to the routing object once it is known)
-    queue = [(max(0.0, abs(to_root - p.to_root) - p.radius), i, -1.0) for i, p in enumerate(pages)]
+    pages, queue = [], []
+    for root, own_pages in trees:
+        to_root = float(_distance(point, root))
+        queue += [(max(0.0, abs(to_root - p.to_root) - p.radius), i, -1.0) for i, p in enumerate(own_pages, len(pages))]
+        pages += own_pages
     heapq.heapify(queue)
     while queue and queue[0][0] <= reach:
         least, i, known = heapq.heappop(queue)
@@ -125,7 +132,7 @@ def top_inner_products(candidates: DataFrame, queries: DataFrame, folder: str, k
         def packed() -> pa.RecordBatch:
             rows = pa.Table.from_batches(kept)
             tree = _tree(rows.column("id").to_numpy(), _filled(vectors.matrix(rows.column("v")), longest))
-            return pa.RecordBatch.from_pydict({"tree": pa.array([tree], pa.binary())})
+            return pa.RecordBatch.from_pydict({"name": [uuid.uuid4().hex], "tree": pa.array([tree], pa.binary())})
 
         for batch in batches:
             for lo in range(0, len(batch), TREE // 4):
@@ -139,26 +146,40 @@ def top_inner_products(candidates: DataFrame, queries: DataFrame, folder: str, k
 
     placed = candidates.mapInArrow(assign, "id long, v array<double>, pivot long, away double")
     placed = placed.repartitionByRange("pivot", "away", "id").sortWithinPartitions("pivot", "away", "id")
-    placed.select("id", "v").mapInArrow(grow, "tree binary").write.parquet(folder)
-
-    blocks = max(1, -(-queries.count() // QUERIES))
-    asked = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    asked = asked.groupBy("block").agg(F.collect_list("id").alias("ids"), F.collect_list("v").alias("vs"))
-    trees = spark.read.parquet(folder).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    placed.select("id", "v").mapInArrow(grow, "name string, tree binary").write.parquet(folder)
+
+    # Only names come to the driver, one for some 12,000 candidates.
+    trees = spark.read.parquet(folder)
+    names = sorted(r["name"] for r in trees.select("name").collect())
+    shares = max(-(-len(names) // TOGETHER), min(len(names), FEW_SHARES), 1)
+    dealt = spark.createDataFrame([(name, i % shares) for i, name in enumerate(names)], "name string, share int")
+    trees = trees.join(F.broadcast(dealt), "name").select("share", "tree", F.lit(None).cast("long").alias("id"), F.lit(None).cast("array<double>").alias("v"))
+    # A tree is thousands of times larger than a query, so the queries travel and each tree moves once.
+    asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"), F.lit(None).cast("binary").alias("tree"), "id", "v")
+    visits = trees.union(asked).repartition(shares, "share").sortWithinPartitions("share", F.col("tree").isNull())
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share, own = -1, []
         for batch in batches:
-            for tree, ids, vs in zip(batch.column("tree"), batch.column("ids"), batch.column("vs"), strict=True):
-                root, pages = pickle.loads(tree.as_buffer())
-                found = [(i, *search(root, pages, v, i, longest, k)) for i, v in zip(ids.as_py(), vectors.matrix(vs.values), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate([np.full(len(a), i, np.int64) for i, a, _ in found])),
-                        pa.array(np.concatenate([a for _, a, _ in found]).astype(np.int64)),
-                        pa.array(np.rint(np.concatenate([s for *_, s in found])).astype(np.int64)),
-                    ],
-                    names=["query_id", "vec_id", "score"],
-                )
-
-    found = trees.join(asked, "block").select("tree", "ids", "vs").mapInArrow(ask, "query_id long, vec_id long, score long")
-    return vectors.best(found, k)
+            # Runs of rows that are all trees or all queries of one share.
+            kind = 2 * batch.column("share").to_numpy() + batch.column("tree").is_null().to_numpy(zero_copy_only=False)
+            edges = np.r_[0, np.flatnonzero(np.diff(kind)) + 1, len(batch)]
+            for lo, hi in zip(edges[:-1], edges[1:], strict=True):
+                if lo < hi and kind[lo] // 2 != share:
+                    share, own = kind[lo] // 2, []
+                if lo < hi and kind[lo] % 2 == 0:
+                    own += [pickle.loads(tree.as_buffer()) for tree in batch.column("tree").slice(lo, hi - lo)]
+                    continue
+                for at in range(lo, hi if own else lo, QUERIES):
+                    rows = batch.slice(at, min(QUERIES, hi - at))
+                    found = [(i, *search(own, v, i, longest, k)) for i, v in zip(rows.column("id").to_pylist(), vectors.matrix(rows.column("v")), strict=True)]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(np.concatenate([np.full(len(a), i, np.int64) for i, a, _ in found])),
+                            pa.array(np.concatenate([a for _, a, _ in found]).astype(np.int64)),
+                            pa.array(np.rint(np.concatenate([s for *_, s in found])).astype(np.int64)),
+                        ],
+                        names=["query_id", "vec_id", "score"],
+                    )
+
+    return vectors.best(visits.mapInArrow(ask, "query_id long, vec_id long, score long"), k)

@@ -29,6 +29,28 @@ def test_inner_product_search_is_exact(spark, tmp_path):
     assert mtree.top_inner_products(table.limit(0), table.limit(0), str(tmp_path / "b"), 7).count() == 0
 
 
+def test_each_tree_moves_once_however_many_queries(spark, tmp_path, monkeypatch):
+    # Small trees and shares, so that one search has several of both.
+    for name, value in (("PAGE", 8), ("TREE", 32), ("QUERIES", 4), ("TOGETHER", 3), ("FEW_SHARES", 2)):
+        monkeypatch.setattr(mtree, name, value, raising=False)
+    draw = np.random.default_rng(5)
+    values = np.floor(draw.normal(size=(400, 6)) * 64)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "id long, v array<double>")
+    out = mtree.top_inner_products(table, table.where("id % 10 = 0"), str(tmp_path / "trees"), 4)
+    # Pairing stored trees with blocks of queries would repeat every tree.
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    repeated = plan[plan.index("Generate explode(") :].splitlines()
+    below = [line for line in repeated[1:] if len(line) - len(line.lstrip(" :+-")) > 0]
+    depth = plan[: plan.index("Generate explode(")].rsplit("\n", 1)[-1]
+    ends = next((i for i, line in enumerate(below) if len(line) - len(line.lstrip(" :+-")) <= len(depth)), len(below))
+    assert not any("tree#" in line for line in below[:ends])
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in out.collect()}
+    for q in range(0, 400, 10):
+        scores = values @ values[q]
+        best = [i for i in np.lexsort((np.arange(400), -scores)) if i != q][:4]
+        assert [found[q, n + 1] for n in range(4)] == [(i, scores[i]) for i in best]
+
+
 def test_a_repeated_query_gets_its_neighbours_once(spark, tmp_path):
     table, _ = points(spark)
     table = table.withColumn("v", F.transform("v", lambda x: F.floor(x * 64).cast("double")))
