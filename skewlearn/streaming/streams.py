@@ -1,7 +1,8 @@
 """Structured Streaming jobs over arriving data lines and predictions.
 
-Sources are Parquet tables or landing folders read as streams (one file per
-micro-batch by default); every query keeps a checkpoint, so a restart resumes
+Sources are Parquet tables or landing folders read as streams. The jobs take up
+to ``BATCH_BYTES`` of waiting files per micro-batch, so that a backlog of many
+small files does not pay its fixed cost for each. Every query keeps a checkpoint, so a restart resumes
 where the last committed micro-batch ended.
 
 * ``scan_stream`` decodes lines as they arrive. Each micro-batch skips line ids
@@ -27,19 +28,24 @@ from skewlearn.operators import discretize, models
 from skewlearn.plans import scan
 from skewlearn.plans import submissions as subs
 from skewlearn.session import fresh_dir
-from skewlearn.sources import decode, headers, tables
+from skewlearn.sources import decode, tables
 from skewlearn.streaming.commits import CommitLog, latest_entry, status_column
 from skewlearn.streaming.deliveries import STATE, Deliveries
 
 EXAMPLE_COLUMNS = ["line_id", "dataset", "split", "label", "features"]
+BATCH_BYTES = 512 << 20
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Rows of a table as they arrive: part files of ``{folder}/{name}.parquet``, or files in ``folder`` named like it."""
+def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Rows of a table as they arrive: part files of ``{folder}/{name}.parquet``, or files in ``folder`` named like it.
+
+    A micro-batch takes ``files_per_batch`` files, or ``BATCH_BYTES`` of them if None.
+    """
     folder = folder.rstrip("/")
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option(*limit)
     if fs.exists(path) and fs.getFileStatus(path).isDirectory():
         return reader.parquet(f"{folder}/{name}.parquet")
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
@@ -54,7 +60,7 @@ def scan_stream(
     every: str | None = None,
     then: Callable[[DataFrame, str], None] | None = None,
     moved: Callable[[DataFrame, str], None] | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ):
     """Start the decoding stream over ``folder`` into the table ``out``; returns the running query.
 
@@ -63,7 +69,7 @@ def scan_stream(
     ``then`` is called with each micro-batch's new decoded lines and its key,
     before they are committed; after a stop it may be called again for the same key.
     ``moved`` likewise gets the changes of ``Deliveries.changes``. A larger
-    ``files_per_batch`` spreads the fixed cost of a micro-batch over more lines.
+    ``files_per_batch`` spreads the fixed cost of a micro-batch over more lines; None goes by size.
     Read the table with ``stored_lines``.
     """
     log = CommitLog(spark, out)
@@ -101,8 +107,8 @@ def _append(log: CommitLog, key: str, rows: DataFrame) -> None:
 
 
 def _run_scan(spark: SparkSession, sf_dir: str, root: str, **then: Callable[[DataFrame, str], None]) -> DataFrame | None:
-    catalog = headers.current_catalog(tables.header_files(spark, sf_dir))
-    scan_stream(spark, sf_dir, catalog, f"{root}/lines", f"{root}/_checkpoint", **then).awaitTermination()
+    lines, checkpoint = f"{root}/lines", f"{root}/_checkpoint"
+    scan_stream(spark, sf_dir, scan.catalog(spark, sf_dir), lines, checkpoint, files_per_batch=None, **then).awaitTermination()
     return stored_lines(spark, f"{root}/lines")
 
 

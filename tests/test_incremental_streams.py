@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from skewlearn.operators import stats
 from skewlearn.sources import decode, headers, tables
 from skewlearn.streaming import history, incremental, streams
+from skewlearn.streaming.commits import CommitLog
 
 HEADER_V1 = "@relation toy\n@attribute x real [0, 10]\n@attribute c {a, b}\n@attribute class {n, p}\n@outputs class\n"
 HEADER_V2 = "@relation toy\n@attribute x real [0, 20]\n@attribute c {a, b, z}\n@attribute class {n, p}\n@outputs class\n"
@@ -286,3 +287,14 @@ def test_statistics_grow_by_new_lines_only(spark):
     assert rounded(steps.by_day()) == rounded(whole.by_day())
     last = whole.by_day().where(F.col("day") == F.lit(days[2].date())).drop("day")
     assert rounded(last) == rounded(stats.column_stats(decode.examples(decode.decode_lines(lines, catalog))))
+
+
+def test_a_backlog_of_small_files_is_one_micro_batch(spark):
+    folder = tempfile.mkdtemp(prefix="backlog-")
+    write_tables(folder, made_up_lines())
+    os.rename(f"{folder}/data_lines.parquet", f"{folder}/unused")
+    for part in ARRIVING:
+        deliveries_at(folder, part)
+    found = streams.examples_by_dataset(spark, folder, f"{folder}/state").collect()
+    assert [(r.dataset, r.n_examples, r.n_redelivered) for r in found] == [("toy", 4, 3)]
+    assert len(CommitLog(spark, f"{folder}/state/lines").entries()) == 1
