@@ -30,16 +30,21 @@ which ships no spec to executors at all.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skewlearn.functions.text import EDGE_SPACE, PLAIN_NUMBER
+from skewlearn.functions.text import PLAIN_NUMBER
 from skewlearn.sources.headers import catalog_entry_count, decoding_spec
 
 # Largest catalog (attributes plus nominal values) shipped to executors as a
 # broadcast; larger catalogs use the long-form join decode.
 BROADCAST_SPEC_LIMIT = 2_000_000
 
+# What the regex class of white space holds.
+SPACE = " \t\n\x0b\f\r"
+
 LINE_COLUMNS = [
     "line_id",
     "dataset",
@@ -52,14 +57,16 @@ LINE_COLUMNS = [
 
 
 def _tokens(line: Column) -> Column:
-    """Comma-separated tokens with surrounding white space removed (one regex split per line)."""
-    return F.split(F.regexp_replace(line, EDGE_SPACE, ""), r"\s*,\s*")
+    """Comma-separated tokens with surrounding white space removed."""
+    line = F.btrim(line, F.lit(SPACE))
+    # Most lines hold no white space inside, and a search for a regex costs more than the rest of the split.
+    spaced = reduce(lambda a, b: a | b, [line.contains(c) for c in SPACE])
+    return F.split(F.when(spaced, F.regexp_replace(line, r"\s*,\s*", ",")).otherwise(line), ",")
 
 
 def skip_line(line: Column) -> Column:
     """True for lines a decoder skips: blank, or a header line starting with '@'."""
-    trimmed = F.regexp_replace(line, EDGE_SPACE, "")
-    return (trimmed == "") | trimmed.startswith("@")
+    return line.rlike(r"^\s*(@|\z)")
 
 
 def distinct_lines(data_lines: DataFrame) -> DataFrame:
@@ -82,13 +89,15 @@ def _token_value(tok: Column, role: Column, kind: Column, lo: Column, hi: Column
         .when(k == 1, F.lit(0.0))
         .otherwise((idx - 1).cast("double") * (F.lit(1.0) / (k - 1).cast("double")))
     )
-    x = F.when(tok.rlike(PLAIN_NUMBER), tok.try_cast("double"))
-    bounded = F.when(x.isNull(), F.lit(None).cast("double")).when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo))
+    # Each branch reads the number once.
+    x = tok.try_cast("double")
     return (
         F.when(missing, F.lit(-1.0))
         .when(kind == "nominal", nominal_code)
-        .when(kind == "bounded", bounded)
-        .otherwise(x)
+        .when(~tok.rlike(PLAIN_NUMBER), F.lit(None).cast("double"))
+        .when(kind != "bounded", x)
+        .when(hi == lo, F.lit(0.0))
+        .otherwise((x - lo) / (hi - lo))
     )
 
 
@@ -162,13 +171,14 @@ def _decode_broadcast(lines: DataFrame, spec: DataFrame) -> DataFrame:
         F.size("toks").alias("n_tokens"),
         F.slice("toks", 1, F.coalesce(F.col("n_attr"), F.lit(0))).alias("toks"),
     )
+    # Exploding one array of values keeps them computed once a line: filters on what
+    # follows from them would otherwise be pushed below and compute them again.
+    values = F.zip_with("toks", "attrs", lambda t, a: _token_value(t, a["role"], a["kind"], a["lo"], a["hi"], a["domain"]))
+    joined = joined.select("*", F.explode(F.array(values)).alias("vals"))
     decoded = joined.select(
         *LINE_COLUMNS, "header_id", "n_attr", "out_pos", "n_tokens",
         F.col("attrs.kind").alias("kinds"),
-        F.zip_with(
-            "toks", "attrs",
-            lambda t, a: _token_value(t, a["role"], a["kind"], a["lo"], a["hi"], a["domain"]),
-        ).alias("vals"),
+        "vals",
         F.transform("toks", lambda t: t == F.lit("?")).alias("miss"),
         F.zip_with("toks", "attrs", lambda t, a: _token_raw(t, a["kind"])).alias("raw"),
         F.zip_with("toks", "attrs", lambda t, a: _token_unknown(t, a["kind"], a["domain"])).alias("bad"),

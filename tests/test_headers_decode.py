@@ -142,6 +142,12 @@ def test_decode_plan_has_no_python_and_one_shuffle(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
+def test_examples_compute_values_once_a_line(spark):
+    cat = headers.current_catalog(header_frame(spark, [(1, "toy", TOY)]))
+    found = decode.examples(decode.decode_lines(lines_frame(spark, "toy", ["2.5,0,H,only,7.25,negative"]), cat))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("zip_with(") == 1
+
+
 def test_column_encoders_match_decoder(spark):
     from skewlearn.operators import encoding
 
