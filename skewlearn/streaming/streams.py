@@ -80,7 +80,8 @@ def scan_stream(
         if log.committed(key):
             return
         path = log.new_attempt(key)
-        decode.decode_lines(deliveries.new(batch), catalog).withColumn("status", status_column()).write.parquet(path)
+        decoded = decode.decode_lines(deliveries.new(batch), catalog).select(*scan.STORED_COLUMNS)
+        decoded.withColumn("status", status_column()).write.parquet(path)
         new = spark.read.parquet(path)
         deliveries.add(batch, new, path)
         if then is not None:

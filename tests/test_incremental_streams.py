@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from skewlearn.operators import stats
+from skewlearn.plans import scan
 from skewlearn.sources import decode, headers, tables
 from skewlearn.streaming import history, incremental, streams
 from skewlearn.streaming.commits import CommitLog
@@ -298,3 +299,11 @@ def test_a_backlog_of_small_files_is_one_micro_batch(spark):
     found = streams.examples_by_dataset(spark, folder, f"{folder}/state").collect()
     assert [(r.dataset, r.n_examples, r.n_redelivered) for r in found] == [("toy", 4, 3)]
     assert len(CommitLog(spark, f"{folder}/state/lines").entries()) == 1
+
+
+def test_tables_of_streams_hold_results_without_diagnostics(spark):
+    folder = tempfile.mkdtemp(prefix="skewlearn-lean-")
+    write_tables(folder, made_up_lines())
+    cat = headers.current_catalog(tables.header_files(spark, folder))
+    streams.scan_stream(spark, folder, cat, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
+    assert streams.stored_lines(spark, f"{folder}/out").columns == [*scan.STORED_COLUMNS, "status"]
