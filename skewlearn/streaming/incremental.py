@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skewlearn.plans.scan import STORED_COLUMNS
 from skewlearn.session import job_dir
 from skewlearn.sources import decode, headers, tables
 from skewlearn.streaming.commits import CommitLog, path_exists, status_column
@@ -53,7 +54,7 @@ class IncrementalScan:
         # Plain timestamp bounds reach the scan, where they skip files and row groups.
         start = dt.datetime.strptime(day, "%Y-%m-%d").replace(tzinfo=dt.timezone.utc)
         batch = lines.filter((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(start + dt.timedelta(days=1))))
-        dec = decode.decode_lines(self.deliveries.new(batch), self.catalog)
+        dec = decode.decode_lines(self.deliveries.new(batch), self.catalog).select(*STORED_COLUMNS)
         # A day can have several batches, each of new lines only.
         key = f"{day}.{uuid.uuid4().hex[:12]}"
         path = self.log.new_attempt(key)
@@ -137,7 +138,7 @@ class DatasetTable:
         """Decode the lines of ``datasets`` under ``catalog`` into one new folder; manifest rows for them."""
         folder = f"{self.root}/data/{uuid.uuid4().hex[:12]}"
         part = lines.filter(F.col("dataset").isin(datasets))
-        dec = decode.decode_lines(part, catalog.filter(F.col("dataset").isin(datasets)))
+        dec = decode.decode_lines(part, catalog.filter(F.col("dataset").isin(datasets))).select(*STORED_COLUMNS)
         dec.withColumn("status", status_column()).write.partitionBy("dataset", "status").parquet(folder)
         ids = {r["dataset"]: r["header_id"] for r in catalog.select("dataset", "header_id").distinct().collect()}
         return [(d, ids.get(d), folder) for d in datasets]

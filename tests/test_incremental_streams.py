@@ -307,3 +307,15 @@ def test_tables_of_streams_hold_results_without_diagnostics(spark):
     cat = headers.current_catalog(tables.header_files(spark, folder))
     streams.scan_stream(spark, folder, cat, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
     assert streams.stored_lines(spark, f"{folder}/out").columns == [*scan.STORED_COLUMNS, "status"]
+
+
+def test_incremental_tables_hold_results_without_diagnostics(spark):
+    folder = tempfile.mkdtemp(prefix="skewlearn-lean-")
+    write_tables(folder, made_up_lines())
+    cat, lines = headers.current_catalog(tables.header_files(spark, folder)), tables.data_lines(spark, folder)
+    scanner = incremental.IncrementalScan(spark, f"{folder}/scan", cat)
+    scanner.run(lines, max_batches=1)
+    table = incremental.DatasetTable(spark, f"{folder}/table")
+    table.load(lines, cat)
+    for stored in (scanner.log.read(), table.lines()):
+        assert set(stored.columns) == {*scan.STORED_COLUMNS, "status"}
