@@ -78,9 +78,16 @@ def distinct_lines(data_lines: DataFrame) -> DataFrame:
     return data_lines.filter(~skip_line(F.col("line"))).dropDuplicates(["line_id"])
 
 
-def _token_value(tok: Column, role: Column, kind: Column, lo: Column, hi: Column, domain: Column) -> Column:
+def _scale(kind: Column, lo: Column, hi: Column) -> tuple[Column, Column]:
+    """What a number is reduced by and then divided by; the divisor is NULL for nominal values and one-point ranges."""
+    bounded = kind == "bounded"
+    base = F.when(bounded, lo).otherwise(F.lit(0.0))
+    span = F.when(bounded, F.when(hi != lo, hi - lo)).when(kind != "nominal", F.lit(1.0))
+    return base, span
+
+
+def _token_value(tok: Column, role: Column, kind: Column, base: Column, span: Column, domain: Column) -> Column:
     """Encoded value of one token; NULL when the token fails (or is absent)."""
-    missing = tok == F.lit("?")
     idx = F.array_position(domain, tok)
     k = F.size(domain)
     nominal_code = (
@@ -89,15 +96,13 @@ def _token_value(tok: Column, role: Column, kind: Column, lo: Column, hi: Column
         .when(k == 1, F.lit(0.0))
         .otherwise((idx - 1).cast("double") * (F.lit(1.0) / (k - 1).cast("double")))
     )
-    # Each branch reads the number once.
-    x = tok.try_cast("double")
+    # Most tokens are numbers. They come first and read as few fields of the attribute as
+    # possible, since each read costs about as much as the arithmetic.
     return (
-        F.when(missing, F.lit(-1.0))
+        F.when(span.isNotNull() & tok.rlike(PLAIN_NUMBER), (tok.try_cast("double") - base) / span)
+        .when(tok == F.lit("?"), F.lit(-1.0))
         .when(kind == "nominal", nominal_code)
-        .when(~tok.rlike(PLAIN_NUMBER), F.lit(None).cast("double"))
-        .when(kind != "bounded", x)
-        .when(hi == lo, F.lit(0.0))
-        .otherwise((x - lo) / (hi - lo))
+        .when(span.isNull() & tok.rlike(PLAIN_NUMBER), F.lit(0.0))
     )
 
 
@@ -166,18 +171,25 @@ def _decode_broadcast(lines: DataFrame, spec: DataFrame) -> DataFrame:
     # Tokens are computed once per line and paired with the attribute specs by
     # position (zip_with pads the shorter side with NULL; extra tokens are cut).
     tokenized = lines.select(*LINE_COLUMNS, _tokens(F.col("line")).alias("toks"))
+
+    def scaled(a: Column) -> Column:
+        base, span = _scale(a["kind"], a["lo"], a["hi"])
+        return F.struct(span.alias("span"), base.alias("base"), *(a[c].alias(c) for c in ("kind", "role", "domain")))
+
+    # What depends on the attribute alone is computed once per dataset, not once per line.
+    spec = spec.select("*", F.transform("attrs", scaled).alias("scales"), F.col("attrs.kind").alias("kinds"))
     joined = tokenized.join(F.broadcast(spec), "dataset", "left").select(
-        *LINE_COLUMNS, "header_id", "n_attr", "out_pos", "attrs",
+        *LINE_COLUMNS, "header_id", "n_attr", "out_pos", "attrs", "scales", "kinds",
         F.size("toks").alias("n_tokens"),
         F.slice("toks", 1, F.coalesce(F.col("n_attr"), F.lit(0))).alias("toks"),
     )
     # Exploding one array of values keeps them computed once a line: filters on what
     # follows from them would otherwise be pushed below and compute them again.
-    values = F.zip_with("toks", "attrs", lambda t, a: _token_value(t, a["role"], a["kind"], a["lo"], a["hi"], a["domain"]))
+    values = F.zip_with("toks", "scales", lambda t, a: _token_value(t, a["role"], a["kind"], a["base"], a["span"], a["domain"]))
     joined = joined.select("*", F.explode(F.array(values)).alias("vals"))
     decoded = joined.select(
         *LINE_COLUMNS, "header_id", "n_attr", "out_pos", "n_tokens",
-        F.col("attrs.kind").alias("kinds"),
+        "kinds",
         "vals",
         F.transform("toks", lambda t: t == F.lit("?")).alias("miss"),
         F.zip_with("toks", "attrs", lambda t, a: _token_raw(t, a["kind"])).alias("raw"),
@@ -214,7 +226,7 @@ def _decode_long(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         "position",
         F.struct(
             F.col("kind").alias("kind"),
-            _token_value(tok, a("role"), a("kind"), a("lo"), a("hi"), a("domain")).alias("v"),
+            _token_value(tok, a("role"), a("kind"), *_scale(a("kind"), a("lo"), a("hi")), a("domain")).alias("v"),
             (tok == F.lit("?")).alias("m"),
             _token_raw(tok, a("kind")).alias("x"),
             _token_unknown(tok, a("kind"), a("domain")).alias("b"),

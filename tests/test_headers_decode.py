@@ -148,6 +148,22 @@ def test_examples_compute_values_once_a_line(spark):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("zip_with(") == 1
 
 
+def test_attribute_scales_are_computed_once_a_dataset(spark):
+    cat = headers.current_catalog(header_frame(spark, [(1, "toy", TOY)]))
+    found = decode.examples(decode.decode_lines(lines_frame(spark, "toy", ["2.5,0,H,only,7.25,negative"]), cat))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    per_line = next(line for line in plan.splitlines() if "zip_with(" in line)
+    assert ".hi" not in per_line and ".lo" not in per_line
+
+
+def test_numbers_without_a_range_to_scale_by(spark):
+    out = decode_toy(spark, ["no,a,+.5e1,min,?", "no,a,1,min,x", "no,a,1d,min,3", "no,a,1,min,-9"], text=ODD, dataset="cereal")
+    assert out[1].features == [0.0, 5.0, 0.0, -1.0]
+    assert (out[2].reason, out[2].position) == ("bad_number", 4)
+    assert (out[3].reason, out[3].position) == ("bad_number", 2)
+    assert out[4].features == [0.0, 1.0, 0.0, 0.0]
+
+
 def test_column_encoders_match_decoder(spark):
     from skewlearn.operators import encoding
 
