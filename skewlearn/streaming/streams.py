@@ -34,6 +34,7 @@ from skewlearn.streaming.deliveries import STATE, Deliveries
 
 EXAMPLE_COLUMNS = ["line_id", "dataset", "split", "label", "features"]
 BATCH_BYTES = 512 << 20
+TASKS_PER_CORE = 3
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -80,7 +81,9 @@ def scan_stream(
         if log.committed(key):
             return
         path = log.new_attempt(key)
-        decoded = decode.decode_lines(deliveries.new(batch), catalog).select(*scan.STORED_COLUMNS)
+        # Decoding takes far longer than moving the lines; several tasks a core keep all cores busy to the end.
+        lines = deliveries.new(batch).repartition(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, "line_id")
+        decoded = decode.decode_lines(lines, catalog).select(*scan.STORED_COLUMNS)
         decoded.withColumn("status", status_column()).write.parquet(path)
         new = spark.read.parquet(path)
         deliveries.add(batch, new, path)

@@ -319,3 +319,14 @@ def test_incremental_tables_hold_results_without_diagnostics(spark):
     table.load(lines, cat)
     for stored in (scanner.log.read(), table.lines()):
         assert set(stored.columns) == {*scan.STORED_COLUMNS, "status"}
+
+
+def test_a_small_batch_is_decoded_by_more_tasks_than_cores(spark):
+    folder = tempfile.mkdtemp(prefix="skewlearn-spread-")
+    first = made_up_lines()[0]
+    write_tables(folder, [(i, *first[1:]) for i in range(500)])
+    cat = headers.current_catalog(tables.header_files(spark, folder))
+    streams.scan_stream(spark, folder, cat, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
+    assert streams.stored_lines(spark, f"{folder}/out").count() == 500
+    files = spark.read.parquet(f"{folder}/out/data")
+    assert files.select(F.input_file_name()).distinct().count() > spark.sparkContext.defaultParallelism
