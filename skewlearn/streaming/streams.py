@@ -62,6 +62,7 @@ def scan_stream(
     then: Callable[[DataFrame, str], None] | None = None,
     moved: Callable[[DataFrame, str], None] | None = None,
     files_per_batch: int | None = 1,
+    where: str = "true",
 ):
     """Start the decoding stream over ``folder`` into the table ``out``; returns the running query.
 
@@ -71,6 +72,7 @@ def scan_stream(
     before they are committed; after a stop it may be called again for the same key.
     ``moved`` likewise gets the changes of ``Deliveries.changes``. A larger
     ``files_per_batch`` spreads the fixed cost of a micro-batch over more lines; None goes by size.
+    ``where`` picks lines by ``dataset`` or ``split``, in which copies of a line agree; others are not decoded.
     Read the table with ``stored_lines``.
     """
     log = CommitLog(spark, out)
@@ -93,7 +95,7 @@ def scan_stream(
             moved(deliveries.changes(path), key)
         log.commit(key, path)
 
-    writer = table_stream(spark, folder, "data_lines", tables.DATA_LINES, files_per_batch).writeStream
+    writer = table_stream(spark, folder, "data_lines", tables.DATA_LINES, files_per_batch).where(where).writeStream
     writer = writer.option("checkpointLocation", checkpoint).foreachBatch(store)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()
@@ -110,9 +112,11 @@ def _append(log: CommitLog, key: str, rows: DataFrame) -> None:
     log.commit(key, path)
 
 
-def _run_scan(spark: SparkSession, sf_dir: str, root: str, **then: Callable[[DataFrame, str], None]) -> DataFrame | None:
+def _run_scan(
+    spark: SparkSession, sf_dir: str, root: str, where: str = "true", **then: Callable[[DataFrame, str], None]
+) -> DataFrame | None:
     lines, checkpoint = f"{root}/lines", f"{root}/_checkpoint"
-    scan_stream(spark, sf_dir, scan.catalog(spark, sf_dir), lines, checkpoint, files_per_batch=None, **then).awaitTermination()
+    scan_stream(spark, sf_dir, scan.catalog(spark, sf_dir), lines, checkpoint, files_per_batch=None, where=where, **then).awaitTermination()
     return stored_lines(spark, f"{root}/lines")
 
 
@@ -278,10 +282,10 @@ def stream_score_lines(spark: SparkSession, sf_dir: str, dataset: str = "contact
     scores = CommitLog(spark, f"{root}/predictions")
 
     def score(new: DataFrame, key: str) -> None:
-        test = _labelled(new.filter((F.col("status") == "ok") & (F.col("dataset") == dataset)), "tst")
+        test = _labelled(new.filter(F.col("status") == "ok"), "tst")
         _append(scores, key, model.transform(models.with_vector(test)).select("line_id", "label", F.col("prediction").cast("double")))
 
-    _run_scan(spark, sf_dir, root, then=score)
+    _run_scan(spark, sf_dir, root, f"dataset = '{dataset}' and split = 'tst'", then=score)
     found = scores.read()
     return spark.createDataFrame([], "line_id bigint, label double, prediction double") if found is None else found
 

@@ -330,3 +330,16 @@ def test_a_small_batch_is_decoded_by_more_tasks_than_cores(spark):
     assert streams.stored_lines(spark, f"{folder}/out").count() == 500
     files = spark.read.parquet(f"{folder}/out/data")
     assert files.select(F.input_file_name()).distinct().count() > spark.sparkContext.defaultParallelism
+
+
+def test_scoring_decodes_only_the_lines_it_scores(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="skewlearn-score-")
+    write_tables(folder, [(i, 0, f"{i % 10},a,{'np'[i % 10 > 4]}") for i in range(60)])
+    path = f"{folder}/data_lines.parquet"
+    table = pq.read_table(path)
+    split = pa.array(["tst" if i % 3 == 0 else "tra" for i in range(60)])
+    pq.write_table(table.set_column(table.column_names.index("split"), "split", split), path)
+    monkeypatch.setattr(streams, "fresh_dir", lambda spark, job: f"{folder}/state")
+    found = streams.stream_score_lines(spark, folder, "toy").collect()
+    assert sorted((r.line_id, r.prediction) for r in found) == [(i, float(i % 10 > 4)) for i in range(0, 60, 3)]
+    assert sorted(r.line_id for r in streams.stored_lines(spark, f"{folder}/state/lines").collect()) == list(range(0, 60, 3))
